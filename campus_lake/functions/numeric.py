@@ -71,3 +71,30 @@ def coerce_number(col: str | Column, fill: float | None = None, integer: bool =
     if integer:
         x = x.cast("bigint")
     return x
+
+
+def stddev_parts(col: str | Column, name: str, scale: int = 2) -> list[Column]:
+    """Aggregate expressions for an exact sample standard deviation: sums of units and squared units.
+
+    Sums are DECIMAL(38,0), so they neither overflow nor depend on summation order.
+    """
+    x = _c(col)
+    units = F.round(x * F.lit(10**scale)).cast("decimal(38,0)")
+    return [
+        F.sum(units).alias(f"{name}__s1"),
+        F.sum(units * units).cast("decimal(38,0)").alias(f"{name}__s2"),
+        F.count(x).alias(f"{name}__sn"),
+    ]
+
+
+def stddev_finish(name: str, digits: int = 2, scale: int = 2) -> Column:
+    """Sample standard deviation from `stddev_parts`, rounded half up; NULL below two values."""
+    s1, s2, n = F.col(f"{name}__s1"), F.col(f"{name}__s2"), F.col(f"{name}__sn")
+    nd = n.cast("decimal(38,0)")
+    numerator = (nd * s2 - s1 * s1).cast("double")
+    var_units = numerator / (n.cast("double") * (n - 1).cast("double"))
+    return F.when(n > 1, F.round(F.sqrt(var_units) / F.lit(float(10**scale)), digits))
+
+
+def stddev_drop(name: str) -> list[str]:
+    return [f"{name}__s1", f"{name}__s2", f"{name}__sn"]

@@ -50,3 +50,15 @@ def with_ctes(body: str, ctes: dict[str, str]) -> str:
         return body
     parts = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes.items())
     return f"WITH {parts}\n{body}"
+
+
+def stddev_sql(x: str, digits: int = 2, scale: int = 2) -> str:
+    """Sample standard deviation from exact sums of units, as functions.numeric.stddev_finish."""
+    u = f"CAST(round(({x}) * {10**scale}) AS HUGEINT)"
+    s1 = f"sum({u})"
+    s2 = f"sum({u} * {u})"
+    n = f"count({x})"
+    return (
+        f"(CASE WHEN {n} > 1 THEN round(sqrt(CAST(CAST({n} AS HUGEINT) * {s2} - {s1} * {s1} AS DOUBLE)"
+        f" / (CAST({n} AS DOUBLE) * CAST({n} - 1 AS DOUBLE))) / {float(10**scale)}, {digits}) END)"
+    )
