@@ -52,3 +52,11 @@ def stamp(df, name: str, at: datetime | str):
     """Add one constant processing time to every row (a single time per run, never per table)."""
     value = at if isinstance(at, str) else at.isoformat(timespec="seconds")
     return df.withColumn(name, F.lit(value).cast("timestamp_ntz"))
+
+
+def hhmm_to_minutes(col: str | Column) -> Column:
+    """Minutes since midnight of an `HH:mm` clock time as a BIGINT; NULL when not a valid time."""
+    t = _c(col)
+    h = F.regexp_extract(t, HHMM_PATTERN, 1).cast("bigint")
+    mi = F.regexp_extract(t, HHMM_PATTERN, 2).cast("bigint")
+    return F.when(t.rlike(HHMM_PATTERN), h * 60 + mi)

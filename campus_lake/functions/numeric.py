@@ -30,13 +30,12 @@ def mean_parts(col: str | Column, name: str, scale: int = 2) -> list[Column]:
 def round_half_up_units(total: Column, n: Column, digits: int, scale: int) -> Column:
     """`total / (n * 10^scale)` rounded half up (away from zero) to `digits` decimals, as a DOUBLE.
 
-    NULL when `n` is 0 or NULL.
+    Exact integer arithmetic; NULL when `n` is 0 or NULL.
     """
-    if scale < digits:
-        raise ValueError("scale must be at least digits")
-    m = n * F.lit(10 ** (scale - digits))
-    a = F.abs(total) * 2 + m
-    b = m * 2
+    num = F.abs(total) * F.lit(10 ** max(0, digits - scale)) * 2
+    den = n * F.lit(10 ** max(0, scale - digits))
+    a = num + den
+    b = den * 2
     whole = ((a - F.pmod(a, b)) / b).cast("bigint")
     return F.when(n > 0, (F.signum(total).cast("bigint") * whole).cast("double") / F.lit(10**digits))
 

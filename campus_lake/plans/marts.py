@@ -294,17 +294,18 @@ LEFT JOIN grade_stats g ON s.id = g.etudiant_id
 LEFT JOIN absence_stats a ON s.matricule = a.etudiant_matricule
 WHERE s.statut = 'actif'"""
 
-STUDENT_RISK_SQL = with_ctes(
-    """SELECT *, CASE WHEN score_risque >= 60 THEN 'Critique' WHEN score_risque >= 30 THEN 'Élevé'
+RISK_CTES = {
+    **silver_ctes("clean_students", "clean_grades", "clean_absences"),
+    "grade_stats": GRADE_STATS_SQL,
+    "absence_stats": ABSENCE_STATS_SQL,
+    "risk_base": _RISK_BODY,
+}
+
+RISK_SELECT_SQL = """SELECT *, CASE WHEN score_risque >= 60 THEN 'Critique' WHEN score_risque >= 30 THEN 'Élevé'
   WHEN score_risque >= 10 THEN 'Modéré' ELSE 'Faible' END AS niveau_risque
-FROM risk_base ORDER BY score_risque DESC, matricule""",
-    {
-        **silver_ctes("clean_students", "clean_grades", "clean_absences"),
-        "grade_stats": GRADE_STATS_SQL,
-        "absence_stats": ABSENCE_STATS_SQL,
-        "risk_base": _RISK_BODY,
-    },
-)
+FROM risk_base"""
+
+STUDENT_RISK_SQL = with_ctes(RISK_SELECT_SQL + "\nORDER BY score_risque DESC, matricule", RISK_CTES)
 
 COURSE_SATISFACTION_SQL = with_ctes(
     f"""SELECT cours_code, cours_intitule, annee_academique, CAST(count(*) AS BIGINT) AS nb_repondants,

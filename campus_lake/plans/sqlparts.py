@@ -8,9 +8,10 @@ def mean_sql(x: str, digits: int = 2, scale: int = 2) -> str:
     units = f"CAST(round(({x}) * {10**scale}) AS BIGINT)" if scale else f"CAST(({x}) AS BIGINT)"
     h = f"CAST(sum({units}) AS HUGEINT)"
     n = f"count({x})"
-    m = f"({n} * {10 ** (scale - digits)})"
+    num = f"(2 * abs({h}) * {10 ** max(0, digits - scale)})"
+    den = f"({n} * {10 ** max(0, scale - digits)})"
     return (
-        f"(CASE WHEN {n} > 0 THEN CAST(sign({h}) * ((2 * abs({h}) + {m}) // (2 * {m})) AS DOUBLE)"
+        f"(CASE WHEN {n} > 0 THEN CAST(sign({h}) * (({num} + {den}) // (2 * {den})) AS DOUBLE)"
         f" / {10**digits} END)"
     )
 

@@ -105,4 +105,4 @@ def record_schema(table: str) -> StructType:
 
 def identity_column(table: str) -> str:
     """The first column, which identifies a record across snapshots (`id`, or `_id` for documents)."""
-    return raw_schema(table).fields[0].name
+    return RAW_DDL[table].split(maxsplit=1)[0]
