@@ -204,3 +204,31 @@ def snapshot_diff(
 def student_history(spark: SparkSession, raw_root: str) -> DataFrame:
     """One row per version of each student with its validity interval."""
     return version_history(_raw(spark, raw_root)["etudiants"], "id")
+
+
+def identity_clusters(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Student identities: ids and registration numbers linked across every snapshot."""
+    from campus_lake.plans.identity import identity_clusters as clusters
+
+    return clusters(_raw(spark, raw_root)["etudiants"])
+
+
+def approx_grade_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Approximate grade quartiles and median per course."""
+    from campus_lake.plans.sketches import approx_grade_quantiles as quantiles
+
+    return quantiles(S.clean_grades(_raw(spark, raw_root)["notes"]))
+
+
+def approx_distinct_enrolled(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Estimated distinct students per course and academic year."""
+    from campus_lake.plans.sketches import approx_distinct_enrolled as distinct_enrolled
+
+    return distinct_enrolled(S.clean_enrolments(_raw(spark, raw_root)["inscriptions"]))
+
+
+def approx_frequent_absentees(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Registration numbers holding a large share of all absences."""
+    from campus_lake.plans.sketches import frequent_absentees
+
+    return frequent_absentees(S.clean_absences(_raw(spark, raw_root)["absences"]))
