@@ -1,0 +1,69 @@
+"""Keyed state kept as whole committed versions, for merges that must be idempotent and restartable.
+
+A version is written to `<root>/v=<n>/<part>` for each part (the merge state, and the tables derived from it),
+then a commit record `<root>/_commits/<n>/` names the work it covers (a snapshot, a stream batch). Readers only
+see committed versions; a version left half-written by a stop is simply written again. Each commit record is
+one row, so listing them is bounded by the number of merges, not by the data.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+COMMIT_DDL = "version BIGINT, work STRING, info STRING"
+
+
+class VersionedState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def commits(self) -> list[dict]:
+        """Committed versions, oldest first: [{'version', 'work', 'info'}]."""
+        jvm, fs = self._fs()
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        if not fs.exists(base):
+            return []
+        done = [
+            s.getPath().toString()
+            for s in fs.listStatus(base)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath().toString() + "/_SUCCESS"))
+        ]
+        if not done:
+            return []
+        rows = self.spark.read.schema(StructType.fromDDL(COMMIT_DDL)).json(done).collect()
+        return sorted(({"version": r.version, "work": r.work, "info": r.info} for r in rows), key=lambda c: c["version"])
+
+    def current_version(self) -> int | None:
+        c = self.commits()
+        return c[-1]["version"] if c else None
+
+    def done(self, work: str) -> bool:
+        return any(c["work"] == work for c in self.commits())
+
+    def path(self, version: int, part: str) -> str:
+        return f"{self.root}/v={version:010d}/{part}"
+
+    def read(self, part: str, schema: StructType) -> DataFrame:
+        """The part of the newest committed version, or an empty table of `schema`."""
+        v = self.current_version()
+        if v is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(v, part))
+
+    def commit(self, parts: dict[str, DataFrame], work: str, info: dict | None = None) -> int:
+        """Write every part as the next version, then record the commit; returns the version."""
+        v = (self.current_version() or 0) + 1
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(self.path(v, name))
+        row = self.spark.createDataFrame([(v, work, json.dumps(info or {}))], COMMIT_DDL)
+        row.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{v:010d}")
+        return v
