@@ -29,11 +29,13 @@ def run_time() -> datetime:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset (a local
-    session) is a fresh local folder created and registered as the checkpoint directory.
+    On a cluster this setting names storage every executor can reach, and it must be set. Only a local
+    session without it gets a fresh local folder, registered as its checkpoint directory.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by every executor")
         d = tempfile.mkdtemp(prefix="campus-lake-")
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")

@@ -69,16 +69,18 @@ def land_all_runs(ctx: RunContext, table: str) -> None:
         bronze.land(source_state(raw, at), SOURCE_OF[table], table, at)
 
 
-def snapshot_stream(ctx: RunContext, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The landed snapshots of a table as a stream of raw rows with their `extracted_at`."""
+def snapshot_stream(ctx: RunContext, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landed snapshots of a table as a stream of raw rows with their `extracted_at`.
+
+    Each micro-batch merges into the whole keyed state, so batches should be large: by default a trigger
+    takes every file landed since the last one. `files_per_batch` caps a batch (a bounded catch-up).
+    """
     base = Bronze(ctx.lake).dataset_path(SOURCE_OF[table], table)
     schema = record_schema(table).add("extracted_at", "string")
-    stream = (
-        ctx.spark.readStream.schema(schema)
-        .option("basePath", base)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .json(base)
-    )
+    reader = ctx.spark.readStream.schema(schema).option("basePath", base)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.json(base)
     cols = [f.name for f in raw_schema(table).fields]
     return stream.withColumn(
         "extracted_at", F.to_timestamp("extracted_at", SNAPSHOT_ID_FORMAT).cast("timestamp_ntz")
@@ -91,6 +93,7 @@ def run_stream(
     table: str,
     on_merged: Callable[[VersionedState], None] | None,
     derive: Callable[[DataFrame], DataFrame] | None,
+    files_per_batch: int | None = None,
 ) -> VersionedState:
     """Stream a table's snapshots into keyed state until everything landed so far is merged."""
     state = _state(ctx, name)
@@ -101,7 +104,7 @@ def run_stream(
             on_merged(state)
 
     query = (
-        snapshot_stream(ctx, table)
+        snapshot_stream(ctx, table, files_per_batch)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{ctx.lake.root}/incremental/_checkpoints/{name}")
         .trigger(availableNow=True)
@@ -111,24 +114,32 @@ def run_stream(
     return state
 
 
-def _stream_silver(spark, raw_root, name, table, clean, lake_root) -> DataFrame:
+def _stream_silver(spark, raw_root, name, table, clean, lake_root, files_per_batch) -> DataFrame:
     ctx = RunContext.create(spark, raw_root, lake_root)
     land_all_runs(ctx, table)
-    state = run_stream(ctx, name, table, None, clean)
+    state = run_stream(ctx, name, table, None, clean, files_per_batch)
     return spark.read.parquet(state.path(state.current_version(), OUTPUT))
 
 
-def stream_absences_silver(spark: SparkSession, raw_root: str, lake_root: str | None = None) -> DataFrame:
+def stream_absences_silver(
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Silver absences kept current from the stream of landed absence snapshots."""
-    return _stream_silver(spark, raw_root, "stream_absences_silver", "absences", S.clean_absences, lake_root)
+    return _stream_silver(
+        spark, raw_root, "stream_absences_silver", "absences", S.clean_absences, lake_root, files_per_batch
+    )
 
 
-def stream_grades_silver(spark: SparkSession, raw_root: str, lake_root: str | None = None) -> DataFrame:
+def stream_grades_silver(
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Silver grades kept current from the stream of landed grade snapshots."""
-    return _stream_silver(spark, raw_root, "stream_grades_silver", "notes", S.clean_grades, lake_root)
+    return _stream_silver(spark, raw_root, "stream_grades_silver", "notes", S.clean_grades, lake_root, files_per_batch)
 
 
-def stream_course_satisfaction(spark: SparkSession, raw_root: str, lake_root: str | None = None) -> DataFrame:
+def stream_course_satisfaction(
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Course satisfaction mart kept current from the stream of landed feedback snapshots."""
     ctx = RunContext.create(spark, raw_root, lake_root)
     land_all_runs(ctx, "feedbacks_cours")
@@ -138,11 +149,14 @@ def stream_course_satisfaction(spark: SparkSession, raw_root: str, lake_root: st
         "feedbacks_cours",
         None,
         lambda s: M.course_satisfaction(S.clean_feedback(s)),
+        files_per_batch,
     )
     return spark.read.parquet(state.path(state.current_version(), OUTPUT))
 
 
-def stream_student_risk(spark: SparkSession, raw_root: str, lake_root: str | None = None) -> DataFrame:
+def stream_student_risk(
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Risk scores of active students kept current from grade and absence snapshot streams.
 
     Each stream keeps its own keyed state; after every merged batch the risk table is recomputed from both
@@ -171,7 +185,7 @@ def stream_student_risk(spark: SparkSession, raw_root: str, lake_root: str | Non
 
     for table, name in (("notes", "stream_student_risk_grades"), ("absences", "stream_student_risk_absences")):
         land_all_runs(ctx, table)
-        run_stream(ctx, name, table, rescore, None)
+        run_stream(ctx, name, table, rescore, None, files_per_batch)
     rescore(risk_state)
     out = spark.read.parquet(risk_state.path(risk_state.current_version(), OUTPUT))
     return out.orderBy(F.col("score_risque").desc(), F.col("matricule").asc())

@@ -51,21 +51,21 @@ def test_upsert_in_reverse_order_and_partial_sets(spark, scratch_dir):
 def test_streams_equal_full_rebuild_and_restart(spark, scratch_dir):
     d = scale_dir("odd")
     raw = RawTables(spark, d)
-    _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir), S.clean_absences(raw["absences"]))
-    _same(J.stream_grades_silver(spark, d, lake_root=scratch_dir), S.clean_grades(raw["notes"]))
+    _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir, files_per_batch=1), S.clean_absences(raw["absences"]))
+    _same(J.stream_grades_silver(spark, d, lake_root=scratch_dir, files_per_batch=1), S.clean_grades(raw["notes"]))
     _same(
-        J.stream_course_satisfaction(spark, d, lake_root=scratch_dir),
+        J.stream_course_satisfaction(spark, d, lake_root=scratch_dir, files_per_batch=1),
         M.course_satisfaction(S.clean_feedback(raw["feedbacks_cours"])),
     )
     st = S.clean_students(raw["etudiants"])
     expected = M.student_risk(
         st, M.student_grade_stats(S.clean_grades(raw["notes"])), M.student_absence_stats(S.clean_absences(raw["absences"]))
     )
-    _same(J.stream_student_risk(spark, d, lake_root=scratch_dir), expected)
+    _same(J.stream_student_risk(spark, d, lake_root=scratch_dir, files_per_batch=1), expected)
     # A restart finds nothing new to read and leaves the result as it was.
     state = VersionedState(spark, f"{scratch_dir}/incremental/stream_absences_silver")
     v = state.current_version()
-    _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir), S.clean_absences(raw["absences"]))
+    _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir, files_per_batch=1), S.clean_absences(raw["absences"]))
     assert state.current_version() == v
 
 
@@ -80,4 +80,4 @@ def test_stream_accepts_older_snapshot_after_newer(spark, scratch_dir):
     bronze = Bronze(ctx.lake)
     for at in reversed(runs):
         bronze.land(source_state(raw["absences"], at), "api_rest", "absences", at)
-    _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir), S.clean_absences(raw["absences"]))
+    _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir, files_per_batch=1), S.clean_absences(raw["absences"]))
