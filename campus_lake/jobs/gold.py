@@ -12,35 +12,63 @@ from campus_lake.jobs.silver import refresh_silver
 from campus_lake.plans import marts as M
 from campus_lake.plans import silver as S
 
-# Silver tables the marts read.
+# Silver tables each mart reads.
+MART_INPUTS = {
+    "dm_etudiants_complet": ["etudiants", "departements", "notes", "absences"],
+    "dm_performance_cours": ["cours", "inscriptions", "notes"],
+    "dm_stats_departement": ["departements", "etudiants", "cours"],
+    "dm_etudiants_risque": ["etudiants", "notes", "absences"],
+    "dm_satisfaction_cours": ["feedbacks_cours"],
+}
 GOLD_INPUTS = ["etudiants", "departements", "notes", "absences", "cours", "inscriptions", "feedbacks_cours"]
+# Marts that read the per-student grade and absence statistics.
+STUDENT_STAT_MARTS = {"dm_etudiants_complet", "dm_etudiants_risque"}
+
+
+def inputs_of(names: list[str]) -> list[str]:
+    """Silver tables needed by the given marts, in refresh order."""
+    need = {t for n in names for t in MART_INPUTS[n]}
+    return [t for t in GOLD_INPUTS if t in need]
+
+
+def _silver_from_raw(ctx: RunContext, tables: list[str] = GOLD_INPUTS) -> dict[str, DataFrame]:
+    return {t: S.SILVER_TABLES[t][1](ctx.raw[S.SILVER_TABLES[t][0]]) for t in tables}
+
+
+def _silver_from_lake(ctx: RunContext, tables: list[str] = GOLD_INPUTS) -> dict[str, DataFrame]:
+    return {t: ctx.lake.read_table("silver", t) for t in tables}
+
+
+def build_marts(
+    ctx: RunContext, silver: dict[str, DataFrame], share_stats: bool, names: list[str] | None = None
+) -> dict[str, DataFrame]:
+    """The named marts (all five by default) from silver tables; only the plans they need are declared.
+
+    With `share_stats`, per-student statistics are written once to the lake and both student marts read
+    them, instead of aggregating grades and absences twice."""
+    names = list(MART_INPUTS) if names is None else names
+    gs = ab = None
+    if STUDENT_STAT_MARTS.intersection(names):
+        gs = M.student_grade_stats(silver["notes"])
+        ab = M.student_absence_stats(silver["absences"])
+        if share_stats:
+            ctx.lake.write_table(gs, "gold_work", "student_grade_stats")
+            ctx.lake.write_table(ab, "gold_work", "student_absence_stats")
+            gs = ctx.lake.read_table("gold_work", "student_grade_stats")
+            ab = ctx.lake.read_table("gold_work", "student_absence_stats")
+    builders = {
+        "dm_etudiants_complet": lambda: M.student_profile(silver["etudiants"], silver["departements"], gs, ab),
+        "dm_performance_cours": lambda: M.course_performance(silver["cours"], silver["inscriptions"], silver["notes"]),
+        "dm_stats_departement": lambda: M.department_stats(silver["departements"], silver["etudiants"], silver["cours"]),
+        "dm_etudiants_risque": lambda: M.student_risk(silver["etudiants"], gs, ab),
+        "dm_satisfaction_cours": lambda: M.course_satisfaction(silver["feedbacks_cours"]),
+    }
+    return {n: builders[n]() for n in names}
 
 
-def _silver_from_raw(ctx: RunContext) -> dict[str, DataFrame]:
-    return {t: S.SILVER_TABLES[t][1](ctx.raw[S.SILVER_TABLES[t][0]]) for t in GOLD_INPUTS}
-
-
-def _silver_from_lake(ctx: RunContext) -> dict[str, DataFrame]:
-    return {t: ctx.lake.read_table("silver", t) for t in GOLD_INPUTS}
-
-
-def build_marts(ctx: RunContext, silver: dict[str, DataFrame], share_stats: bool) -> dict[str, DataFrame]:
-    """The five marts from silver tables. With `share_stats`, per-student statistics are written once to the
-    lake and both student marts read them, instead of aggregating grades and absences twice."""
-    gs = M.student_grade_stats(silver["notes"])
-    ab = M.student_absence_stats(silver["absences"])
-    if share_stats:
-        ctx.lake.write_table(gs, "gold_work", "student_grade_stats")
-        ctx.lake.write_table(ab, "gold_work", "student_absence_stats")
-        gs = ctx.lake.read_table("gold_work", "student_grade_stats")
-        ab = ctx.lake.read_table("gold_work", "student_absence_stats")
-    return {
-        "dm_etudiants_complet": M.student_profile(silver["etudiants"], silver["departements"], gs, ab),
-        "dm_performance_cours": M.course_performance(silver["cours"], silver["inscriptions"], silver["notes"]),
-        "dm_stats_departement": M.department_stats(silver["departements"], silver["etudiants"], silver["cours"]),
-        "dm_etudiants_risque": M.student_risk(silver["etudiants"], gs, ab),
-        "dm_satisfaction_cours": M.course_satisfaction(silver["feedbacks_cours"]),
-    }
+def marts_from_raw(ctx: RunContext, names: list[str]) -> dict[str, DataFrame]:
+    """The named marts straight from the raw tables, declaring only the silver plans they read."""
+    return build_marts(ctx, _silver_from_raw(ctx, inputs_of(names)), share_stats=False, names=names)
 
 
 def refresh_gold(ctx: RunContext, silver_ready: bool = False) -> list[tuple[str, int]]:
@@ -59,8 +87,7 @@ def gold_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = Non
 
 def _mart(spark, raw_root, name, lake_root=None, at=None) -> DataFrame:
     ctx = RunContext.create(spark, raw_root, lake_root, at)
-    marts = build_marts(ctx, _silver_from_raw(ctx), share_stats=False)
-    ctx.lake.write_table(marts[name], "gold", name, ctx.at)
+    ctx.lake.write_table(marts_from_raw(ctx, [name])[name], "gold", name, ctx.at)
     return ctx.lake.read_table("gold", name)
 
 

@@ -1,8 +1,8 @@
 """Ingestion jobs: land source extracts as bronze snapshots and inspect landed records.
 
 A source's state at run r is what it held at its r-th extraction. Here the sources are the raw tables,
-whose rows carry the extraction time; a deployment swaps in live readers (`sources.connectors`), and the
-landing code is the same.
+whose rows carry the extraction time; live readers (`sources.connectors`) feed the same landing code, as
+`land_rest_endpoints` does for the REST service.
 """
 
 from __future__ import annotations
@@ -108,6 +108,54 @@ def land_rest_snapshot(
     return _union(spark, rows)
 
 
+# REST requests of one run: (dataset, path, parameters, list field of the body, record table).
+# A field of None lands the whole body as one record (the service's summary object).
+def rest_endpoints(week: int, year: str) -> list[tuple[str, str, dict, str | None, str | None]]:
+    return [
+        ("emplois_du_temps", "/emplois-du-temps", {"semaine": week}, "emplois_du_temps", "emplois_du_temps"),
+        ("absences", "/absences", {}, "absences", "absences"),
+        ("absences_non_justifiees", "/absences", {"justifiee": False}, "absences", "absences"),
+        (f"bourses_{year.replace('-', '_')}", "/bourses", {"annee_academique": year}, "bourses", "bourses"),
+        ("statistiques_globales", "/statistiques", {}, None, None),
+    ]
+
+
+def land_rest_endpoints(
+    spark: SparkSession,
+    base_url: str,
+    lake_root: str,
+    at: datetime | None = None,
+    week: int = policy.DEFAULT_WEEK,
+    year: str = policy.DEFAULT_SCHOLARSHIP_YEAR,
+) -> DataFrame:
+    """Fetch every REST extract of one run from a live service and land each as a bronze snapshot.
+
+    All requests are fetched once, in parallel, and the responses are written to the lake before any is
+    parsed, so each dataset is cut from files rather than by calling the service again.
+    """
+    from campus_lake.sources.connectors import rest_url, scan_rest, unnest_payload
+    from campus_lake.sources.lake import Lake, run_time
+
+    at = at or run_time()
+    lake = Lake(spark, lake_root)
+    endpoints = rest_endpoints(week, year)
+    responses_path = f"{lake.root}/work/rest_responses/{snapshot_name(at)}"
+    scan_rest(spark, [(d, rest_url(base_url, path, params)) for d, path, params, _, _ in endpoints]).write.mode(
+        "overwrite"
+    ).parquet(responses_path)
+    responses = spark.read.parquet(responses_path)
+    bronze = Bronze(lake)
+    rows = []
+    for dataset, _, _, field, table in endpoints:
+        mine = responses.where(F.col("request") == F.lit(dataset))
+        if field is None:
+            records = mine.select(F.col("body").alias("payload"))
+        else:
+            records = unnest_payload(mine, field, record_schema(table)).drop("request")
+        rows.append(bronze.land(records, "api_rest", dataset, at).select(*MANIFEST_COLUMNS))
+    return _union(spark, rows)
+
+
 def ingestion_run(spark: SparkSession, raw_root: str, run: int | None = None, lake_root: str | None = None):
     """Land every source dataset of one run; returns the manifest rows. Re-running lands nothing new."""
     parts = [

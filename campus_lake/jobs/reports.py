@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from campus_lake.jobs.context import RunContext
-from campus_lake.jobs.gold import _silver_from_raw, build_marts, refresh_gold
+from campus_lake.jobs.gold import MART_INPUTS, marts_from_raw, refresh_gold
 from campus_lake.jobs.silver import refresh_silver
 from campus_lake.plans import reports as R
 
@@ -27,8 +27,14 @@ def refresh_reports(ctx: RunContext) -> list[tuple[str, int]]:
 
 
 def report_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None, at: datetime | None = None):
-    """Every report table from the marts in the lake; one row per report with its row count."""
+    """Every report table from the marts in the lake; one row per report with its row count.
+
+    When the lake of these raw tables has no marts yet, they are built first, so the reports describe the
+    raw tables given. `refresh_reports` alone reads whatever marts exist and counts a missing one as empty.
+    """
     ctx = RunContext.create(spark, raw_root, lake_root, at)
+    if not all(ctx.lake.exists("gold", name) for name in MART_INPUTS):
+        refresh_gold(ctx)
     return spark.createDataFrame(refresh_reports(ctx), "report STRING, row_count BIGINT")
 
 
@@ -44,56 +50,56 @@ def end_to_end_refresh(spark: SparkSession, raw_root: str, lake_root: str | None
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
 
 
-def _marts_of(spark: SparkSession, raw_root: str) -> tuple[RunContext, dict[str, DataFrame]]:
+def _marts_of(spark: SparkSession, raw_root: str, *names: str) -> tuple[RunContext, dict[str, DataFrame]]:
     ctx = RunContext.create(spark, raw_root)
-    return ctx, build_marts(ctx, _silver_from_raw(ctx), share_stats=False)
+    return ctx, marts_from_raw(ctx, list(names) or list(MART_INPUTS))
 
 
 def department_report(spark: SparkSession, raw_root: str) -> DataFrame:
     """Department overview report from the raw tables."""
-    _, m = _marts_of(spark, raw_root)
+    _, m = _marts_of(spark, raw_root, "dm_stats_departement")
     return R.department_report(m["dm_stats_departement"])
 
 
 def average_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
     """Ten-bin histogram of students' stored general averages."""
-    _, m = _marts_of(spark, raw_root)
+    _, m = _marts_of(spark, raw_root, "dm_etudiants_complet")
     return R.average_distribution(m["dm_etudiants_complet"])
 
 
 def average_by_level(spark: SparkSession, raw_root: str) -> DataFrame:
     """Mean stored general average per study level."""
-    _, m = _marts_of(spark, raw_root)
+    _, m = _marts_of(spark, raw_root, "dm_etudiants_complet")
     return R.average_by_level(m["dm_etudiants_complet"])
 
 
 def risk_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
     """Active students per risk level with their share."""
-    _, m = _marts_of(spark, raw_root)
+    _, m = _marts_of(spark, raw_root, "dm_etudiants_risque")
     return R.risk_distribution(m["dm_etudiants_risque"])
 
 
 def risk_watchlist(spark: SparkSession, raw_root: str, k: int = 8) -> DataFrame:
     """The k highest-scoring students at Critique or Élevé risk."""
-    _, m = _marts_of(spark, raw_root)
+    _, m = _marts_of(spark, raw_root, "dm_etudiants_risque")
     return R.risk_watchlist(m["dm_etudiants_risque"], k)
 
 
 def course_ranking(spark: SparkSession, raw_root: str) -> DataFrame:
     """Courses with a class mean, weakest first."""
-    _, m = _marts_of(spark, raw_root)
+    _, m = _marts_of(spark, raw_root, "dm_performance_cours")
     return R.course_ranking(m["dm_performance_cours"])
 
 
 def pass_rate_report(spark: SparkSession, raw_root: str, keep_ungraded: bool = False) -> DataFrame:
     """Pass rate per course as text."""
-    _, m = _marts_of(spark, raw_root)
+    _, m = _marts_of(spark, raw_root, "dm_performance_cours")
     return R.pass_rate_report(m["dm_performance_cours"], keep_ungraded)
 
 
 def satisfaction_report(spark: SparkSession, raw_root: str) -> DataFrame:
     """Satisfaction per course against the 80 percent target."""
-    _, m = _marts_of(spark, raw_root)
+    _, m = _marts_of(spark, raw_root, "dm_satisfaction_cours")
     return R.satisfaction_report(m["dm_satisfaction_cours"])
 
 

@@ -316,3 +316,16 @@ COURSE_SATISFACTION_SQL = with_ctes(
 FROM clean_feedback GROUP BY cours_code, cours_intitule, annee_academique""",
     silver_ctes("clean_feedback"),
 )
+
+
+# Row count of every mart.
+GOLD_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, CAST(count(*) AS BIGINT) AS row_count FROM (\n{sql}\n) q"
+    for name, sql in [
+        ("dm_etudiants_complet", STUDENT_PROFILE_SQL),
+        ("dm_performance_cours", COURSE_PERFORMANCE_SQL),
+        ("dm_stats_departement", DEPARTMENT_STATS_SQL),
+        ("dm_etudiants_risque", STUDENT_RISK_SQL),
+        ("dm_satisfaction_cours", COURSE_SATISFACTION_SQL),
+    ]
+)

@@ -13,6 +13,7 @@ from campus_lake import policy
 from campus_lake.functions.labels import fill_label
 from campus_lake.functions.numeric import mean_parts, pct, round_half_up_units, zero_if_null
 from campus_lake.plans import marts as M
+from campus_lake.plans import silver as S
 from campus_lake.plans.sqlparts import mean_sql, with_ctes
 
 # Schemas of the marts, used when a mart is missing and reads as empty.
@@ -343,3 +344,33 @@ KPI_SUMMARY_SQL = with_ctes(
   coalesce((SELECT {mean_sql('taux_satisfaction_pct', 1, 1)} FROM m5), 0.0) AS satisfaction_moyenne""",
     _mart_ctes("m1", "m2", "m3", "m4", "m5"),
 )
+
+
+# Row count of every report table.
+REPORT_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM (\n{sql}\n) q"
+    for name, sql in [
+        ("department_report", DEPARTMENT_REPORT_SQL),
+        ("average_distribution", AVERAGE_DISTRIBUTION_SQL),
+        ("average_by_level", AVERAGE_BY_LEVEL_SQL),
+        ("risk_distribution", RISK_DISTRIBUTION_SQL),
+        ("risk_watchlist", RISK_WATCHLIST_SQL),
+        ("course_ranking", COURSE_RANKING_SQL),
+        ("pass_rate_report", PASS_RATE_REPORT_SQL),
+        ("satisfaction_report", SATISFACTION_REPORT_SQL),
+        ("kpi_summary", KPI_SUMMARY_SQL),
+    ]
+)
+
+# Row count of every table of a whole refresh, by layer.
+END_TO_END_REFRESH_SQL = f"""SELECT 'silver' AS layer, table_name, row_count FROM (
+{S.SILVER_REFRESH_SQL}
+) s
+UNION ALL
+SELECT 'gold' AS layer, mart AS table_name, row_count FROM (
+{M.GOLD_REFRESH_SQL}
+) g
+UNION ALL
+SELECT 'report' AS layer, report AS table_name, row_count FROM (
+{REPORT_REFRESH_SQL}
+) r"""

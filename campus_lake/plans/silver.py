@@ -286,3 +286,25 @@ SELECT 'feedbacks_cours', _id,
        ELSE 'note_globale_out_of_range' END
 FROM ({DEDUPED_FEEDBACK_SQL}) f
 WHERE cours_code IS NULL OR note_globale IS NULL OR NOT (note_globale BETWEEN 0 AND 5)"""
+
+
+def _count_rows_sql(label_col: str, parts: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label_col}, CAST(count(*) AS BIGINT) AS row_count FROM (\n{sql}\n) q" for name, sql in parts
+    )
+
+
+# Row count of every silver table, in refresh order.
+SILVER_REFRESH_SQL = _count_rows_sql(
+    "table_name",
+    [
+        ("etudiants", CLEAN_STUDENTS_SQL),
+        ("cours", CLEAN_COURSES_SQL),
+        ("notes", CLEAN_GRADES_SQL),
+        ("inscriptions", CLEAN_ENROLMENTS_SQL),
+        ("departements", CLEAN_DEPARTMENTS_SQL),
+        ("feedbacks_cours", CLEAN_FEEDBACK_SQL),
+        ("absences", CLEAN_ABSENCES_SQL),
+        ("bourses", CLEAN_SCHOLARSHIPS_SQL),
+    ],
+)

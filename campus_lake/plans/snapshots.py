@@ -76,3 +76,32 @@ g AS (SELECT id, arg_min(matricule, idx) AS matricule, arg_min(nom, idx) AS nom,
 FROM v GROUP BY id, version)
 SELECT g.* EXCLUDE (last_idx), runs.run AS valid_to, runs.run IS NULL AS est_courant
 FROM g LEFT JOIN runs ON runs.idx = g.last_idx + 1"""
+
+
+def _landed_sql(source: str, dataset: str, table: str, cond: str = "TRUE") -> str:
+    """Manifest row of one dataset landed from a table's newest run (repeated rows included)."""
+    return (
+        f"SELECT '{source}' AS source, '{dataset}' AS dataset, strftime(max(extracted_at), '%Y%m%d_%H%M%S') "
+        f"AS snapshot_id, CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS row_count FROM {table} "
+        f"WHERE extracted_at = (SELECT max(extracted_at) FROM {table})"
+    )
+
+
+# Manifest rows of landing each source's newest run (REST requests with week 1 and year 2024-2025).
+LAND_RELATIONAL_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    _landed_sql("postgresql", t, t) for t in ["departements", "etudiants", "enseignants", "cours", "inscriptions", "notes"]
+)
+LAND_DOCUMENT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    _landed_sql("mongodb", t, t) for t in ["feedbacks_cours", "candidatures"]
+)
+LAND_REST_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    [
+        _landed_sql("api_rest", "emplois_du_temps", "emplois_du_temps", "semaine = 1"),
+        _landed_sql("api_rest", "absences", "absences"),
+        _landed_sql("api_rest", "absences_non_justifiees", "absences", "justifiee = false"),
+        _landed_sql("api_rest", "bourses_2024_2025", "bourses", "annee_academique = '2024-2025'"),
+    ]
+)
+INGESTION_RUN_SQL = "\nUNION ALL\n".join(
+    [LAND_RELATIONAL_SNAPSHOT_SQL, LAND_DOCUMENT_SNAPSHOT_SQL, LAND_REST_SNAPSHOT_SQL]
+)
