@@ -8,13 +8,13 @@ whose rows carry the extraction time; live readers (`sources.connectors`) feed t
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus_lake import policy
 from campus_lake.jobs.context import RunContext
+from campus_lake.operators.relational import union_parts
 from campus_lake.operators.snapshots import run_times, snapshot_at
 from campus_lake.schemas import DOCUMENT_TABLES, RELATIONAL_TABLES, SOURCE_OF, record_schema
 from campus_lake.sources.bronze import Bronze, snapshot_name
@@ -54,7 +54,7 @@ def _land_tables(ctx: RunContext, tables: list[str], run: int | None) -> list[Da
 def _union(spark: SparkSession, rows: list[DataFrame]) -> DataFrame:
     if not rows:
         return spark.createDataFrame([], "source STRING, dataset STRING, snapshot_id STRING, row_count BIGINT")
-    return reduce(DataFrame.unionByName, rows)
+    return union_parts(rows)
 
 
 def land_relational_snapshot(
@@ -163,7 +163,7 @@ def ingestion_run(spark: SparkSession, raw_root: str, run: int | None = None, la
         land_document_snapshot(spark, raw_root, run, lake_root),
         land_rest_snapshot(spark, raw_root, run, lake_root=lake_root),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_parts(parts)
 
 
 def encode_records(spark: SparkSession, raw_root: str, table: str = "etudiants") -> DataFrame:

@@ -7,43 +7,33 @@ None means "no filter" for text parameters; `justified=False` is a real filter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from campus_lake import policy
+from campus_lake.operators.relational import where_equal
 from campus_lake.plans.sqlparts import current_state_sql
 
 
-def _given(v) -> bool:
-    return v is not None and v != ""
+def _upper(v: str | None) -> str | None:
+    return v.upper() if v else v
 
 
 def find_timetable(current: DataFrame, week: int = policy.DEFAULT_WEEK, department: str | None = None) -> DataFrame:
     """Sessions of one teaching week, optionally of one department (the argument is upper-cased, stored
     values are not)."""
-    out = current.where(F.col("semaine") == F.lit(int(week)))
-    if _given(department):
-        out = out.where(F.col("departement") == F.lit(department.upper()))
-    return out.drop("extracted_at")
+    return where_equal(current, semaine=int(week), departement=_upper(department)).drop("extracted_at")
 
 
 def find_absences(current: DataFrame, student: str | None = None, justified: bool | None = None) -> DataFrame:
     """Absences of one student (argument upper-cased, exact match) and/or of one justification state."""
-    out = current
-    if _given(student):
-        out = out.where(F.col("etudiant_matricule") == F.lit(student.upper()))
+    out = where_equal(current, etudiant_matricule=_upper(student))
     if justified is not None:
-        out = out.where(F.col("justifiee") == F.lit(bool(justified)))
+        out = where_equal(out, justifiee=bool(justified))
     return out.drop("extracted_at")
 
 
 def find_scholarships(current: DataFrame, year: str | None = None, status: str | None = None) -> DataFrame:
     """Scholarships of one academic year and/or status, matched exactly."""
-    out = current
-    if _given(year):
-        out = out.where(F.col("annee_academique") == F.lit(year))
-    if _given(status):
-        out = out.where(F.col("statut") == F.lit(status))
-    return out.drop("extracted_at")
+    return where_equal(current, annee_academique=year, statut=status).drop("extracted_at")
 
 
 FIND_TIMETABLE_SQL = f"""SELECT * EXCLUDE (extracted_at) FROM {current_state_sql('emplois_du_temps')} t WHERE semaine = 1"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from campus_lake import policy
 from campus_lake.functions.labels import fill_label
-from campus_lake.functions.numeric import mean_parts, pct, round_half_up_units, zero_if_null
+from campus_lake.functions.numeric import mean_parts, round_half_up_units, zero_if_null
+from campus_lake.operators.relational import histogram, top_k, value_shares
 from campus_lake.plans import marts as M
 from campus_lake.plans import silver as S
 from campus_lake.plans.sqlparts import mean_sql, with_ctes
@@ -65,39 +66,22 @@ def average_distribution(m1: DataFrame, bins: int = policy.HISTOGRAM_BINS) -> Da
     """Histogram of stored general averages in `bins` equal-width bins, with the overall mean.
 
     lo and hi are the smallest and largest values, widened by 0.5 each way when equal. The last bin is
-    closed. Empty bins are kept; with no values there are no rows.
+    closed. Empty bins are kept; with no values there are no rows. The range and mean come from one
+    aggregate row; the counting is one grouped pass over the mart.
     """
     vals = m1.select(F.col("moyenne_generale").alias("x")).where(F.col("x").isNotNull())
-    stats = vals.agg(
-        F.min("x").alias("lo0"), F.max("x").alias("hi0"), *mean_parts("x", "m")
-    ).select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-        round_half_up_units(F.col("m__units"), F.col("m__n"), 1, 2).alias("moyenne_globale"),
-        F.col("m__n").alias("n"),
-    )
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    width = hi - lo
-    b = F.least(F.floor(F.lit(float(bins)) * (F.col("x") - lo) / width) + 1, F.lit(bins)).cast("bigint")
-    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("nb_etudiants"))
-    axis = stats.where(F.col("n") > 0).select(
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(bins).cast("bigint"))).alias("bin"),
-        "lo",
-        "hi",
-        "moyenne_globale",
-    )
-    return (
-        axis.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias(
-                "borne_inf"
-            ),
-            (F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("borne_sup"),
-            zero_if_null("nb_etudiants").alias("nb_etudiants"),
-            "moyenne_globale",
+    stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), *mean_parts("x", "m")).first()
+    if stats["m__n"] == 0:
+        return m1.sparkSession.createDataFrame(
+            [], "bin BIGINT, borne_inf DOUBLE, borne_sup DOUBLE, nb_etudiants BIGINT, moyenne_globale DOUBLE"
         )
+    lo, hi = stats["lo"], stats["hi"]
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    mean = round_half_up_units(F.lit(stats["m__units"]), F.lit(stats["m__n"]), 1, 2)
+    return (
+        histogram(vals, "x", bins, lo, hi, "nb_etudiants")
+        .withColumn("moyenne_globale", mean)
         .orderBy("bin")
     )
 
@@ -114,28 +98,16 @@ def average_by_level(m1: DataFrame) -> DataFrame:
 
 def risk_distribution(m4: DataFrame) -> DataFrame:
     """Students per risk level with a whole-number share (halves to even), largest count first."""
-    total = m4.select(F.count(F.lit(1))).scalar()
-    return (
-        m4.groupBy("niveau_risque")
-        .agg(F.count(F.lit(1)).alias("nb_etudiants"))
-        .select(
-            "niveau_risque",
-            "nb_etudiants",
-            F.bround(F.col("nb_etudiants").cast("double") / total * F.lit(100.0), 0).alias("pct"),
-        )
-        .orderBy(F.col("nb_etudiants").desc(), F.col("niveau_risque"))
-    )
+    shares = value_shares(m4, "niveau_risque", "nb_etudiants", "__share")
+    return shares.select("niveau_risque", "nb_etudiants", F.bround("__share", 0).alias("pct"))
 
 
 def risk_watchlist(m4: DataFrame, k: int = policy.WATCHLIST_SIZE) -> DataFrame:
     """The k highest-scoring students at Critique or Élevé risk, ranked (ties by registration number)."""
-    top = (
-        m4.where(F.col("niveau_risque").isin(*policy.AT_RISK_LEVELS))
-        .orderBy(F.col("score_risque").desc(), F.col("matricule").asc())
-        .limit(k)
-    )
+    order = [F.col("score_risque").desc(), F.col("matricule").asc()]
+    top = top_k(m4, order, k, where=F.col("niveau_risque").isin(*policy.AT_RISK_LEVELS))
     # The window only ever sees the k rows kept by the limit.
-    w = Window.orderBy(F.col("score_risque").desc(), F.col("matricule").asc())
+    w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("bigint").alias("rang"),
         "matricule",

@@ -16,9 +16,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from campus_lake.functions.dates import SNAPSHOT_ID_FORMAT
+from campus_lake.functions.dates import SNAPSHOT_ID_FORMAT, snapshot_time
+from campus_lake.operators.relational import unnest_records
 from campus_lake.sources.encode import JSON_OPTIONS, encode_frame
 from campus_lake.sources.lake import Lake
 
@@ -106,3 +107,20 @@ class Bronze:
         return self.spark.read.schema(StructType.fromDDL(MANIFEST_DDL)).json(
             f"{self.lake.root}/bronze/_manifest/*/*/*"
         )
+
+
+def read_envelopes(spark: SparkSession, path: str, record: StructType, records_at: str = "records") -> DataFrame:
+    """Records of one-file JSON envelopes: one (possibly indented) JSON object per file, holding the snapshot's
+    `extracted_at` (`yyyyMMdd_HHmmss`) and its records as a list at the dotted path `records_at`
+    (`records` for tables and collections, `data.<list name>` for REST responses).
+
+    Each file is parsed whole by one task, since an indented JSON object cannot be split; this reads snapshots
+    kept in that older layout. New snapshots are written as JSON Lines by `Bronze.land`.
+    """
+    node: StructType | ArrayType = ArrayType(record)
+    for name in reversed(records_at.split(".")):
+        node = StructType().add(name, node)
+    schema = node.add(PARTITION, "string")
+    envelopes = spark.read.schema(schema).option("multiLine", True).json(path)
+    flat = envelopes.select(snapshot_time(PARTITION).alias(PARTITION), F.col(records_at).alias("__records"))
+    return unnest_records(flat, "__records", keep=[PARTITION])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from campus_lake.jobs.ingestion import land_rest_endpoints
 from campus_lake.operators.snapshots import newest_run
 from campus_lake.schemas import record_schema
-from campus_lake.sources.bronze import Bronze
+from campus_lake.sources.bronze import Bronze, read_envelopes
 from campus_lake.sources.connectors import jdbc_options, rest_url, scan_documents, scan_rest, unnest_payload
 from campus_lake.sources.lake import Lake
 from campus_lake.sources.raw import RawTables
@@ -133,3 +133,30 @@ def test_unnest_payload_ignores_bodies_without_the_list(spark):
     )
     rows = unnest_payload(responses, "absences", record_schema("absences")).collect()
     assert [(r["request"], r["id"], r["cours_code"]) for r in rows] == [("a", 1, "X")]
+
+
+def test_one_file_envelopes_unnest_to_records(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "envelopes")
+    os.makedirs(path)
+    # Made-up envelopes in the indented one-object-per-file layout: a table extract and a REST response.
+    table = {
+        "source": "postgresql",
+        "table": "departements",
+        "extracted_at": "20250505_020014",
+        "row_count": 2,
+        "records": [{"id": 1, "nom": "Informatique", "code": "INFO"}, {"id": 2, "nom": "Maths", "code": None}],
+    }
+    with open(os.path.join(path, "20250505_020014.json"), "w") as f:
+        json.dump(table, f, indent=2)
+    rows = read_envelopes(spark, path, record_schema("departements")).orderBy("id").collect()
+    assert [(r["id"], r["code"]) for r in rows] == [(1, "INFO"), (2, None)]
+    assert rows[0]["extracted_at"] == datetime(2025, 5, 5, 2, 0, 14)
+
+    rest = os.path.join(scratch_dir, "rest_envelopes")
+    os.makedirs(rest)
+    body = {"source": "api_rest", "extracted_at": "20250505_020208", "http_status": 200,
+            "data": {"total": 1, "absences": [{"id": 7, "cours_code": "TCU0000001", "justifiee": False}]}}
+    with open(os.path.join(rest, "20250505_020208.json"), "w") as f:
+        json.dump(body, f, indent=2)
+    got = read_envelopes(spark, rest, record_schema("absences"), "data.absences").collect()
+    assert [(r["id"], r["cours_code"], r["justifiee"]) for r in got] == [(7, "TCU0000001", False)]
