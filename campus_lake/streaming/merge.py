@@ -42,6 +42,5 @@ def merge_rows(
     new_state = state.spark.read.schema(rows.schema).parquet(state.path(v, STATE))
     if derive is not None:
         derive(new_state).write.mode("overwrite").parquet(state.path(v, OUTPUT))
-    row = state.spark.createDataFrame([(v, work, "{}")], "version BIGINT, work STRING, info STRING")
-    row.coalesce(1).write.mode("overwrite").json(f"{state.root}/_commits/{v:010d}")
+    state.record_commit(v, work)
     return True

@@ -1,9 +1,9 @@
 """Keyed state kept as whole committed versions, for merges that must be idempotent and restartable.
 
 A version is written to `<root>/v=<n>/<part>` for each part (the merge state, and the tables derived from it),
-then a commit record `<root>/_commits/<n>/` names the work it covers (a snapshot, a stream batch). Readers only
-see committed versions; a version left half-written by a stop is simply written again. Each commit record is
-one row, so listing them is bounded by the number of merges, not by the data.
+then a commit record `<root>/_commits/<n>.json` names the work it covers (a snapshot, a stream batch). Readers
+only see committed versions; a version left half-written by a stop is simply written again. Each commit record
+is one small file, so listing them is bounded by the number of merges, not by the data.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-COMMIT_DDL = "version BIGINT, work STRING, info STRING"
-
 
 class VersionedState:
     def __init__(self, spark: SparkSession, root: str):
@@ -27,20 +25,26 @@ class VersionedState:
         return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def commits(self) -> list[dict]:
-        """Committed versions, oldest first: [{'version', 'work', 'info'}]."""
+        """Committed versions, oldest first: [{'version', 'work', 'info'}].
+
+        Commit records are tiny files read through the file system API, without a Spark job.
+        """
         jvm, fs = self._fs()
         base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
         if not fs.exists(base):
             return []
-        done = [
-            s.getPath().toString()
-            for s in fs.listStatus(base)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath().toString() + "/_SUCCESS"))
-        ]
-        if not done:
-            return []
-        rows = self.spark.read.schema(StructType.fromDDL(COMMIT_DDL)).json(done).collect()
-        return sorted(({"version": r.version, "work": r.work, "info": r.info} for r in rows), key=lambda c: c["version"])
+        out = []
+        for st in fs.listStatus(base):
+            name = st.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = fs.open(st.getPath())
+            try:
+                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            out.append(json.loads(text))
+        return sorted(out, key=lambda c: c["version"])
 
     def current_version(self) -> int | None:
         c = self.commits()
@@ -59,11 +63,28 @@ class VersionedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(v, part))
 
+    def record_commit(self, version: int, work: str, info: dict | None = None) -> None:
+        """Write the commit record of a version whose parts are all written.
+
+        The record is written under a temporary name and renamed, so a reader never sees half a record.
+        """
+        jvm, fs = self._fs()
+        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{version:010d}.json")
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/.{version:010d}.json.tmp")
+        text = json.dumps({"version": version, "work": work, "info": json.dumps(info or {})})
+        stream = fs.create(tmp, True)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+        if fs.exists(final):
+            fs.delete(final, False)
+        fs.rename(tmp, final)
+
     def commit(self, parts: dict[str, DataFrame], work: str, info: dict | None = None) -> int:
         """Write every part as the next version, then record the commit; returns the version."""
         v = (self.current_version() or 0) + 1
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(self.path(v, name))
-        row = self.spark.createDataFrame([(v, work, json.dumps(info or {}))], COMMIT_DDL)
-        row.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{v:010d}")
+        self.record_commit(v, work, info)
         return v

@@ -81,3 +81,15 @@ def test_stream_accepts_older_snapshot_after_newer(spark, scratch_dir):
     for at in reversed(runs):
         bronze.land(source_state(raw["absences"], at), "api_rest", "absences", at)
     _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir, files_per_batch=1), S.clean_absences(raw["absences"]))
+
+
+def test_upsert_resumes_after_a_stop_between_write_and_commit(spark, scratch_dir):
+    d = scale_dir("odd")
+    raw = RawTables(spark, d)
+    notes = raw["notes"]
+    state = VersionedState(spark, f"{scratch_dir}/incremental/upsert_notes")
+    # A stopped run left version 1 written but never committed, holding rows of the wrong snapshot.
+    notes.where(F.col("extracted_at") == F.lit(run_times(notes)[-1])).write.parquet(state.path(1, "state"))
+    assert state.current_version() is None
+    _same(J.upsert_grades(spark, d, lake_root=scratch_dir), S.clean_grades(notes))
+    assert state.current_version() == len(run_times(notes))
