@@ -83,6 +83,19 @@ def timetable_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     return A.timetable_summary(current_state(_raw(spark, raw_root)["emplois_du_temps"]))
 
 
+def room_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Sessions of the current timetable that overlap another session in the same room, week and day."""
+    return A.room_conflicts(current_state(_raw(spark, raw_root)["emplois_du_temps"]))
+
+
+def absence_rate_by_course(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Absences per enrolled student and unjustified share, per clean course code and academic year."""
+    raw = _raw(spark, raw_root)
+    return A.absence_rate_by_course(
+        S.clean_courses(raw["cours"]), S.clean_enrolments(raw["inscriptions"]), S.clean_absences(raw["absences"])
+    )
+
+
 def application_funnel(spark: SparkSession, raw_root: str) -> DataFrame:
     """Applications per programme and status with mean scores."""
     return A.application_funnel(_current_applications(_raw(spark, raw_root)))

@@ -6,11 +6,19 @@ student takes, a student with very many absences) is cut to one partial row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campus_lake.functions.dates import hhmm_to_minutes
-from campus_lake.functions.numeric import mean_finish, mean_parts, pct, stddev_finish, stddev_parts, zero_if_null
+from campus_lake.functions.numeric import (
+    mean_finish,
+    mean_parts,
+    pct,
+    round_half_up_units,
+    stddev_finish,
+    stddev_parts,
+    zero_if_null,
+)
 from campus_lake.operators.joins import join_null_safe
 from campus_lake.plans import marts as M
 from campus_lake.plans.sqlparts import count_where_sql, mean_sql, pct_sql, stddev_sql, with_ctes
@@ -297,6 +305,97 @@ def department_enrolments(enrolments: DataFrame, courses: DataFrame) -> DataFram
     )
 
 
+def room_conflicts(timetable: DataFrame) -> DataFrame:
+    """Sessions that overlap at least one other session in the same room, week and day, with how many.
+
+    Two sessions overlap when each starts before the other ends; a session ending when another starts does
+    not overlap it. No pairs are formed: the sessions overlapping S are those starting before S ends, minus
+    those ending at or before S starts, minus S itself. Both are running counts over the room-day's start
+    and end events in time order (ends before starts at equal times), one window per room, week and day;
+    the per-session step groups within that same partitioning, so there is a single shuffle. Sessions
+    without a room, week, day or a valid time range are left out.
+    """
+    keys = ["salle", "semaine", "jour"]
+    detail = ["id", "cours_code", "heure_debut", "heure_fin"]
+    start, end = hhmm_to_minutes("heure_debut"), hhmm_to_minutes("heure_fin")
+    s = timetable.select(*keys, *detail, start.alias("__start"), end.alias("__end")).where(
+        F.col("salle").isNotNull()
+        & F.col("semaine").isNotNull()
+        & F.col("jour").isNotNull()
+        & (F.col("__end") > F.col("__start"))
+    )
+    # kind 1 = start, 0 = end, so at equal times ends come first.
+    events = s.select(*keys, *detail, F.col("__start").alias("__t"), F.lit(1).alias("__kind")).unionByName(
+        s.select(*keys, *detail, F.col("__end").alias("__t"), F.lit(0).alias("__kind"))
+    )
+    w = (
+        Window.partitionBy(*keys)
+        .orderBy("__t", "__kind", "id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    counted = events.select(
+        *keys,
+        *detail,
+        "__kind",
+        F.sum("__kind").over(w).alias("__starts"),
+        F.sum(F.lit(1) - F.col("__kind")).over(w).alias("__ends"),
+    )
+    per_session = counted.groupBy(*keys, *detail).agg(
+        F.max(F.when(F.col("__kind") == 0, F.col("__starts"))).alias("__starts_before_end"),
+        F.max(F.when(F.col("__kind") == 1, F.col("__ends"))).alias("__ended_by_start"),
+    )
+    n = (F.col("__starts_before_end") - F.col("__ended_by_start") - F.lit(1)).cast("bigint")
+    return per_session.select(
+        "id", "cours_code", *keys, "heure_debut", "heure_fin", n.alias("nb_chevauchements")
+    ).where(F.col("nb_chevauchements") > 0)
+
+
+def academic_year(d: str | Column) -> Column:
+    """Academic year `yyyy-yyyy` of a date: September onwards belongs to the year starting then."""
+    d = F.col(d) if isinstance(d, str) else d
+    first = F.when(F.month(d) >= 9, F.year(d)).otherwise(F.year(d) - 1)
+    return F.concat_ws("-", first.cast("string"), (first + 1).cast("string"))
+
+
+def absence_rate_by_course(courses: DataFrame, enrolments: DataFrame, absences: DataFrame) -> DataFrame:
+    """Per clean course code and academic year with enrolments: students enrolled, absences, absences per
+    enrolled student (2 decimals, half up) and the unjustified share of absences.
+
+    Absences are matched to courses by code, both sides trimmed and upper-cased, and to years by the
+    academic year of their date; undated absences are left out. Every side is aggregated to one row per
+    code and year before the joins, so a course holding a large share of rows is reduced map-side first.
+    """
+    code = F.upper(F.trim(F.col("code")))
+    per_course = enrolments.groupBy("cours_id", "annee_academique").agg(F.count(F.lit(1)).alias("__n"))
+    ids = courses.select(F.col("id").alias("cours_id"), code.alias("cours_code"))
+    enrolled = (
+        per_course.join(ids, "cours_id")
+        .groupBy("cours_code", "annee_academique")
+        .agg(F.sum("__n").alias("nb_inscrits"))
+    )
+    absent = (
+        absences.where(F.col("date").isNotNull())
+        .groupBy(
+            F.upper(F.trim(F.col("cours_code"))).alias("cours_code"),
+            academic_year("date").alias("annee_academique"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("nb_absences"),
+            F.count_if(F.col("justifiee") == F.lit(False)).alias("nb_absences_injustifiees"),
+        )
+    )
+    j = join_null_safe(enrolled, absent, ["cours_code", "annee_academique"], "left")
+    return j.select(
+        "cours_code",
+        "annee_academique",
+        F.col("nb_inscrits").cast("bigint").alias("nb_inscrits"),
+        zero_if_null("nb_absences").alias("nb_absences"),
+        zero_if_null("nb_absences_injustifiees").alias("nb_absences_injustifiees"),
+        round_half_up_units(zero_if_null("nb_absences"), F.col("nb_inscrits"), 2, 0).alias("absences_par_etudiant"),
+        pct("nb_absences_injustifiees", "nb_absences").alias("taux_injustifiees_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -444,3 +543,37 @@ FROM clean_enrolments e LEFT JOIN clean_courses c ON e.cours_id = c.id
 GROUP BY c.departement_id, e.annee_academique""",
     _S("clean_enrolments", "clean_courses"),
 )
+
+# Sessions overlapping another session of the same room, week and day, stated pairwise.
+ROOM_CONFLICTS_SQL = f"""WITH cur AS (
+  SELECT DISTINCT * FROM emplois_du_temps WHERE extracted_at = (SELECT max(extracted_at) FROM emplois_du_temps)
+), s AS (
+  SELECT id, cours_code, salle, semaine, jour, heure_debut, heure_fin,
+    {_minutes_sql('heure_debut')} AS t0, {_minutes_sql('heure_fin')} AS t1
+  FROM cur WHERE salle IS NOT NULL AND semaine IS NOT NULL AND jour IS NOT NULL
+), v AS (SELECT * FROM s WHERE t1 > t0)
+SELECT a.id, a.cours_code, a.salle, a.semaine, a.jour, a.heure_debut, a.heure_fin,
+  CAST(count(*) AS BIGINT) AS nb_chevauchements
+FROM v a JOIN v b ON a.salle = b.salle AND a.semaine = b.semaine AND a.jour = b.jour AND a.id <> b.id
+  AND b.t0 < a.t1 AND b.t1 > a.t0
+GROUP BY a.id, a.cours_code, a.salle, a.semaine, a.jour, a.heure_debut, a.heure_fin"""
+
+ABSENCE_RATE_BY_COURSE_SQL = with_ctes(
+    """SELECT e.cours_code, e.annee_academique, CAST(e.nb_inscrits AS BIGINT) AS nb_inscrits,
+  CAST(coalesce(a.nb_absences, 0) AS BIGINT) AS nb_absences,
+  CAST(coalesce(a.nb_inj, 0) AS BIGINT) AS nb_absences_injustifiees,
+  CAST((200 * coalesce(a.nb_absences, 0) + e.nb_inscrits) // (2 * e.nb_inscrits) AS DOUBLE) / 100 AS absences_par_etudiant,
+  CASE WHEN a.nb_absences > 0 THEN round(CAST(a.nb_inj AS DOUBLE) / a.nb_absences * 100, 1) END AS taux_injustifiees_pct
+FROM enrolled e LEFT JOIN absent a
+  ON e.cours_code IS NOT DISTINCT FROM a.cours_code AND e.annee_academique IS NOT DISTINCT FROM a.annee_academique""",
+    {
+        **_S("clean_enrolments", "clean_courses", "clean_absences"),
+        "enrolled": """SELECT upper(trim(c.code)) AS cours_code, e.annee_academique, count(*) AS nb_inscrits
+FROM clean_enrolments e JOIN clean_courses c ON e.cours_id = c.id GROUP BY 1, 2""",
+        "absent": """SELECT upper(trim(cours_code)) AS cours_code,
+  CASE WHEN month(date) >= 9 THEN year(date) ELSE year(date) - 1 END || '-'
+    || CASE WHEN month(date) >= 9 THEN year(date) + 1 ELSE year(date) END AS annee_academique,
+  count(*) AS nb_absences, count(*) FILTER (WHERE justifiee = false) AS nb_inj
+FROM clean_absences WHERE date IS NOT NULL GROUP BY 1, 2""",
+    },
+)

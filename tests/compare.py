@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 from collections import Counter
@@ -60,3 +62,11 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> None:
     missing = list((ce - cg).elements())[:5]
     extra = list((cg - ce).elements())[:5]
     assert not missing and not extra, f"{len(got)} vs {len(expected)} rows; missing {missing}; extra {extra}"
+
+
+def plan_of(df) -> str:
+    """The formatted physical plan of a DataFrame, as text."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

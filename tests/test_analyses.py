@@ -9,7 +9,7 @@ from campus_lake.plans import analytics as A
 from campus_lake.plans import lookups as L
 from campus_lake.plans import quality as Q
 from campus_lake.plans import snapshots as SN
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, plan_of
 from tests.conftest import scale_dir
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     ("feedback_criteria_means", A.FEEDBACK_CRITERIA_MEANS_SQL),
     ("feedback_theme_counts", A.FEEDBACK_THEME_COUNTS_SQL),
     ("department_enrolments", A.DEPARTMENT_ENROLMENTS_SQL),
+    ("room_conflicts", A.ROOM_CONFLICTS_SQL),
+    ("absence_rate_by_course", A.ABSENCE_RATE_BY_COURSE_SQL),
     ("audit_constraints", Q.AUDIT_CONSTRAINTS_SQL),
     ("find_orphans", Q.FIND_ORPHANS_SQL),
     ("mention_mismatch", Q.MENTION_MISMATCH_SQL),
@@ -48,3 +50,25 @@ CASES = [
 def test_matches_reference(spark, scale, name, sql):
     d = scale_dir(scale)
     assert_same(getattr(J, name)(spark, d), duck(d), sql)
+
+
+def test_room_conflicts_edges(spark):
+    # Made-up sessions of one room and day, plus one in another room.
+    rows = [
+        (1, "A", "S1", 1, "Lundi", "08:00", "10:00"),
+        (2, "B", "S1", 1, "Lundi", "10:00", "12:00"),  # touches 1: no overlap
+        (3, "C", "S1", 1, "Lundi", "09:00", "11:00"),  # overlaps 1 and 2
+        (4, "D", "S1", 1, "Lundi", "09:30", "09:45"),  # inside 1 and 3
+        (5, "E", "S1", 1, "Lundi", "14:00", "16:00"),
+        (6, "F", "S1", 1, "Lundi", "14:00", "15:00"),  # same start as 5
+        (7, "G", "S1", 1, "Lundi", "8h00", "09:00"),  # unreadable time: left out
+        (8, "H", "S2", 1, "Lundi", "08:00", "10:00"),  # another room
+        (9, "I", None, 1, "Lundi", "08:00", "10:00"),  # no room
+    ]
+    df = spark.createDataFrame(
+        rows, "id BIGINT, cours_code STRING, salle STRING, semaine BIGINT, jour STRING, heure_debut STRING, heure_fin STRING"
+    )
+    got = {r["id"]: r["nb_chevauchements"] for r in A.room_conflicts(df).collect()}
+    assert got == {1: 2, 2: 1, 3: 3, 4: 2, 5: 1, 6: 1}
+    head = plan_of(A.room_conflicts(df)).split("\n\n")[0]
+    assert head.count("Exchange") == 1

@@ -3,8 +3,6 @@ before the shuffle."""
 
 from __future__ import annotations
 
-import contextlib
-import io
 from datetime import datetime
 
 import pytest
@@ -22,18 +20,12 @@ from campus_lake.schemas import record_schema
 from campus_lake.sources.bronze import Bronze
 from campus_lake.sources.lake import Lake
 from campus_lake.sources.raw import RawTables
+from tests.compare import plan_of
 from tests.conftest import scale_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
 
-def plan_of(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
-    return out.getvalue()
-
-
 def test_silver_marts_and_reports_evaluate_no_python(spark, scratch_dir):
     d = scale_dir("sf0.001")
     ctx = RunContext.create(spark, d, scratch_dir)
