@@ -52,8 +52,7 @@ def build_marts(
         gs = M.student_grade_stats(silver["notes"])
         ab = M.student_absence_stats(silver["absences"])
         if share_stats:
-            ctx.lake.write_table(gs, "gold_work", "student_grade_stats")
-            ctx.lake.write_table(ab, "gold_work", "student_absence_stats")
+            ctx.lake.write_tables({"student_grade_stats": gs, "student_absence_stats": ab}, "gold_work")
             gs = ctx.lake.read_table("gold_work", "student_grade_stats")
             ab = ctx.lake.read_table("gold_work", "student_absence_stats")
     builders = {
@@ -76,7 +75,7 @@ def refresh_gold(ctx: RunContext, silver_ready: bool = False) -> list[tuple[str,
     if not silver_ready:
         refresh_silver(ctx, GOLD_INPUTS)
     marts = build_marts(ctx, _silver_from_lake(ctx), share_stats=True)
-    return [(name, ctx.lake.write_table(df, "gold", name, ctx.at)) for name, df in marts.items()]
+    return ctx.lake.write_tables(marts, "gold", ctx.at)
 
 
 def gold_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None, at: datetime | None = None):

@@ -22,8 +22,7 @@ def marts_from_lake(ctx: RunContext) -> dict[str, DataFrame]:
 
 def refresh_reports(ctx: RunContext) -> list[tuple[str, int]]:
     """Compute and replace every report table from the marts in the lake."""
-    reports = R.all_reports(ctx.spark, marts_from_lake(ctx))
-    return [(name, ctx.lake.write_table(df, "report", name, ctx.at)) for name, df in reports.items()]
+    return ctx.lake.write_tables(R.report_builders(ctx.spark, marts_from_lake(ctx)), "report", ctx.at)
 
 
 def report_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None, at: datetime | None = None):

@@ -84,8 +84,13 @@ def silver_quarantine(spark: SparkSession, raw_root: str, lake_root: str | None
 
 
 def refresh_silver(ctx: RunContext, tables: list[str] | None = None) -> list[tuple[str, int]]:
-    """Rebuild silver tables one after another; the first failure stops the run."""
-    return [(t, build_silver_table(ctx, t)) for t in (tables or SILVER_ORDER)]
+    """Rebuild silver tables (independent of each other, so written concurrently); any failure fails the run."""
+
+    def builder(table: str):
+        raw_table, fn = S.SILVER_TABLES[table]
+        return lambda: fn(ctx.raw[raw_table])
+
+    return ctx.lake.write_tables({t: builder(t) for t in (tables or SILVER_ORDER)}, "silver", ctx.at)
 
 
 def silver_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None, at: datetime | None = None):

@@ -53,30 +53,34 @@ def value_shares(df: DataFrame, col: str, count_name: str = "nb", share_name: st
     ).orderBy(F.col(count_name).desc(), F.col(col))
 
 
-def histogram(df: DataFrame, col: str, bins: int, lo: float, hi: float, count_name: str = "nb") -> DataFrame:
+def _as_col(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
+
+
+def histogram(df: DataFrame, col: str, bins: int, lo, hi, count_name: str = "nb") -> DataFrame:
     """Counts of `col` in `bins` equal-width bins over [lo, hi]; the last bin is closed, empty bins are kept.
 
-    Bins are numbered from 1; values outside [lo, hi] and NULLs are not counted. Bin edges come from
-    `bin_edges`. Each map task counts its own bins before the shuffle, so the work is one grouped pass.
+    `lo` and `hi` are numbers or scalar columns (such as a scalar sub-query of the data's range), so the
+    whole histogram stays one lazy plan. Bins are numbered from 1; values outside [lo, hi] and NULLs are not
+    counted. Each map task counts its own bins before the shuffle, so the work is one grouped pass.
     """
-    width = hi - lo
+    lo_c, hi_c = _as_col(lo), _as_col(hi)
     x = F.col(col)
-    b = F.least(F.floor(F.lit(float(bins)) * (x - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("bigint")
+    b = F.least(F.floor(F.lit(float(bins)) * (x - lo_c) / (hi_c - lo_c)) + 1, F.lit(bins)).cast("bigint")
     counts = (
-        df.where(x.isNotNull() & (x >= F.lit(lo)) & (x <= F.lit(hi)))
+        df.where(x.isNotNull() & (x >= lo_c) & (x <= hi_c))
         .groupBy(b.alias("bin"))
         .agg(F.count(F.lit(1)).alias(count_name))
     )
     axis = df.sparkSession.range(1, bins + 1).select(F.col("id").alias("bin"))
     return axis.join(counts, "bin", "left").select(
-        "bin", *bin_edges(F.col("bin"), bins, lo, hi), F.coalesce(F.col(count_name), F.lit(0)).alias(count_name)
+        "bin", *bin_edges(F.col("bin"), bins, lo_c, hi_c), F.coalesce(F.col(count_name), F.lit(0)).alias(count_name)
     )
 
 
 def bin_edges(bin_col: Column, bins: int, lo, hi) -> list[Column]:
     """Lower and upper edge of an equal-width bin numbered from 1."""
-    lo_c = lo if isinstance(lo, Column) else F.lit(lo)
-    hi_c = hi if isinstance(hi, Column) else F.lit(hi)
+    lo_c, hi_c = _as_col(lo), _as_col(hi)
     n = F.lit(float(bins))
     return [
         (lo_c + (bin_col - 1) * (hi_c - lo_c) / n).alias("borne_inf"),

@@ -6,6 +6,8 @@ sub-queries, so nothing but single values crosses stages, and no mart is ever ga
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,21 +68,19 @@ def average_distribution(m1: DataFrame, bins: int = policy.HISTOGRAM_BINS) -> Da
     """Histogram of stored general averages in `bins` equal-width bins, with the overall mean.
 
     lo and hi are the smallest and largest values, widened by 0.5 each way when equal. The last bin is
-    closed. Empty bins are kept; with no values there are no rows. The range and mean come from one
-    aggregate row; the counting is one grouped pass over the mart.
+    closed. Empty bins are kept; with no values there are no rows. The range, count and mean are scalar
+    sub-queries of one aggregate, so the report is a single lazy plan.
     """
     vals = m1.select(F.col("moyenne_generale").alias("x")).where(F.col("x").isNotNull())
-    stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), *mean_parts("x", "m")).first()
-    if stats["m__n"] == 0:
-        return m1.sparkSession.createDataFrame(
-            [], "bin BIGINT, borne_inf DOUBLE, borne_sup DOUBLE, nb_etudiants BIGINT, moyenne_globale DOUBLE"
-        )
-    lo, hi = stats["lo"], stats["hi"]
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    mean = round_half_up_units(F.lit(stats["m__units"]), F.lit(stats["m__n"]), 1, 2)
+    stats = vals.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"), *mean_parts("x", "m"))
+    same = F.col("lo0") == F.col("hi0")
+    lo = stats.select(F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0"))).scalar()
+    hi = stats.select(F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0"))).scalar()
+    n = stats.select("m__n").scalar()
+    mean = stats.select(round_half_up_units(F.col("m__units"), F.col("m__n"), 1, 2)).scalar()
     return (
         histogram(vals, "x", bins, lo, hi, "nb_etudiants")
+        .where(n > 0)
         .withColumn("moyenne_globale", mean)
         .orderBy("bin")
     )
@@ -201,26 +201,34 @@ REPORT_NAMES = [
 ]
 
 
-def all_reports(spark: SparkSession, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every report table, from the marts keyed by their lake names."""
+def report_builders(spark: SparkSession, marts: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """A function building each report table from the marts keyed by their lake names.
+
+    Some reports read a few aggregate figures while they are built, so building is deferred to the caller.
+    """
     m1 = marts["dm_etudiants_complet"]
     m2 = marts["dm_performance_cours"]
     m3 = marts["dm_stats_departement"]
     m4 = marts["dm_etudiants_risque"]
     m5 = marts["dm_satisfaction_cours"]
     return {
-        "department_report": department_report(m3),
-        "average_distribution": average_distribution(m1),
-        "average_by_level": average_by_level(m1),
-        "risk_distribution": risk_distribution(m4),
-        "risk_watchlist": risk_watchlist(m4),
-        "course_ranking": course_ranking(m2),
-        "pass_rate_report": pass_rate_report(m2),
-        "satisfaction_report": satisfaction_report(m5),
-        "kpi_summary": kpi_summary(spark, m1, m2, m3, m4, m5),
+        "department_report": lambda: department_report(m3),
+        "average_distribution": lambda: average_distribution(m1),
+        "average_by_level": lambda: average_by_level(m1),
+        "risk_distribution": lambda: risk_distribution(m4),
+        "risk_watchlist": lambda: risk_watchlist(m4),
+        "course_ranking": lambda: course_ranking(m2),
+        "pass_rate_report": lambda: pass_rate_report(m2),
+        "satisfaction_report": lambda: satisfaction_report(m5),
+        "kpi_summary": lambda: kpi_summary(spark, m1, m2, m3, m4, m5),
     }
 
 
+def all_reports(spark: SparkSession, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every report table, from the marts keyed by their lake names."""
+    return {name: build() for name, build in report_builders(spark, marts).items()}
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports, built on the marts' reference SQL.
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -85,6 +87,36 @@ class Lake:
         w.parquet(self.path(layer, name))
         return int(obs.get["rows"])
 
+    def write_tables(
+        self,
+        tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+        layer: str,
+        at: datetime | None = None,
+        workers: int = 4,
+    ) -> list[tuple[str, int]]:
+        """Build and write independent tables, up to `workers` Spark jobs at a time; (name, rows) in order.
+
+        Each table (a DataFrame, or a function building one) is written from its own thread, so the jobs of
+        small tables share the executors instead of queueing behind each other; on a busy cluster they
+        simply queue. Every write is awaited, then the first failure is raised: a run never reports success
+        for a table it could not write.
+        """
+        names = list(tables)
+
+        def one(name: str) -> int:
+            t = tables[name]
+            return self.write_table(t if isinstance(t, DataFrame) else t(), layer, name, at)
+
+        if workers <= 1 or len(names) <= 1:
+            return [(n, one(n)) for n in names]
+        with ThreadPoolExecutor(max_workers=min(workers, len(names))) as pool:
+            futures = [pool.submit(one, n) for n in names]
+            wait(futures)
+        for f in futures:
+            if f.exception() is not None:
+                raise f.exception()
+        return [(n, f.result()) for n, f in zip(names, futures)]
+
     def read_table(self, layer: str, name: str, schema: StructType | None = None, drop_stamp: bool = True):
         """Scan a table; raises when it was never written (no `_SUCCESS` marker)."""
         if not self.exists(layer, name):
