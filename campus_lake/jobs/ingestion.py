@@ -7,6 +7,7 @@ whose rows carry the extraction time; live readers (`sources.connectors`) feed t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from campus_lake.schemas import DOCUMENT_TABLES, RELATIONAL_TABLES, SOURCE_OF, r
 from campus_lake.sources.bronze import Bronze, snapshot_name
 from campus_lake.sources.encode import encode_records as encode_rows
 from campus_lake.sources.encode import schema_rows
+from campus_lake.sources.lake import run_concurrently
 
 MANIFEST_COLUMNS = ["source", "dataset", "snapshot_id", "row_count"]
 
@@ -39,21 +41,31 @@ def source_state(df: DataFrame, at: datetime) -> DataFrame:
     return snapshot_at(df, at).drop("extracted_at")
 
 
-def _land_tables(ctx: RunContext, tables: list[str], run: int | None) -> list[DataFrame]:
+LandTask = Callable[[], DataFrame | None]
+
+
+def _table_tasks(ctx: RunContext, tables: list[str], run: int | None) -> list[LandTask]:
+    """One landing task per table: its state at the run, landed under the table's own name."""
     bronze = Bronze(ctx.lake)
-    rows = []
-    for t in tables:
-        raw = ctx.raw[t]
-        at = run_time_of(raw, run)
-        if at is None:
-            continue
-        rows.append(bronze.land(source_state(raw, at), SOURCE_OF[t], t, at).select(*MANIFEST_COLUMNS))
-    return rows
 
+    def task(t: str) -> LandTask:
+        def land() -> DataFrame | None:
+            raw = ctx.raw[t]
+            at = run_time_of(raw, run)
+            if at is None:
+                return None
+            return bronze.land(source_state(raw, at), SOURCE_OF[t], t, at).select(*MANIFEST_COLUMNS)
+
+        return land
+
+    return [task(t) for t in tables]
 
-def _union(spark: SparkSession, rows: list[DataFrame]) -> DataFrame:
+
+def _land(ctx: RunContext, tasks: list[LandTask]) -> DataFrame:
+    """Run landing tasks concurrently (datasets are independent) and return their manifest rows."""
+    rows = [r for r in run_concurrently(tasks) if r is not None]
     if not rows:
-        return spark.createDataFrame([], "source STRING, dataset STRING, snapshot_id STRING, row_count BIGINT")
+        return ctx.spark.createDataFrame([], "source STRING, dataset STRING, snapshot_id STRING, row_count BIGINT")
     return union_parts(rows)
 
 
@@ -62,7 +74,7 @@ def land_relational_snapshot(
 ) -> DataFrame:
     """Land the six relational tables' state at one run; returns one manifest row per table landed."""
     ctx = RunContext.create(spark, raw_root, lake_root)
-    return _union(spark, _land_tables(ctx, RELATIONAL_TABLES, run))
+    return _land(ctx, _table_tasks(ctx, RELATIONAL_TABLES, run))
 
 
 def land_document_snapshot(
@@ -70,7 +82,7 @@ def land_document_snapshot(
 ) -> DataFrame:
     """Land the document collections' state at one run, nested fields included."""
     ctx = RunContext.create(spark, raw_root, lake_root)
-    return _union(spark, _land_tables(ctx, DOCUMENT_TABLES, run))
+    return _land(ctx, _table_tasks(ctx, DOCUMENT_TABLES, run))
 
 
 def rest_requests(week: int, year: str) -> list[tuple[str, str, F.Column | None]]:
@@ -83,6 +95,25 @@ def rest_requests(week: int, year: str) -> list[tuple[str, str, F.Column | None]
     ]
 
 
+def _rest_tasks(ctx: RunContext, run: int | None, week: int, year: str) -> list[LandTask]:
+    bronze = Bronze(ctx.lake)
+
+    def task(dataset: str, table: str, cond: F.Column | None) -> LandTask:
+        def land() -> DataFrame | None:
+            raw = ctx.raw[table]
+            at = run_time_of(raw, run)
+            if at is None:
+                return None
+            state = snapshot_at(raw, at)
+            if cond is not None:
+                state = state.where(cond)
+            return bronze.land(state.drop("extracted_at"), "api_rest", dataset, at).select(*MANIFEST_COLUMNS)
+
+        return land
+
+    return [task(*r) for r in rest_requests(week, year)]
+
+
 def land_rest_snapshot(
     spark: SparkSession,
     raw_root: str,
@@ -94,18 +125,7 @@ def land_rest_snapshot(
     """Land the four REST extracts of one run. Each request carries its own filter, applied as the data
     is read, never to a frame already read by another request."""
     ctx = RunContext.create(spark, raw_root, lake_root)
-    bronze = Bronze(ctx.lake)
-    rows = []
-    for dataset, table, cond in rest_requests(week, year):
-        raw = ctx.raw[table]
-        at = run_time_of(raw, run)
-        if at is None:
-            continue
-        state = snapshot_at(raw, at)
-        if cond is not None:
-            state = state.where(cond)
-        rows.append(bronze.land(state.drop("extracted_at"), "api_rest", dataset, at).select(*MANIFEST_COLUMNS))
-    return _union(spark, rows)
+    return _land(ctx, _rest_tasks(ctx, run, week, year))
 
 
 # REST requests of one run: (dataset, path, parameters, list field of the body, record table).
@@ -153,17 +173,19 @@ def land_rest_endpoints(
         else:
             records = unnest_payload(mine, field, record_schema(table)).drop("request")
         rows.append(bronze.land(records, "api_rest", dataset, at).select(*MANIFEST_COLUMNS))
-    return _union(spark, rows)
+    return union_parts(rows)
 
 
 def ingestion_run(spark: SparkSession, raw_root: str, run: int | None = None, lake_root: str | None = None):
-    """Land every source dataset of one run; returns the manifest rows. Re-running lands nothing new."""
-    parts = [
-        land_relational_snapshot(spark, raw_root, run, lake_root),
-        land_document_snapshot(spark, raw_root, run, lake_root),
-        land_rest_snapshot(spark, raw_root, run, lake_root=lake_root),
-    ]
-    return union_parts(parts)
+    """Land every source dataset of one run, concurrently; returns the manifest rows. Re-running lands
+    nothing new, and a run stopped part-way lands only the datasets still missing."""
+    ctx = RunContext.create(spark, raw_root, lake_root)
+    tasks = (
+        _table_tasks(ctx, RELATIONAL_TABLES, run)
+        + _table_tasks(ctx, DOCUMENT_TABLES, run)
+        + _rest_tasks(ctx, run, policy.DEFAULT_WEEK, policy.DEFAULT_SCHOLARSHIP_YEAR)
+    )
+    return _land(ctx, tasks)
 
 
 def encode_records(spark: SparkSession, raw_root: str, table: str = "etudiants") -> DataFrame:

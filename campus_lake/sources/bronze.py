@@ -3,7 +3,7 @@
 Layout under the lake root:
 
     bronze/<source>/<dataset>/extracted_at=<yyyyMMdd_HHmmss>/part-*.json   one snapshot
-    bronze/_manifest/<source>/<dataset>/<yyyyMMdd_HHmmss>/part-*.json      its manifest row
+    bronze/_manifest/<source>/<dataset>/<yyyyMMdd_HHmmss>.json             its manifest row
 
 The manifest row is written after the snapshot, so its presence marks the snapshot complete. Landing a
 snapshot whose manifest row exists is skipped, which makes re-runs no-ops and lets a stopped run resume with
@@ -12,6 +12,7 @@ only the missing datasets. Earlier snapshots are never touched.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 from campus_lake.functions.dates import SNAPSHOT_ID_FORMAT, snapshot_time
 from campus_lake.operators.relational import unnest_records
 from campus_lake.sources.encode import JSON_OPTIONS, encode_frame
-from campus_lake.sources.lake import Lake
+from campus_lake.sources.lake import Lake, read_small_file, write_small_file
 
 MANIFEST_DDL = "source STRING, dataset STRING, snapshot_id STRING, row_count BIGINT, extracted_at STRING"
 PARTITION = "extracted_at"
@@ -44,18 +45,16 @@ class Bronze:
         return f"{self.dataset_path(source, dataset)}/{PARTITION}={snapshot_id}"
 
     def manifest_path(self, source: str, dataset: str, snapshot_id: str) -> str:
-        return f"{self.lake.root}/bronze/_manifest/{source}/{dataset}/{snapshot_id}"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return f"{self.lake.root}/bronze/_manifest/{source}/{dataset}/{snapshot_id}.json"
 
     def manifest_row(self, source: str, dataset: str, snapshot_id: str) -> DataFrame | None:
-        path = self.manifest_path(source, dataset, snapshot_id)
-        if not self._exists(path):
+        """The snapshot's manifest row (a one-row DataFrame), or None while the snapshot is incomplete."""
+        text = read_small_file(self.spark, self.manifest_path(source, dataset, snapshot_id))
+        if text is None:
             return None
-        return self.spark.read.schema(StructType.fromDDL(MANIFEST_DDL)).json(path)
+        r = json.loads(text)
+        row = (r["source"], r["dataset"], r["snapshot_id"], r["row_count"], r["extracted_at"])
+        return self.spark.createDataFrame([row], MANIFEST_DDL)
 
     def land(self, records: DataFrame, source: str, dataset: str, extracted_at: datetime) -> DataFrame:
         """Write one snapshot unless it is already complete; returns its manifest row.
@@ -77,11 +76,14 @@ class Bronze:
             .options(**JSON_OPTIONS)
             .json(self.snapshot_path(source, dataset, sid))
         )
-        rows = int(obs.get["rows"])
-        row = self.spark.createDataFrame(
-            [(source, dataset, sid, rows, extracted_at.isoformat())], MANIFEST_DDL
-        )
-        row.coalesce(1).write.mode("overwrite").json(self.manifest_path(source, dataset, sid))
+        record = {
+            "source": source,
+            "dataset": dataset,
+            "snapshot_id": sid,
+            "row_count": int(obs.get["rows"]),
+            "extracted_at": extracted_at.isoformat(),
+        }
+        write_small_file(self.spark, self.manifest_path(source, dataset, sid), json.dumps(record))
         return self.manifest_row(source, dataset, sid)
 
     def read_snapshots(self, source: str, dataset: str, schema: StructType) -> DataFrame:
@@ -105,7 +107,7 @@ class Bronze:
     def manifest(self) -> DataFrame:
         """Every complete snapshot's manifest row."""
         return self.spark.read.schema(StructType.fromDDL(MANIFEST_DDL)).json(
-            f"{self.lake.root}/bronze/_manifest/*/*/*"
+            f"{self.lake.root}/bronze/_manifest/*/*/*.json"
         )
 
 

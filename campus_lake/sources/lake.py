@@ -23,6 +23,63 @@ from campus_lake.functions.dates import stamp
 PROCESSED_AT = {"silver": "silver_processed_at", "gold": "gold_processed_at", "report": "report_processed_at"}
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a commit or manifest record) through the file system API, without a Spark
+    job. It is written under a temporary name and renamed, so a reader never sees half a record."""
+    jvm, final, fs = _fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(final.getParent(), "." + final.getName() + ".tmp")
+    stream = fs.create(tmp, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    fs.rename(tmp, final)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """Text of a small file, or None when it does not exist."""
+    jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Paths of the files in `folder` ending with `suffix` (none when the folder does not exist)."""
+    jvm, p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(p) if st.getPath().getName().endswith(suffix)]
+
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from up to `workers` threads; results in task order.
+
+    Every task is awaited, then the first failure is raised, so no failure goes unreported.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    for f in futures:
+        if f.exception() is not None:
+            raise f.exception()
+    return [f.result() for f in futures]
+
+
 def run_time() -> datetime:
     """One processing time per run, to the second (naive UTC, as stored in TIMESTAMP_NTZ)."""
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -103,19 +160,11 @@ class Lake:
         """
         names = list(tables)
 
-        def one(name: str) -> int:
+        def one(name: str) -> Callable[[], int]:
             t = tables[name]
-            return self.write_table(t if isinstance(t, DataFrame) else t(), layer, name, at)
-
-        if workers <= 1 or len(names) <= 1:
-            return [(n, one(n)) for n in names]
-        with ThreadPoolExecutor(max_workers=min(workers, len(names))) as pool:
-            futures = [pool.submit(one, n) for n in names]
-            wait(futures)
-        for f in futures:
-            if f.exception() is not None:
-                raise f.exception()
-        return [(n, f.result()) for n, f in zip(names, futures)]
+            return lambda: self.write_table(t if isinstance(t, DataFrame) else t(), layer, name, at)
+
+        return list(zip(names, run_concurrently([one(n) for n in names], workers)))
 
     def read_table(self, layer: str, name: str, schema: StructType | None = None, drop_stamp: bool = True):
         """Scan a table; raises when it was never written (no `_SUCCESS` marker)."""

@@ -13,38 +13,21 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from campus_lake.sources.lake import list_small_files, read_small_file, write_small_file
+
 
 class VersionedState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def commits(self) -> list[dict]:
         """Committed versions, oldest first: [{'version', 'work', 'info'}].
 
         Commit records are tiny files read through the file system API, without a Spark job.
         """
-        jvm, fs = self._fs()
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
-        if not fs.exists(base):
-            return []
-        out = []
-        for st in fs.listStatus(base):
-            name = st.getPath().getName()
-            if not name.endswith(".json"):
-                continue
-            stream = fs.open(st.getPath())
-            try:
-                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            out.append(json.loads(text))
-        return sorted(out, key=lambda c: c["version"])
+        paths = list_small_files(self.spark, f"{self.root}/_commits", ".json")
+        return sorted((json.loads(read_small_file(self.spark, p)) for p in paths), key=lambda c: c["version"])
 
     def current_version(self) -> int | None:
         c = self.commits()
@@ -64,22 +47,9 @@ class VersionedState:
         return self.spark.read.schema(schema).parquet(self.path(v, part))
 
     def record_commit(self, version: int, work: str, info: dict | None = None) -> None:
-        """Write the commit record of a version whose parts are all written.
-
-        The record is written under a temporary name and renamed, so a reader never sees half a record.
-        """
-        jvm, fs = self._fs()
-        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{version:010d}.json")
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/.{version:010d}.json.tmp")
+        """Write the commit record of a version whose parts are all written."""
         text = json.dumps({"version": version, "work": work, "info": json.dumps(info or {})})
-        stream = fs.create(tmp, True)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-        if fs.exists(final):
-            fs.delete(final, False)
-        fs.rename(tmp, final)
+        write_small_file(self.spark, f"{self.root}/_commits/{version:010d}.json", text)
 
     def commit(self, parts: dict[str, DataFrame], work: str, info: dict | None = None) -> int:
         """Write every part as the next version, then record the commit; returns the version."""

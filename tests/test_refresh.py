@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from campus_lake.jobs import gold, ingestion, reports, silver
+from campus_lake.operators.snapshots import newest_run
 from campus_lake.plans import marts as M
 from campus_lake.plans import reports as R
 from campus_lake.plans import silver as S
 from campus_lake.plans import snapshots as SN
+from campus_lake.sources.bronze import Bronze, snapshot_name
+from campus_lake.sources.lake import Lake
+from campus_lake.sources.raw import RawTables
 from tests.compare import assert_same, duck, rows_of_spark
 from tests.conftest import scale_dir
 
@@ -41,3 +47,18 @@ def test_landing_matches_reference_and_is_idempotent(spark, scratch_dir):
     assert_same(ingestion.land_rest_snapshot(spark, d, lake_root=scratch_dir), con, SN.LAND_REST_SNAPSHOT_SQL)
     # Everything is already landed: the whole run returns the same manifest rows and writes nothing new.
     assert_same(ingestion.ingestion_run(spark, d, lake_root=scratch_dir), con, SN.INGESTION_RUN_SQL)
+
+
+def test_ingestion_resumes_a_snapshot_left_without_manifest(spark, scratch_dir):
+    d = scale_dir("odd")
+    raw = RawTables(spark, d)["etudiants"]
+    at = newest_run(raw)
+    bronze = Bronze(Lake(spark, scratch_dir))
+    sid = snapshot_name(at)
+    # A stopped run wrote part of the snapshot but not its manifest row.
+    raw.limit(3).drop("extracted_at").write.json(bronze.snapshot_path("postgresql", "etudiants", sid))
+    manifest = {r["dataset"]: r["row_count"] for r in ingestion.ingestion_run(spark, d, lake_root=scratch_dir).collect()}
+    current = raw.where(raw["extracted_at"] == at).drop("extracted_at")
+    assert manifest["etudiants"] == current.count()
+    back = ingestion.read_back(spark, scratch_dir, "etudiants", sid)
+    assert Counter(rows_of_spark(back)) == Counter(rows_of_spark(current))
