@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timezone
@@ -31,17 +32,22 @@ def _fs(spark: SparkSession, path: str):
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a commit or manifest record) through the file system API, without a Spark
-    job. It is written under a temporary name and renamed, so a reader never sees half a record."""
+    job. It is written under a temporary name and renamed, so a reader never sees half a record. Records are
+    written once: an existing one is never replaced, and only the temporary file made here is ever removed.
+    """
     jvm, final, fs = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(final.getParent(), "." + final.getName() + ".tmp")
-    stream = fs.create(tmp, True)
+    if fs.exists(final):
+        raise FileExistsError(path)
+    # A name of this write's own: a temporary file left by a stopped run is never touched.
+    tmp = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{final.getName()}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(tmp, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    if not fs.rename(tmp, final):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
 
 
 def read_small_file(spark: SparkSession, path: str) -> str | None:
