@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from campus_lake.functions.dates import SNAPSHOT_ID_FORMAT
 from campus_lake.jobs.context import RunContext
 from campus_lake.jobs.ingestion import source_state
-from campus_lake.operators.snapshots import run_times
+from campus_lake.operators.snapshots import newest_run, run_times
 from campus_lake.plans import marts as M
 from campus_lake.plans import silver as S
 from campus_lake.schemas import SOURCE_OF, identity_column, raw_schema, record_schema
@@ -163,8 +163,12 @@ def stream_student_risk(
     states and the (whole) clean student table, and written as the newest version.
     """
     ctx = RunContext.create(spark, raw_root, lake_root)
-    students_path = f"{ctx.lake.root}/incremental/stream_student_risk/students"
-    S.clean_students(ctx.raw["etudiants"]).write.mode("overwrite").parquet(students_path)
+    # The student table is read whole; its newest snapshot is part of what a risk version covers, so new
+    # students or statuses rescore even when no grade or absence arrived.
+    students_run = snapshot_name(newest_run(ctx.raw["etudiants"]))
+    students_path = f"{ctx.lake.root}/incremental/stream_student_risk/students/{students_run}"
+    if not ctx.lake.exists("incremental", f"stream_student_risk/students/{students_run}"):
+        S.clean_students(ctx.raw["etudiants"]).write.mode("overwrite").parquet(students_path)
     students = spark.read.parquet(students_path)
     grades = _state(ctx, "stream_student_risk_grades")
     absences = _state(ctx, "stream_student_risk_absences")
@@ -179,7 +183,7 @@ def stream_student_risk(
             M.student_absence_stats(S.clean_absences(a)),
             ordered=False,
         )
-        work = f"grades={grades.current_version()},absences={absences.current_version()}"
+        work = f"students={students_run},grades={grades.current_version()},absences={absences.current_version()}"
         if not risk_state.done(work):
             risk_state.commit({OUTPUT: risk}, work)
 

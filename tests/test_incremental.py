@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -93,3 +94,24 @@ def test_upsert_resumes_after_a_stop_between_write_and_commit(spark, scratch_dir
     assert state.current_version() is None
     _same(J.upsert_grades(spark, d, lake_root=scratch_dir), S.clean_grades(notes))
     assert state.current_version() == len(run_times(notes))
+
+
+def test_stream_risk_rescores_when_only_students_change(spark, scratch_dir):
+    d = scale_dir("odd")
+    raw = RawTables(spark, d)
+    runs = run_times(raw["etudiants"])
+    # A raw folder whose student table stops at the previous run; grades and absences are the full tables.
+    older = os.path.join(scratch_dir, "older_students")
+    os.makedirs(older)
+    raw["etudiants"].where(F.col("extracted_at") < F.lit(runs[-1])).write.parquet(os.path.join(older, "etudiants.parquet"))
+    for t in ("notes", "absences"):
+        os.symlink(os.path.join(d, f"{t}.parquet"), os.path.join(older, f"{t}.parquet"))
+    lake = os.path.join(scratch_dir, "lake")
+    J.stream_student_risk(spark, older, lake_root=lake)
+    # Same lake, now with the whole student table: no grade or absence is new, yet the scores follow the students.
+    expected = M.student_risk(
+        S.clean_students(raw["etudiants"]),
+        M.student_grade_stats(S.clean_grades(raw["notes"])),
+        M.student_absence_stats(S.clean_absences(raw["absences"])),
+    )
+    _same(J.stream_student_risk(spark, d, lake_root=lake), expected)
