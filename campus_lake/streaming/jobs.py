@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from campus_lake.functions.dates import SNAPSHOT_ID_FORMAT
@@ -22,12 +23,14 @@ from campus_lake.plans import marts as M
 from campus_lake.plans import silver as S
 from campus_lake.schemas import SOURCE_OF, identity_column, raw_schema, record_schema
 from campus_lake.sources.bronze import Bronze, snapshot_name
+from campus_lake.sources.lake import Lake
 from campus_lake.streaming.merge import OUTPUT, STATE, merge_rows
 from campus_lake.streaming.state import VersionedState
 
 
-def _state(ctx: RunContext, name: str) -> VersionedState:
-    return VersionedState(ctx.spark, f"{ctx.lake.root}/incremental/{name}")
+def _state(ctx: RunContext | Lake, name: str) -> VersionedState:
+    lake = ctx if isinstance(ctx, Lake) else ctx.lake
+    return VersionedState(lake.spark, f"{lake.root}/incremental/{name}")
 
 
 # --- snapshot-by-snapshot upserts ------------------------------------------------------------------------
@@ -69,15 +72,16 @@ def land_all_runs(ctx: RunContext, table: str) -> None:
         bronze.land(source_state(raw, at), SOURCE_OF[table], table, at)
 
 
-def snapshot_stream(ctx: RunContext, table: str, files_per_batch: int | None = None) -> DataFrame:
+def snapshot_stream(ctx: RunContext | Lake, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The landed snapshots of a table as a stream of raw rows with their `extracted_at`.
 
     Each micro-batch merges into the whole keyed state, so batches should be large: by default a trigger
     takes every file landed since the last one. `files_per_batch` caps a batch (a bounded catch-up).
     """
-    base = Bronze(ctx.lake).dataset_path(SOURCE_OF[table], table)
+    lake = ctx if isinstance(ctx, Lake) else ctx.lake
+    base = Bronze(lake).dataset_path(SOURCE_OF[table], table)
     schema = record_schema(table).add("extracted_at", "string")
-    reader = ctx.spark.readStream.schema(schema).option("basePath", base)
+    reader = lake.spark.readStream.schema(schema).option("basePath", base)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.json(base)
@@ -87,31 +91,69 @@ def snapshot_stream(ctx: RunContext, table: str, files_per_batch: int | None = N
     ).select(*cols)
 
 
-def run_stream(
-    ctx: RunContext,
+def start_stream(
+    lake: Lake,
     name: str,
     table: str,
     on_merged: Callable[[VersionedState], None] | None,
     derive: Callable[[DataFrame], DataFrame] | None,
     files_per_batch: int | None = None,
-) -> VersionedState:
-    """Stream a table's snapshots into keyed state until everything landed so far is merged."""
-    state = _state(ctx, name)
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start merging a table's landed snapshots into keyed state; returns the running query.
+
+    With `every` (for instance "5 minutes") the query keeps running and merges each snapshot landed later;
+    without it, it merges everything landed so far and stops (`availableNow`).
+    """
+    state = _state(lake, name)
     id_col = identity_column(table)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if merge_rows(state, batch, f"batch={batch_id}", id_col, derive) and on_merged is not None:
             on_merged(state)
 
-    query = (
-        snapshot_stream(ctx, table, files_per_batch)
+    writer = (
+        snapshot_stream(lake, table, files_per_batch)
         .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", f"{ctx.lake.root}/incremental/_checkpoints/{name}")
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", f"{lake.root}/incremental/_checkpoints/{name}")
     )
-    query.awaitTermination()
-    return state
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_stream(
+    ctx: RunContext,
+    name: str,
+    table: str,
+    on_merged: Callable[[VersionedState], None] | None,
+    derive: Callable[[DataFrame], DataFrame] | None,
+    files_per_batch: int | None = None,
+) -> VersionedState:
+    """Stream a table's snapshots into keyed state until everything landed so far is merged."""
+    start_stream(ctx.lake, name, table, on_merged, derive, files_per_batch).awaitTermination()
+    return _state(ctx, name)
+
+
+def start_silver_stream(
+    spark: SparkSession, lake_root: str, table: str, every: str = "5 minutes", files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep one silver table current, continuously, from the snapshots landed in a lake's bronze layer.
+
+    `table` is a raw table with a silver rule (etudiants, cours, notes, inscriptions, departements,
+    feedbacks_cours, absences). Each snapshot landed later is merged within `every`; the newest version
+    of the silver table is `read_silver_stream(spark, lake_root, table)`. Stop it with `.stop()`.
+    """
+    _, clean = S.SILVER_TABLES[table]
+    return start_stream(Lake(spark, lake_root), f"silver_stream_{table}", table, None, clean, files_per_batch, every)
+
+
+def read_silver_stream(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
+    """The newest committed version of a silver table kept by `start_silver_stream`."""
+    state = _state(Lake(spark, lake_root), f"silver_stream_{table}")
+    v = state.current_version()
+    if v is None:
+        raise FileNotFoundError(f"no version of the {table} silver stream yet")
+    return spark.read.parquet(state.path(v, OUTPUT))
 
 
 def _stream_silver(spark, raw_root, name, table, clean, lake_root, files_per_batch) -> DataFrame:

@@ -8,9 +8,12 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from campus_lake.jobs.context import RunContext
+from campus_lake.jobs.ingestion import source_state
 from campus_lake.operators.snapshots import run_times
 from campus_lake.plans import marts as M
 from campus_lake.plans import silver as S
+from campus_lake.sources.bronze import Bronze
+from campus_lake.sources.lake import Lake
 from campus_lake.sources.raw import RawTables
 from campus_lake.streaming import jobs as J
 from campus_lake.streaming.state import VersionedState
@@ -75,9 +78,6 @@ def test_stream_accepts_older_snapshot_after_newer(spark, scratch_dir):
     raw = RawTables(spark, d)
     ctx = RunContext.create(spark, d, scratch_dir)
     runs = run_times(raw["absences"])
-    from campus_lake.jobs.ingestion import source_state
-    from campus_lake.sources.bronze import Bronze
-
     bronze = Bronze(ctx.lake)
     for at in reversed(runs):
         bronze.land(source_state(raw["absences"], at), "api_rest", "absences", at)
@@ -115,3 +115,23 @@ def test_stream_risk_rescores_when_only_students_change(spark, scratch_dir):
         M.student_absence_stats(S.clean_absences(raw["absences"])),
     )
     _same(J.stream_student_risk(spark, d, lake_root=lake), expected)
+
+
+def test_continuous_silver_stream_picks_up_later_snapshots(spark, scratch_dir):
+    d = scale_dir("odd")
+    absences = RawTables(spark, d)["absences"]
+    runs = run_times(absences)
+    bronze = Bronze(Lake(spark, scratch_dir))
+    for at in runs[:-1]:
+        bronze.land(source_state(absences, at), "api_rest", "absences", at)
+    query = J.start_silver_stream(spark, scratch_dir, "absences", every="1 second")
+    try:
+        query.processAllAvailable()
+        older = absences.where(F.col("extracted_at") < F.lit(runs[-1]))
+        _same(J.read_silver_stream(spark, scratch_dir, "absences"), S.clean_absences(older))
+        # A snapshot landed while the query runs is merged by a later trigger.
+        bronze.land(source_state(absences, runs[-1]), "api_rest", "absences", runs[-1])
+        query.processAllAvailable()
+        _same(J.read_silver_stream(spark, scratch_dir, "absences"), S.clean_absences(absences))
+    finally:
+        query.stop()
