@@ -10,6 +10,7 @@ from campus_lake.plans import marts as M
 from campus_lake.plans import reports as R
 from campus_lake.plans import silver as S
 from campus_lake.plans import snapshots as SN
+from campus_lake.schemas import RAW_TABLES, raw_schema
 from campus_lake.sources.bronze import Bronze, snapshot_name
 from campus_lake.sources.lake import Lake
 from campus_lake.sources.raw import RawTables
@@ -62,3 +63,18 @@ def test_ingestion_resumes_a_snapshot_left_without_manifest(spark, scratch_dir):
     assert manifest["etudiants"] == current.count()
     back = ingestion.read_back(spark, scratch_dir, "etudiants", sid)
     assert Counter(rows_of_spark(back)) == Counter(rows_of_spark(current))
+
+
+def test_empty_raw_tables_give_empty_typed_tables(spark, scratch_dir):
+    raw_root = f"{scratch_dir}/empty_raw"
+    for t in RAW_TABLES:
+        spark.createDataFrame([], raw_schema(t)).write.parquet(f"{raw_root}/{t}.parquet")
+    lake = f"{scratch_dir}/lake"
+    out = reports.end_to_end_refresh(spark, raw_root, lake_root=lake).collect()
+    counts = {(r["layer"], r["table_name"]): r["row_count"] for r in out}
+    # Every table is written and empty, except the one-row KPI summary of empty marts.
+    assert all(n == 0 for (layer, name), n in counts.items() if name != "kpi_summary")
+    assert counts[("report", "kpi_summary")] == 1
+    students = Lake(spark, lake).read_table("silver", "etudiants")
+    assert students.count() == 0 and "niveau" in students.columns
+    assert dict(students.dtypes)["date_naissance"] == "date"
