@@ -2,8 +2,8 @@
 
 Each table follows the same shape:
 
-1. snapshot rule - for each id, only the rows of its newest run count, so a key edited between runs
-   (a renamed code, a grade moved to another course) leaves only its newest version;
+1. snapshot rule - for each id, only its newest run counts, so a key edited between runs (a renamed
+   code, a grade moved to another course) leaves only its newest version;
 2. deduplication on the business key with a deterministic survivor (newest run, highest id, then the
    greatest remaining columns, NULLs last);
 3. validation - a rejected survivor removes its key (it is not replaced by an older valid row);
@@ -23,7 +23,6 @@ from campus_lake.functions.dates import parse_ymd_date
 from campus_lake.functions.labels import band, flag_at_least, label_codes
 from campus_lake.functions.text import join_words, normalize_lower, normalize_title, normalize_upper
 from campus_lake.operators.dedupe import dedupe, survivor_order
-from campus_lake.operators.snapshots import newest_per_id
 from campus_lake.plans.sqlparts import initcap_sql, newest_per_id_sql
 
 # Business key that identifies a record of each silver table.
@@ -71,13 +70,19 @@ def _validation() -> dict[str, list[tuple[str, Column]]]:
 
 
 def deduplicated(raw: DataFrame, table: str) -> DataFrame:
-    """Steps 1-2: newest version of each id, then one survivor per business key."""
+    """Steps 1-2: newest version of each id, then one survivor per business key.
+
+    Rows of one id and run are verbatim copies, so step 1 keeps a single one of them (`row_number`, not
+    `rank`): the partial window limit then cuts even a huge group of copies to one row per map task before
+    the shuffle. Step 2 would collapse the copies anyway, so the result is the same.
+    """
     id_col = "_id" if table == "feedbacks_cours" else "id"
     keys = BUSINESS_KEYS[table]
+    order = survivor_order(raw, ("extracted_at", id_col))
     if keys == [id_col]:
         # One window does both: the newest run comes first in the survivor order.
-        return dedupe(raw, keys, survivor_order(raw, ("extracted_at", id_col)))
-    return dedupe(newest_per_id(raw, id_col), keys, survivor_order(raw, ("extracted_at", id_col)))
+        return dedupe(raw, keys, order)
+    return dedupe(dedupe(raw, [id_col], order), keys, order)
 
 
 def passes_validation(table: str) -> Column:

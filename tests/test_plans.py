@@ -87,3 +87,11 @@ def test_column_pruning_reaches_the_scan(spark):
     plan = plan_of(raw.select("cours_code", "justifiee").where("justifiee"))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schema and all("motif" not in line and "heure" not in line for line in schema)
+
+
+def test_both_silver_dedupe_shuffles_are_cut_map_side(spark):
+    raw = RawTables(spark, scale_dir("sf0.001"))["notes"]
+    head = plan_of(S.clean_grades(raw)).split("\n\n")[0]
+    # Snapshot rule and business-key dedupe: each exchange has a partial window limit beneath it.
+    assert head.count("Exchange") == 2
+    assert head.count("WindowGroupLimit") == 4
