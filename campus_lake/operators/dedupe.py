@@ -17,6 +17,13 @@ def survivor_order(df: DataFrame, first: Sequence[str] = (SNAPSHOT, "id")) -> li
     return [F.col(c).desc_nulls_last() for c in lead + rest]
 
 
+def snapshot_order(id_col: str = "id", ts_col: str = SNAPSHOT) -> list[Column]:
+    """Newest snapshot, then highest id: a total order on distinct rows of a raw table, whose rows equal in
+    snapshot time and id are copies. Being two columns only, it lets Catalyst prune every column a query
+    does not read, down to the Parquet scan."""
+    return [F.col(ts_col).desc_nulls_last(), F.col(id_col).desc_nulls_last()]
+
+
 def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
     """One row per key (NULL keys equal each other), keeping the first row in `order`.
 

@@ -4,8 +4,8 @@ Each table follows the same shape:
 
 1. snapshot rule - for each id, only its newest run counts, so a key edited between runs (a renamed
    code, a grade moved to another course) leaves only its newest version;
-2. deduplication on the business key with a deterministic survivor (newest run, highest id, then the
-   greatest remaining columns, NULLs last);
+2. deduplication on the business key with a deterministic survivor (newest run, then highest id; rows
+   equal in both are copies, so only those two columns are read for it);
 3. validation - a rejected survivor removes its key (it is not replaced by an older valid row);
 4. normalisation and derived columns.
 
@@ -22,7 +22,7 @@ from campus_lake import policy
 from campus_lake.functions.dates import parse_ymd_date
 from campus_lake.functions.labels import band, flag_at_least, label_codes
 from campus_lake.functions.text import join_words, normalize_lower, normalize_title, normalize_upper
-from campus_lake.operators.dedupe import dedupe, survivor_order
+from campus_lake.operators.dedupe import dedupe, snapshot_order
 from campus_lake.plans.sqlparts import initcap_sql, newest_per_id_sql
 
 # Business key that identifies a record of each silver table.
@@ -78,7 +78,7 @@ def deduplicated(raw: DataFrame, table: str) -> DataFrame:
     """
     id_col = "_id" if table == "feedbacks_cours" else "id"
     keys = BUSINESS_KEYS[table]
-    order = survivor_order(raw, ("extracted_at", id_col))
+    order = snapshot_order(id_col)
     if keys == [id_col]:
         # One window does both: the newest run comes first in the survivor order.
         return dedupe(raw, keys, order)

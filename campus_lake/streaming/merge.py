@@ -1,6 +1,6 @@
 """Merging new raw rows into keyed state: the newest version of each record wins, whatever the arrival order.
 
-The merge rule is the snapshot rule of the silver layer (newest run first, then the greatest columns), so a
+The merge rule is the snapshot rule of the silver layer (newest run first, then highest id), so a
 snapshot that arrives after a newer one never overwrites newer rows, and merging the same rows twice is a
 no-op. The state holds one row per record id, the input every silver rule starts from.
 """
@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from campus_lake.operators.dedupe import dedupe, survivor_order
+from campus_lake.operators.dedupe import dedupe, snapshot_order
 from campus_lake.streaming.state import VersionedState
 
 STATE = "state"
@@ -20,7 +20,7 @@ OUTPUT = "output"
 
 def newest_versions(rows: DataFrame, id_col: str) -> DataFrame:
     """One row per id: its newest landed version (identical copies collapse)."""
-    return dedupe(rows, [id_col], survivor_order(rows, ("extracted_at", id_col)))
+    return dedupe(rows, [id_col], snapshot_order(id_col))
 
 
 def merge_rows(

@@ -14,6 +14,7 @@ from campus_lake.jobs.context import RunContext
 from campus_lake.jobs.gold import MART_INPUTS, marts_from_raw
 from campus_lake.operators.dedupe import dedupe
 from campus_lake.operators.snapshots import snapshot_at
+from campus_lake.plans import marts as M
 from campus_lake.plans import reports as R
 from campus_lake.plans import silver as S
 from campus_lake.schemas import record_schema
@@ -95,3 +96,16 @@ def test_both_silver_dedupe_shuffles_are_cut_map_side(spark):
     # Snapshot rule and business-key dedupe: each exchange has a partial window limit beneath it.
     assert head.count("Exchange") == 2
     assert head.count("WindowGroupLimit") == 4
+
+
+def test_marts_read_only_the_columns_they_need(spark):
+    raw = RawTables(spark, scale_dir("sf0.001"))
+    plan = plan_of(
+        M.department_stats(
+            S.clean_departments(raw["departements"]), S.clean_students(raw["etudiants"]), S.clean_courses(raw["cours"])
+        )
+    )
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    students = next(line for line in schemas if "matricule" in line)
+    # Names and birth dates play no part in department statistics, so the scan skips them.
+    assert "prenom" not in students and "date_naissance" not in students and "created_at" not in students
