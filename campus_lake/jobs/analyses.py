@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from campus_lake import policy
-from campus_lake.operators.dedupe import dedupe, survivor_order
+from campus_lake.operators.dedupe import dedupe, snapshot_order
 from campus_lake.operators.history import snapshot_diff as diff_snapshots
 from campus_lake.operators.history import version_history
 from campus_lake.operators.snapshots import current_state, latest_snapshot as newest_snapshot, run_times
@@ -27,7 +27,7 @@ def _raw(spark: SparkSession, raw_root: str) -> RawTables:
 
 def _current_applications(raw: RawTables) -> DataFrame:
     c = raw["candidatures"]
-    return dedupe(c, ["_id"], survivor_order(c, ("extracted_at", "_id")))
+    return dedupe(c, ["_id"], snapshot_order("_id"))
 
 
 def student_year_averages(spark: SparkSession, raw_root: str) -> DataFrame:
