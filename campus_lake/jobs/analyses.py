@@ -96,6 +96,14 @@ def absence_rate_by_course(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
+def scholarship_candidates(
+    spark: SparkSession, raw_root: str, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR
+) -> DataFrame:
+    """Active potential scholarship holders with no scholarship of the academic year."""
+    raw = _raw(spark, raw_root)
+    return A.scholarship_candidates(S.clean_students(raw["etudiants"]), S.clean_scholarships(raw["bourses"], year))
+
+
 def application_funnel(spark: SparkSession, raw_root: str) -> DataFrame:
     """Applications per programme and status with mean scores."""
     return A.application_funnel(_current_applications(_raw(spark, raw_root)))

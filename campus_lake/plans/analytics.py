@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campus_lake import policy
 from campus_lake.functions.dates import hhmm_to_minutes
 from campus_lake.functions.numeric import (
     mean_finish,
@@ -396,6 +397,22 @@ def absence_rate_by_course(courses: DataFrame, enrolments: DataFrame, absences:
     )
 
 
+def scholarship_candidates(students: DataFrame, scholarships: DataFrame) -> DataFrame:
+    """Active students flagged as potential scholarship holders who hold no scholarship of the year.
+
+    `scholarships` are the clean scholarships of one academic year; registration numbers are matched after
+    trimming and upper-casing both sides. A left anti join: each student row is kept or dropped, never
+    multiplied, and the scholarship side is reduced to distinct numbers first.
+    """
+    held = scholarships.select(F.upper(F.trim(F.col("etudiant_matricule"))).alias("__m")).distinct()
+    candidates = students.where(
+        (F.col("statut") == F.lit(policy.ACTIVE_STATUS)) & F.col("est_boursier_potentiel")
+    )
+    return candidates.join(held, F.upper(F.trim(candidates["matricule"])) == held["__m"], "left_anti").select(
+        "id", "matricule", "nom_complet", "departement_id", "niveau", "moyenne_generale"
+    )
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -577,3 +594,13 @@ FROM clean_enrolments e JOIN clean_courses c ON e.cours_id = c.id GROUP BY 1, 2"
 FROM clean_absences WHERE date IS NOT NULL GROUP BY 1, 2""",
     },
 )
+
+# Active potential scholarship holders without a scholarship of 2024-2025.
+SCHOLARSHIP_CANDIDATES_SQL = with_ctes(
+    """SELECT s.id, s.matricule, s.nom_complet, s.departement_id, s.niveau, s.moyenne_generale
+FROM clean_students s
+WHERE s.statut = 'actif' AND s.est_boursier_potentiel
+  AND upper(trim(s.matricule)) NOT IN (
+    SELECT upper(trim(etudiant_matricule)) FROM clean_scholarships WHERE etudiant_matricule IS NOT NULL)""",
+    _S("clean_students", "clean_scholarships"),
+)

@@ -29,6 +29,7 @@ CASES = [
     ("department_enrolments", A.DEPARTMENT_ENROLMENTS_SQL),
     ("room_conflicts", A.ROOM_CONFLICTS_SQL),
     ("absence_rate_by_course", A.ABSENCE_RATE_BY_COURSE_SQL),
+    ("scholarship_candidates", A.SCHOLARSHIP_CANDIDATES_SQL),
     ("audit_constraints", Q.AUDIT_CONSTRAINTS_SQL),
     ("find_orphans", Q.FIND_ORPHANS_SQL),
     ("mention_mismatch", Q.MENTION_MISMATCH_SQL),
