@@ -2,7 +2,8 @@
 
 All three merge per-partition summaries, so they shuffle one small summary per group and map task, not
 rows: a quantile sketch (`percentile_approx`), a Theta sketch (exact below its nominal size, then within
-about 1 % for 2^14 entries), and map-side partial counts.
+about 1 % for 2^14 entries), and bounded frequent-item counters followed by an exact recount of the few
+candidates they name.
 """
 
 from __future__ import annotations
@@ -60,12 +61,21 @@ def approx_distinct_enrolled(enrolments: DataFrame) -> DataFrame:
 def frequent_absentees(absences: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Registration numbers holding at least `share` of all absences, with their counts and share.
 
-    Counts are combined per map task before the shuffle, so even a registration number holding a third of
-    all rows costs one partial count per task; the counts returned are exact, which meets any error bound.
+    Two passes, neither shuffling a row per distinct number. First Spark's frequent-items aggregate keeps at
+    most 1/support counters per task and merges them: its result holds every number with at least `support`
+    of the rows (and perhaps a few others), and never more than 1/support numbers. That bounded list is
+    broadcast to count exactly the rows of its numbers, and the share threshold is applied to the exact
+    counts, which meet any error bound.
     """
+    support = share / 2
     n = absences.select(F.count(F.lit(1))).scalar()
+    named = absences.where(F.col("etudiant_matricule").isNotNull())
+    # At most 1/support numbers, whatever the size of the table: a broadcast of proven size.
+    candidates = named.freqItems(["etudiant_matricule"], support).select(
+        F.explode("etudiant_matricule_freqItems").alias("etudiant_matricule")
+    )
     counts = (
-        absences.where(F.col("etudiant_matricule").isNotNull())
+        named.join(F.broadcast(candidates), "etudiant_matricule", "left_semi")
         .groupBy("etudiant_matricule")
         .agg(F.count(F.lit(1)).alias("nb_absences_estime"))
     )
