@@ -311,44 +311,41 @@ def room_conflicts(timetable: DataFrame) -> DataFrame:
 
     Two sessions overlap when each starts before the other ends; a session ending when another starts does
     not overlap it. No pairs are formed: the sessions overlapping S are those starting before S ends, minus
-    those ending at or before S starts, minus S itself. Both are running counts over the room-day's start
-    and end events in time order (ends before starts at equal times), one window per room, week and day;
-    the per-session step groups within that same partitioning, so there is a single shuffle. Sessions
-    without a room, week, day or a valid time range are left out.
+    those ending at or before S starts, minus S itself. Starts and ends are first counted per room-day and
+    minute (partial aggregation), and the running counts are taken over those minutes, at most 1,440 rows
+    per room-day whatever the number of sessions; each session then reads the counts at its own start and
+    end minute through an equi-join. Sessions without a room, week, day or a valid time range are left out.
     """
     keys = ["salle", "semaine", "jour"]
-    detail = ["id", "cours_code", "heure_debut", "heure_fin"]
     start, end = hhmm_to_minutes("heure_debut"), hhmm_to_minutes("heure_fin")
-    s = timetable.select(*keys, *detail, start.alias("__start"), end.alias("__end")).where(
+    s = timetable.select(
+        *keys, "id", "cours_code", "heure_debut", "heure_fin", start.alias("__start"), end.alias("__end")
+    ).where(
         F.col("salle").isNotNull()
         & F.col("semaine").isNotNull()
         & F.col("jour").isNotNull()
         & (F.col("__end") > F.col("__start"))
     )
-    # kind 1 = start, 0 = end, so at equal times ends come first.
-    events = s.select(*keys, *detail, F.col("__start").alias("__t"), F.lit(1).alias("__kind")).unionByName(
-        s.select(*keys, *detail, F.col("__end").alias("__t"), F.lit(0).alias("__kind"))
-    )
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy("__t", "__kind", "id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    counted = events.select(
+    starts = s.groupBy(*keys, F.col("__start").alias("__t")).agg(F.count(F.lit(1)).alias("__ns"))
+    ends = s.groupBy(*keys, F.col("__end").alias("__t")).agg(F.count(F.lit(1)).alias("__ne"))
+    minutes = starts.join(ends, [*keys, "__t"], "full").fillna(0, ["__ns", "__ne"])
+    w = Window.partitionBy(*keys).orderBy("__t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = minutes.select(
         *keys,
-        *detail,
-        "__kind",
-        F.sum("__kind").over(w).alias("__starts"),
-        F.sum(F.lit(1) - F.col("__kind")).over(w).alias("__ends"),
+        "__t",
+        # Starts strictly before this minute, and ends at or before it.
+        (F.sum("__ns").over(w) - F.col("__ns")).alias("__starts_before"),
+        F.sum("__ne").over(w).alias("__ends_by"),
     )
-    per_session = counted.groupBy(*keys, *detail).agg(
-        F.max(F.when(F.col("__kind") == 0, F.col("__starts"))).alias("__starts_before_end"),
-        F.max(F.when(F.col("__kind") == 1, F.col("__ends"))).alias("__ended_by_start"),
+    at_end = running.select(*keys, F.col("__t").alias("__end"), "__starts_before")
+    at_start = running.select(*keys, F.col("__t").alias("__start"), "__ends_by")
+    n = (F.col("__starts_before") - F.col("__ends_by") - F.lit(1)).cast("bigint")
+    return (
+        s.join(at_end, [*keys, "__end"])
+        .join(at_start, [*keys, "__start"])
+        .select("id", "cours_code", *keys, "heure_debut", "heure_fin", n.alias("nb_chevauchements"))
+        .where(F.col("nb_chevauchements") > 0)
     )
-    n = (F.col("__starts_before_end") - F.col("__ended_by_start") - F.lit(1)).cast("bigint")
-    return per_session.select(
-        "id", "cours_code", *keys, "heure_debut", "heure_fin", n.alias("nb_chevauchements")
-    ).where(F.col("nb_chevauchements") > 0)
 
 
 def academic_year(d: str | Column) -> Column:

@@ -72,4 +72,6 @@ def test_room_conflicts_edges(spark):
     got = {r["id"]: r["nb_chevauchements"] for r in A.room_conflicts(df).collect()}
     assert got == {1: 2, 2: 1, 3: 3, 4: 2, 5: 1, 6: 1}
     head = plan_of(A.room_conflicts(df)).split("\n\n")[0]
-    assert head.count("Exchange") == 1
+    # The window reads per-minute counts: an aggregate stands between it and the scan below it.
+    below_window = head[head.index("Window") :]
+    assert "HashAggregate" in below_window[: below_window.index("Scan")]
