@@ -35,3 +35,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast `df` only when counting it proves it holds at most `max_rows` rows; otherwise leave the
     choice to the planner (a shuffle join, or adaptive execution's runtime broadcast)."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def join_splitting_hot_keys(
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "left", support: float = 0.01
+) -> DataFrame:
+    """Many-to-one join of a large `fact` to `dim` (unique on `key`), with hot keys split off.
+
+    A key holding a large share of the fact rows would put all of them in one task of a shuffle join.
+    Spark's frequent-items aggregate names, in one pass with bounded counters, every key holding at least
+    `support` of the rows, and never more than 1/support keys. The rows of those keys meet their dimension
+    rows through a broadcast of at most 1/support rows; the others go through an ordinary shuffle join, in
+    which no key holds that share any more. `how` is "inner" or "left".
+    """
+    hot = F.broadcast(
+        fact.where(F.col(key).isNotNull())
+        .freqItems([key], support)
+        .select(F.explode(f"{key}_freqItems").alias(key))
+    )
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
+    cold_part = fact.join(hot, key, "left_anti").join(dim, key, how)
+    return hot_part.unionByName(cold_part)

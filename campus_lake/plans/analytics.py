@@ -20,7 +20,7 @@ from campus_lake.functions.numeric import (
     stddev_parts,
     zero_if_null,
 )
-from campus_lake.operators.joins import join_null_safe
+from campus_lake.operators.joins import join_null_safe, join_splitting_hot_keys
 from campus_lake.plans import marts as M
 from campus_lake.plans.sqlparts import count_where_sql, mean_sql, pct_sql, stddev_sql, with_ctes
 
@@ -296,8 +296,9 @@ def feedback_theme_counts(feedback: DataFrame) -> DataFrame:
 
 def department_enrolments(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
     """Enrolments, distinct students, distinct courses and credits per course department and year."""
-    c = courses.select(F.col("id").alias("__cid"), "departement_id", "credits")
-    j = enrolments.join(c, enrolments["cours_id"] == c["__cid"], "left")
+    c = courses.select(F.col("id").alias("cours_id"), "departement_id", "credits")
+    # The common first-year course holds a large share of enrolments: its rows meet the course by broadcast.
+    j = join_splitting_hot_keys(enrolments, c, "cours_id", "left")
     return j.groupBy("departement_id", "annee_academique").agg(
         F.count(F.lit(1)).alias("nb_inscriptions"),
         F.count_distinct("etudiant_id").alias("nb_etudiants"),

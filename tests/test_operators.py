@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from campus_lake.operators.joins import join_splitting_hot_keys
 from campus_lake.operators.relational import (
     histogram,
     require_between,
@@ -60,3 +61,15 @@ def test_union_parts_fills_missing_columns(spark):
     a = spark.createDataFrame([(1, "a")], "id INT, s STRING")
     b = spark.createDataFrame([(2,)], "id INT")
     assert sorted(tuple(r) for r in union_parts([a, b]).collect()) == [(1, "a"), (2, None)]
+
+
+def test_hot_key_join_equals_a_plain_join(spark):
+    # One key holds most fact rows; key 3 has no dimension row; some facts have no key.
+    facts = [(i, 1) for i in range(60)] + [(100, 2), (101, 2), (102, 3), (103, None)]
+    fact = spark.createDataFrame(facts, "fid INT, k INT")
+    dim = spark.createDataFrame([(1, "hot"), (2, "cold"), (4, "unused")], "k INT, label STRING")
+    for how in ("left", "inner"):
+        joined = join_splitting_hot_keys(fact, dim, "k", how, support=0.2)
+        got = sorted(tuple(r) for r in joined.select("fid", "k", "label").collect())
+        want = sorted(tuple(r) for r in fact.join(dim, "k", how).select("fid", "k", "label").collect())
+        assert got == want, how
