@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campus_lake.functions.numeric import round_half_up_units
+from campus_lake.plans.marts import silver_ctes
+from campus_lake.plans.sqlparts import with_ctes
 
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -84,3 +86,16 @@ def frequent_absentees(absences: DataFrame, share: float = HEAVY_SHARE) -> DataF
         "nb_absences_estime",
         round_half_up_units(F.col("nb_absences_estime") * 100, n, 2, 0).alias("part_pct"),
     )
+
+
+# The result this implementation returns: exact counts of every number holding at least 0.2 % of the clean
+# absences, with the share rounded half up to 2 decimals.
+APPROX_FREQUENT_ABSENTEES_SQL = with_ctes(
+    """SELECT a.etudiant_matricule, CAST(count(*) AS BIGINT) AS nb_absences_estime,
+  CAST((20000 * count(*) + t.n) // (2 * t.n) AS DOUBLE) / 100 AS part_pct
+FROM clean_absences a, (SELECT count(*) AS n FROM clean_absences) t
+WHERE a.etudiant_matricule IS NOT NULL
+GROUP BY a.etudiant_matricule, t.n
+HAVING count(*) >= 0.002 * t.n""",
+    silver_ctes("clean_absences"),
+)

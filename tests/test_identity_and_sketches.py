@@ -6,9 +6,12 @@ import math
 from collections import defaultdict
 
 import pandas as pd
+import pytest
 
 from campus_lake.jobs import analyses as J
 from campus_lake.plans.identity import identity_clusters
+from campus_lake.plans.sketches import APPROX_FREQUENT_ABSENTEES_SQL
+from tests.compare import assert_same, duck
 from tests.conftest import scale_dir
 
 
@@ -109,3 +112,9 @@ def test_frequent_absentees_bounds(spark):
             assert abs(got.loc[m, "nb_absences_estime"] - c) <= 0.0005 * n
         if c < 0.001 * n:
             assert m not in got.index
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frequent_absentees_match_their_exact_statement(spark, scale):
+    d = scale_dir(scale)
+    assert_same(J.approx_frequent_absentees(spark, d), duck(d), APPROX_FREQUENT_ABSENTEES_SQL)
