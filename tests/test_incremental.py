@@ -135,3 +135,26 @@ def test_continuous_silver_stream_picks_up_later_snapshots(spark, scratch_dir):
         _same(J.read_silver_stream(spark, scratch_dir, "absences"), S.clean_absences(absences))
     finally:
         query.stop()
+
+
+def test_continuous_stream_restart_repeats_nothing(spark, scratch_dir):
+    d = scale_dir("odd")
+    absences = RawTables(spark, d)["absences"]
+    bronze = Bronze(Lake(spark, scratch_dir))
+    for at in run_times(absences):
+        bronze.land(source_state(absences, at), "api_rest", "absences", at)
+    query = J.start_silver_stream(spark, scratch_dir, "absences", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    state = VersionedState(spark, f"{scratch_dir}/incremental/silver_stream_absences")
+    version = state.current_version()
+    # Started again from its checkpoint with nothing new landed: no batch, no new version.
+    again = J.start_silver_stream(spark, scratch_dir, "absences", every="1 second")
+    try:
+        again.processAllAvailable()
+    finally:
+        again.stop()
+    assert state.current_version() == version
+    _same(J.read_silver_stream(spark, scratch_dir, "absences"), S.clean_absences(absences))
