@@ -1,6 +1,6 @@
 """Column expressions: text normalisation, exact rounding, dates, labels and null handling."""
 
-from campus_lake.functions.dates import hhmm_to_hours, parse_ymd_date, snapshot_id, stamp
+from campus_lake.functions.dates import hhmm_to_hours, hhmm_to_minutes, parse_ymd_date, snapshot_id, snapshot_time, stamp
 from campus_lake.functions.labels import band, fill_label, flag_at_least, label_codes
 from campus_lake.functions.numeric import (
     coerce_number,
@@ -8,6 +8,8 @@ from campus_lake.functions.numeric import (
     mean_parts,
     pct,
     round_half_up_units,
+    stddev_finish,
+    stddev_parts,
     zero_if_null,
 )
 from campus_lake.functions.text import join_words, normalize_lower, normalize_title, normalize_upper
@@ -18,6 +20,7 @@ __all__ = [
     "fill_label",
     "flag_at_least",
     "hhmm_to_hours",
+    "hhmm_to_minutes",
     "join_words",
     "label_codes",
     "mean_finish",
@@ -29,6 +32,9 @@ __all__ = [
     "pct",
     "round_half_up_units",
     "snapshot_id",
+    "snapshot_time",
     "stamp",
+    "stddev_finish",
+    "stddev_parts",
     "zero_if_null",
 ]
