@@ -1,10 +1,11 @@
-"""Connected components of a bipartite graph, by iterative minimum-label propagation.
+"""Connected components of a graph held as a table of links.
 
-Each round moves labels two hops (left node -> right node -> left node) with two grouped minimums, which
-run with map-side partial aggregation, so a right node of very high degree is reduced per map task before
-the shuffle. Every round's labels are checkpointed to the session's checkpoint directory (shared storage on a
-cluster), which cuts the lineage and lets a lost executor's work be recomputed from the last round only.
-Rounds stop when no label changes; their number grows with the components' diameter, not with the data.
+Every node keeps a parent, at first itself. A round hooks each node, and its parent, to the smallest
+grandparent found among its neighbours, then halves the path to the root, so labels travel twice as far each
+round: the number of rounds grows with the logarithm of a component's diameter. All groupings are minimums,
+which Spark combines before the shuffle, and joins meet a table with one row per node, so a node with very many
+links is spread by adaptive execution. Each round is checkpointed to the session's checkpoint directory (shared
+storage on a cluster), which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -15,31 +16,32 @@ from pyspark.sql import functions as F
 from campus_lake.sources.lake import shared_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every left node with the smallest left node of its component.
+def linked_components(links: DataFrame) -> DataFrame:
+    """(`node`, `component`): every node of `links` (columns `a`, `b`) with the smallest node it can reach.
 
-    `nodes` has one column `node` (every left node, including isolated ones); `edges` has columns `node`
-    and `other` (the right node). Returns (`node`, `component`).
+    Links count in both directions; rows with a NULL end are ignored; a row with equal ends names a node
+    without neighbours.
     """
-    shared_root(nodes.sparkSession)  # makes sure a checkpoint directory is set
-    edges = edges.where(F.col("other").isNotNull()).distinct().checkpoint()
-    labels = nodes.distinct().select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        right = edges.join(labels, "node").groupBy("other").agg(F.min("component").alias("__rc"))
-        back = edges.join(right, "other").groupBy("node").agg(F.min("__rc").alias("__lc"))
-        updated = (
-            labels.join(back, "node", "left")
-            .select("node", F.least(F.col("component"), F.coalesce(F.col("__lc"), F.col("component"))).alias("component"))
-            .checkpoint()
+    shared_root(links.sparkSession)  # makes sure a checkpoint directory is set
+    known = links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    both = known.toDF("node", "to").union(known.select("b", "a")).distinct().checkpoint()
+    nodes = both.select("node").distinct().select("node", F.col("node").alias("parent")).checkpoint()
+    both = both.where("node <> to")
+    while True:
+        up = nodes.select(F.col("node").alias("parent"), F.col("parent").alias("top"))
+        tops = nodes.join(up, "parent")
+        near = both.join(tops.select(F.col("node").alias("to"), "top"), "to").groupBy("node").agg(F.min("top").alias("near"))
+        hooked = tops.join(near, "node", "left").withColumn("least", F.least("top", "near"))
+        moves = F.array(
+            F.struct("node", F.col("least").alias("parent"), F.col("parent").alias("was")),
+            F.struct(F.col("parent").alias("node"), F.col("least").alias("parent"), F.lit(None).alias("was")),
         )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.component") < F.col("o.component"))
-            .limit(1)
-            .count()
+        nodes = (
+            hooked.select(F.explode(moves).alias("m"))
+            .groupBy(F.col("m.node").alias("node"))
+            .agg(F.min("m.parent").alias("parent"), F.max("m.was").alias("was"))
+            .checkpoint()
         )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        if nodes.where("parent <> was").isEmpty():
+            return nodes.select("node", F.col("parent").alias("component"))
+        nodes = nodes.drop("was")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campus_lake.operators.graph import connected_components
+from campus_lake.operators.graph import linked_components
+from campus_lake.sources.lake import shared_root
 
 
 def identity_clusters(raw_students: DataFrame) -> DataFrame:
@@ -15,17 +16,20 @@ def identity_clusters(raw_students: DataFrame) -> DataFrame:
     A cluster's registration-number list is carried in full on each of its rows, so its size is that of
     the component (a handful of numbers for a re-issued or corrected registration).
     """
-    pairs = raw_students.select(F.col("id").alias("node"), F.col("matricule").alias("other"))
-    nodes = pairs.select("node").where(F.col("node").isNotNull())
-    labels = connected_components(nodes, pairs.where(F.col("node").isNotNull()))
+    shared_root(raw_students.sparkSession)  # makes sure a checkpoint directory is set
+    pairs = raw_students.where(F.col("id").isNotNull()).select("id", "matricule").distinct().checkpoint()
+    first = pairs.where(F.col("matricule").isNotNull()).groupBy("matricule").agg(F.min("id").alias("b"))
+    # Records with one registration number are linked to the smallest id among them; the others stand alone.
+    links = pairs.join(first, "matricule", "left").select(F.col("id").alias("a"), F.coalesce("b", "id").alias("b"))
+    labels = linked_components(links)
     ids = labels.groupBy("component").agg(F.count(F.lit(1)).alias("nb_ids"))
     mats = (
-        pairs.where(F.col("other").isNotNull())
-        .join(labels, "node")
-        .select("component", "other")
+        pairs.where(F.col("matricule").isNotNull())
+        .join(labels, pairs["id"] == labels["node"])
+        .select("component", "matricule")
         .distinct()
         .groupBy("component")
-        .agg(F.count(F.lit(1)).alias("nb_matricules"), F.array_sort(F.collect_list("other")).alias("matricules"))
+        .agg(F.count(F.lit(1)).alias("nb_matricules"), F.array_sort(F.collect_list("matricule")).alias("matricules"))
     )
     return (
         labels.join(ids, "component")
