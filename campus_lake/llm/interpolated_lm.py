@@ -20,15 +20,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campus_lake.llm.blocks import document_groups, pack, ranges, unpack
 from campus_lake.sources.lake import shared_root
 
 FOLDS, TEST_FOLD, WEIGHT_FOLD = 7, 2, 3
 # Text per block: larger blocks repeat more words, so they ask for less, but take more memory in a task.
-BLOCK_CHARS = 12_000_000
+BLOCK_BYTES = 12_000_000
 # Tokens whose counts one task adds up.
 BUCKET_TOKENS = 500_000
 END = np.uint64(0xA0761D6478BD642F) & ~np.uint64(1)
@@ -36,14 +36,6 @@ END = np.uint64(0xA0761D6478BD642F) & ~np.uint64(1)
 RATIO_STEPS = 4
 
 
-def _pack(a: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(a).tobytes(), 1)
-
-
-def _unpack(b: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(b), kind)
-
-
 def _blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents: ids, sizes in tokens, hashes of the distinct words, and all tokens as numbers of these."""
 
@@ -55,22 +47,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
         words = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number)) & ~np.uint64(1)
         words[0] = END
         sizes = np.fromiter(map(len, tokens), np.int32, len(tokens))
-        packed = [[_pack(a)] for a in (np.array(ids, np.int64), sizes, words, np.concatenate(tokens))]
+        packed = [[pack(a)] for a in (np.array(ids, np.int64), sizes, words, np.concatenate(tokens))]
         row = [[uuid.uuid4().hex], [int(sizes.sum())], *packed]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in row], ["block", "size", "ids", "sizes", "words", "tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, held = [], [], 0
-        for b in batches:
-            for i, t in zip(b.column("doc_id").to_pylist(), b.column("text")):
-                text = t.as_py()
-                if ids and held + len(text or b"") > BLOCK_CHARS:
-                    yield block(ids, texts)
-                    ids, texts, held = [], [], 0
-                ids.append(i)
-                texts.append(text)
-                held += len(text or b"")
-        if ids:
+        for ids, texts in document_groups(batches, BLOCK_BYTES):
             yield block(ids, texts)
 
     schema = "block string, size long, ids binary, sizes binary, words binary, tokens binary"
@@ -81,8 +63,8 @@ class _Block:
     """A block's tokens with their folds, and the keys of its distinct words and pairs in ascending order."""
 
     def __init__(self, row: dict):
-        self.ids, self.sizes = _unpack(row["ids"], "i8"), _unpack(row["sizes"], "i4")
-        words, self.tokens = _unpack(row["words"], "u8"), _unpack(row["tokens"], "i4").astype(np.int64)
+        self.ids, self.sizes = unpack(row["ids"], "i8"), unpack(row["sizes"], "i4")
+        words, self.tokens = unpack(row["words"], "u8"), unpack(row["tokens"], "i4").astype(np.int64)
         self.fold = np.array([crc32(str(i).encode()) % FOLDS for i in self.ids.tolist()])
         self.token_fold = np.repeat(self.fold, self.sizes)
         # Each text starts after the end of another.
@@ -109,16 +91,15 @@ def _questions(blocks: DataFrame, buckets: int) -> DataFrame:
         for row in (r.as_py() for b in batches for r in b.to_struct_array()):
             b = _Block(row)
             train, held = b.counts(b.token_fold != TEST_FOLD), b.counts(b.token_fold == WEIGHT_FOLD)
-            edges = np.searchsorted(b.keys, np.arange(buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets))
-            parts = [(k, slice(s, e)) for k, (s, e) in enumerate(zip(edges, [*edges[1:], len(b.keys)])) if s < e]
-            steps = [_pack(np.diff(b.keys[p], prepend=np.uint64(0))) for _, p in parts]
+            parts = ranges(b.keys, buckets)
+            steps = [pack(np.diff(b.keys[p], prepend=np.uint64(0))) for _, p in parts]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([row["block"]] * len(parts)),
                     pa.array([k for k, _ in parts], pa.int32()),
                     pa.array(steps, pa.binary()),
-                    pa.array([_pack(train[p]) for _, p in parts], pa.binary()),
-                    pa.array([_pack(held[p]) for _, p in parts], pa.binary()),
+                    pa.array([pack(train[p]) for _, p in parts], pa.binary()),
+                    pa.array([pack(held[p]) for _, p in parts], pa.binary()),
                 ],
                 ["block", "bucket", "keys", "train", "held"],
             )
@@ -132,10 +113,10 @@ def _answers(questions: DataFrame) -> DataFrame:
 
     def total(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        keys = [np.cumsum(_unpack(r["keys"], "u8"), dtype=np.uint64) for r in rows]
+        keys = [np.cumsum(unpack(r["keys"], "u8"), dtype=np.uint64) for r in rows]
         known, at = np.unique(np.concatenate(keys), return_inverse=True)
         sums = [
-            np.bincount(at, np.concatenate([_unpack(r[c], "i4") for r in rows]), len(known)).astype(np.int64)
+            np.bincount(at, np.concatenate([unpack(r[c], "i4") for r in rows]), len(known)).astype(np.int64)
             for c in ("train", "held")
         ]
         vocabulary = int(((known & np.uint64(1) == 0) & (sums[0] > 0)).sum())
@@ -144,8 +125,8 @@ def _answers(questions: DataFrame) -> DataFrame:
             {
                 "block": table["block"],
                 "bucket": table["bucket"],
-                "train": pa.array([_pack(sums[0][p]) for p in parts], pa.binary()),
-                "held": pa.array([_pack(sums[1][p]) for p in parts], pa.binary()),
+                "train": pa.array([pack(sums[0][p]) for p in parts], pa.binary()),
+                "held": pa.array([pack(sums[1][p]) for p in parts], pa.binary()),
                 "words": pa.array([vocabulary] + [0] * (len(rows) - 1), pa.int64()),
             }
         )
@@ -159,7 +140,7 @@ def _frequencies(b: _Block, answers: pa.Table, column: str) -> tuple[np.ndarray,
     """Corpus counts of each token, of the word before it, and of the two together."""
     rows = answers.sort_by("bucket")[column].to_pylist()
     counts = np.empty(len(b.keys), np.int64)
-    counts[b.order] = np.concatenate([_unpack(r, "i8") for r in rows])
+    counts[b.order] = np.concatenate([unpack(r, "i8") for r in rows])
     words, pairs = counts[: b.n_words], counts[b.n_words :]
     return words[b.tokens], words[b.before], pairs[b.pair]
 
@@ -254,8 +235,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
 def _fold_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         for ids, sizes in zip(b.column("ids").to_pylist(), b.column("sizes").to_pylist()):
-            fold = np.array([crc32(str(i).encode()) % FOLDS for i in _unpack(ids, "i8").tolist()])
-            n = _unpack(sizes, "i4")
+            fold = np.array([crc32(str(i).encode()) % FOLDS for i in unpack(ids, "i8").tolist()])
+            n = unpack(sizes, "i4")
             counts = [int(n[fold != TEST_FOLD].sum()), int(n[fold == WEIGHT_FOLD].sum())]
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in counts], ["train", "held"])
 
