@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from campus_lake.sources.lake import shared_root
 
-WIDTH = 24  # neighbours kept for each vector
-BEAM = 64  # vectors a query keeps in view
-CELL, CELLINGS = 1500, 8  # vectors in a random cell, and how often all are dealt into cells
-ROUNDS = 4  # of introductions, at most
+WIDTH = 32  # neighbours kept for each vector
+BEAM = 160  # vectors a query keeps in view
+CELL, CELLINGS = 2000, 10  # vectors in a random cell, and how often all are dealt into cells
+ROUNDS = 6  # of introductions, at most
 OFFERS = 8  # best new partners that one introduction offers a vector
 
 
