@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,7 +221,7 @@ class PieceCodec:
 def _parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of a batch with up to BATCH_CHARS of text each; a longer text has a range of its own."""
     start = size = 0
-    for i, n in enumerate(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_pylist()):
+    for i, n in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
         if size and size + n > BATCH_CHARS:
             yield start, i
             start, size = i, 0
