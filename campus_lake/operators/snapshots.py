@@ -69,5 +69,6 @@ def latest_snapshot(df: DataFrame, as_of: datetime | None = None, ts_col: str =
 
 
 def current_state(df: DataFrame, ts_col: str = SNAPSHOT) -> DataFrame:
-    """The table's newest snapshot with repeated identical rows counted once."""
-    return latest_snapshot(df, None, ts_col).dropDuplicates()
+    """The table's newest snapshot with repeated identical rows counted once; a table without snapshots is empty."""
+    t = newest_run(df, None, ts_col)
+    return (df.where(F.lit(False)) if t is None else snapshot_at(df, t, ts_col)).dropDuplicates()

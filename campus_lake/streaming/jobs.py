@@ -81,7 +81,8 @@ def snapshot_stream(ctx: RunContext | Lake, table: str, files_per_batch: int | N
     lake = ctx if isinstance(ctx, Lake) else ctx.lake
     base = Bronze(lake).dataset_path(SOURCE_OF[table], table)
     schema = record_schema(table).add("extracted_at", "string")
-    reader = lake.spark.readStream.schema(schema).option("basePath", base)
+    # Restored or copied snapshots keep old file times; they count however old they are.
+    reader = lake.spark.readStream.schema(schema).option("basePath", base).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.json(base)
@@ -109,7 +110,9 @@ def start_stream(
     id_col = identity_column(table)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if merge_rows(state, batch, f"batch={batch_id}", id_col, derive) and on_merged is not None:
+        # Batch numbers start anew with a new checkpoint, so they never tell that rows are merged already.
+        # Merging rows twice changes nothing.
+        if merge_rows(state, batch, f"batch={batch_id}", id_col, derive, once=False) and on_merged is not None:
             on_merged(state)
 
     writer = (

@@ -29,10 +29,12 @@ def merge_rows(
     work: str,
     id_col: str,
     derive: Callable[[DataFrame], DataFrame] | None,
+    once: bool = True,
 ) -> bool:
-    """Merge `rows` into the state unless `work` is already committed; with `derive`, also writes
-    `derive(state)` as the output of the same version. Returns whether anything was merged."""
-    if state.done(work):
+    """Merge `rows` into the state; with `derive`, also writes `derive(state)` as the output of the same
+    version. With `once`, work that is already committed under its name is skipped. Returns whether anything
+    was merged."""
+    if once and state.done(work):
         return False
     old = state.read(STATE, rows.schema)
     merged = newest_versions(old.unionByName(rows), id_col)

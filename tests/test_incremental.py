@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -158,3 +160,29 @@ def test_continuous_stream_restart_repeats_nothing(spark, scratch_dir):
         again.stop()
     assert state.current_version() == version
     _same(J.read_silver_stream(spark, scratch_dir, "absences"), S.clean_absences(absences))
+
+
+def _stream_absences(spark, lake):
+    J.start_silver_stream(spark, lake, "absences", every=None).awaitTermination()
+    return J.read_silver_stream(spark, lake, "absences")
+
+
+def test_stream_misses_no_snapshot_with_new_checkpoint_or_old_files(spark, scratch_dir):
+    absences = RawTables(spark, scale_dir("odd"))["absences"]
+    runs = run_times(absences)
+    first = os.path.join(scratch_dir, "first")
+    bronze = Bronze(Lake(spark, first))
+    for at in runs[:-1]:
+        bronze.land(source_state(absences, at), "api_rest", "absences", at)
+    _stream_absences(spark, first)
+    # The same lake and merged state elsewhere, without the stream's checkpoint.
+    second = os.path.join(scratch_dir, "second")
+    shutil.copytree(first, second, ignore=shutil.ignore_patterns("_checkpoints"))
+    for lake in (first, second):
+        Bronze(Lake(spark, lake)).land(source_state(absences, runs[-1]), "api_rest", "absences", runs[-1])
+        month_ago = time.time() - 30 * 86400
+        for folder, _, names in os.walk(lake):
+            if f"extracted_at={runs[-1]:%Y%m%d_%H%M%S}" in folder:
+                for name in names:
+                    os.utime(os.path.join(folder, name), (month_ago, month_ago))
+        _same(_stream_absences(spark, lake), S.clean_absences(absences))
