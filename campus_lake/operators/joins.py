@@ -31,12 +31,6 @@ def find_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -
     return child.where(F.col(fk).isNotNull()).join(parents, F.col(fk) == F.col("__pk"), "left_anti")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `df` only when counting it proves it holds at most `max_rows` rows; otherwise leave the
-    choice to the planner (a shuffle join, or adaptive execution's runtime broadcast)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def join_splitting_hot_keys(
     fact: DataFrame, dim: DataFrame, key: str, how: str = "left", support: float = 0.01
 ) -> DataFrame:
