@@ -15,11 +15,14 @@ import zstandard
 
 
 def pack(a: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(a).tobytes(), 1)
+    """Numbers as compressed bytes: first the low byte of each, then the next, so that high zero bytes vanish."""
+    planes = np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.dtype.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(b: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(b), kind)
+    planes = np.frombuffer(zstandard.decompress(b), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def document_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[list[int], list[bytes | None]]]:

@@ -229,7 +229,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    counts = answers.select("block", "bucket", "train")
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, schema)
 
 
 def _fold_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
