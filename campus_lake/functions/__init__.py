@@ -1,9 +1,8 @@
 """Column expressions: text normalisation, exact rounding, dates, labels and null handling."""
 
-from campus_lake.functions.dates import hhmm_to_hours, hhmm_to_minutes, parse_ymd_date, snapshot_id, snapshot_time, stamp
+from campus_lake.functions.dates import hhmm_to_minutes, parse_ymd_date, snapshot_id, snapshot_time, stamp
 from campus_lake.functions.labels import band, fill_label, flag_at_least, label_codes
 from campus_lake.functions.numeric import (
-    coerce_number,
     mean_finish,
     mean_parts,
     pct,
@@ -16,10 +15,8 @@ from campus_lake.functions.text import join_words, normalize_lower, normalize_ti
 
 __all__ = [
     "band",
-    "coerce_number",
     "fill_label",
     "flag_at_least",
-    "hhmm_to_hours",
     "hhmm_to_minutes",
     "join_words",
     "label_codes",

@@ -40,14 +40,6 @@ def snapshot_time(snapshot: str | Column) -> Column:
     return F.try_to_timestamp(_c(snapshot), F.lit(SNAPSHOT_ID_FORMAT)).cast("timestamp_ntz")
 
 
-def hhmm_to_hours(col: str | Column) -> Column:
-    """Hours since midnight of an `HH:mm` clock time as a DOUBLE; NULL when not a valid time."""
-    t = _c(col)
-    h = F.regexp_extract(t, HHMM_PATTERN, 1).cast("int")
-    mi = F.regexp_extract(t, HHMM_PATTERN, 2).cast("int")
-    return F.when(t.rlike(HHMM_PATTERN), h.cast("double") + mi.cast("double") / 60.0)
-
-
 def stamp(df, name: str, at: datetime | str):
     """Add one constant processing time to every row (a single time per run, never per table)."""
     value = at if isinstance(at, str) else at.isoformat(timespec="seconds")

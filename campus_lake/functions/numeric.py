@@ -45,10 +45,6 @@ def mean_finish(name: str, digits: int = 2, scale: int = 2) -> Column:
     return round_half_up_units(F.col(f"{name}__units"), F.col(f"{name}__n"), digits, scale)
 
 
-def mean_drop(name: str) -> list[str]:
-    """Helper columns of `mean_parts`, to drop after `mean_finish`."""
-    return [f"{name}__units", f"{name}__n"]
-
 
 def pct(num: str | Column, den: str | Column, digits: int = 1) -> Column:
     """Percentage `num / den * 100` in doubles, in that order, rounded half up; NULL unless `den > 0`."""
@@ -61,16 +57,6 @@ def zero_if_null(col: str | Column) -> Column:
     return F.coalesce(_c(col), F.lit(0))
 
 
-def coerce_number(col: str | Column, fill: float | None = None, integer: bool = False) -> Column:
-    """Cast to DOUBLE with unparsable text or NaN as NULL; optionally fill NULL and truncate to BIGINT."""
-    x = _c(col).try_cast("double")
-    x = F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
-    if fill is not None:
-        x = F.coalesce(x, F.lit(float(fill)))
-    if integer:
-        x = x.cast("bigint")
-    return x
-
 
 def stddev_parts(col: str | Column, name: str, scale: int = 2) -> list[Column]:
     """Aggregate expressions for an exact sample standard deviation: sums of units and squared units.
@@ -93,7 +79,3 @@ def stddev_finish(name: str, digits: int = 2, scale: int = 2) -> Column:
     numerator = (nd * s2 - s1 * s1).cast("double")
     var_units = numerator / (n.cast("double") * (n - 1).cast("double"))
     return F.when(n > 1, F.round(F.sqrt(var_units) / F.lit(float(10**scale)), digits))
-
-
-def stddev_drop(name: str) -> list[str]:
-    return [f"{name}__s1", f"{name}__s2", f"{name}__sn"]

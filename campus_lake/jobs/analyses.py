@@ -5,19 +5,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campus_lake import policy
+from campus_lake.jobs.context import RunContext
 from campus_lake.operators.dedupe import dedupe, snapshot_order
 from campus_lake.operators.history import snapshot_diff as diff_snapshots
 from campus_lake.operators.history import version_history
-from campus_lake.operators.snapshots import current_state, latest_snapshot as newest_snapshot, run_times
+from campus_lake.operators.relational import union_parts
+from campus_lake.operators.snapshots import current_state, latest_snapshot as newest_snapshot, newest_rows, run_times
 from campus_lake.plans import analytics as A
+from campus_lake.plans import followup as U
 from campus_lake.plans import lookups as L
 from campus_lake.plans import marts as M
 from campus_lake.plans import quality as Q
 from campus_lake.plans import silver as S
 from campus_lake.plans import snapshots as SN
-from campus_lake.schemas import RAW_TABLES, identity_column
+from campus_lake.schemas import ALL_TABLES, RAW_TABLES, identity_column
 from campus_lake.sources.raw import RawTables
 
 
@@ -126,8 +130,10 @@ def feedback_theme_counts(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def department_enrolments(spark: SparkSession, raw_root: str) -> DataFrame:
     """Enrolments, students, courses and credits per department and year."""
-    raw = _raw(spark, raw_root)
-    return A.department_enrolments(S.clean_enrolments(raw["inscriptions"]), S.clean_courses(raw["cours"]))
+    ctx = RunContext.create(spark, raw_root)
+    # The enrolments are read more than once, so they are cleaned into the lake first.
+    ctx.lake.write_table(S.clean_enrolments(ctx.raw["inscriptions"]), "silver", "inscriptions", ctx.at)
+    return A.department_enrolments(ctx.lake.read_table("silver", "inscriptions"), S.clean_courses(ctx.raw["cours"]))
 
 
 def audit_constraints(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -174,21 +180,21 @@ def find_timetable(
     spark: SparkSession, raw_root: str, week: int = policy.DEFAULT_WEEK, department: str | None = None
 ) -> DataFrame:
     """Sessions of one teaching week of the current timetable."""
-    return L.find_timetable(current_state(_raw(spark, raw_root)["emplois_du_temps"]), week, department)
+    return L.find_timetable(newest_rows(_raw(spark, raw_root)["emplois_du_temps"]), week, department)
 
 
 def find_absences(
     spark: SparkSession, raw_root: str, student: str | None = None, justified: bool | None = None
 ) -> DataFrame:
     """Current absences by student and justification state."""
-    return L.find_absences(current_state(_raw(spark, raw_root)["absences"]), student, justified)
+    return L.find_absences(newest_rows(_raw(spark, raw_root)["absences"]), student, justified)
 
 
 def find_scholarships(
     spark: SparkSession, raw_root: str, year: str | None = None, status: str | None = None
 ) -> DataFrame:
     """Current scholarships by year and status."""
-    return L.find_scholarships(current_state(_raw(spark, raw_root)["bourses"]), year, status)
+    return L.find_scholarships(newest_rows(_raw(spark, raw_root)["bourses"]), year, status)
 
 
 def snapshot_manifest(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -253,3 +259,65 @@ def approx_frequent_absentees(spark: SparkSession, raw_root: str) -> DataFrame:
     from campus_lake.plans.sketches import frequent_absentees
 
     return frequent_absentees(S.clean_absences(_raw(spark, raw_root)["absences"]))
+
+
+def student_progression(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each student's mean grade per academic year and its change from the year before."""
+    return U.student_progression(S.clean_grades(_raw(spark, raw_root)["notes"]))
+
+
+def student_retention(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Students of each entry cohort still enrolled in later years, and those who left."""
+    return U.student_retention(S.clean_enrolments(_raw(spark, raw_root)["inscriptions"]))
+
+
+def risk_changes(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Students whose risk level changed, appeared or ended from one extraction run to the next."""
+    ctx = RunContext.create(spark, raw_root)
+    tables = {t: ctx.raw[t] for t in ("etudiants", "notes", "absences")}
+    times = {t: run_times(df) for t, df in tables.items()}
+
+    def scores(run: int) -> DataFrame:
+        def landed(t: str) -> DataFrame:
+            last = times[t][:run][-1:]
+            return tables[t].where(F.col("extracted_at") <= F.lit(last[0]).cast("timestamp_ntz")) if last else tables[t]
+
+        risk = M.student_risk(
+            S.clean_students(landed("etudiants")),
+            M.student_grade_stats(S.clean_grades(landed("notes"))),
+            M.student_absence_stats(S.clean_absences(landed("absences"))),
+            ordered=False,
+        )
+        return risk.select(F.lit(run).alias("run"), "matricule", "niveau_risque", "score_risque")
+
+    runs = range(1, max(1, *map(len, times.values())) + 1)
+    ctx.lake.write_table(union_parts([scores(r) for r in runs]), "gold_work", "risk_by_run")
+    return U.risk_changes(ctx.lake.read_table("gold_work", "risk_by_run"))
+
+
+def dropped_records(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Records deleted at the source, for every raw table."""
+    raw = _raw(spark, raw_root)
+    return U.dropped_records({t: raw[t] for t in ALL_TABLES})
+
+
+def teacher_double_booking(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Sessions of the current timetable whose teacher has another session at the same time."""
+    return U.teacher_double_booking(current_state(_raw(spark, raw_root)["emplois_du_temps"]))
+
+
+def event_attendance(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Expected and registered participants per event type and month."""
+    return U.event_attendance(_raw(spark, raw_root)["evenements"])
+
+
+def room_occupancy(spark: SparkSession, raw_root: str, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR) -> DataFrame:
+    """Use of each room per teaching week against its seats."""
+    raw = _raw(spark, raw_root)
+    return U.room_occupancy(
+        current_state(raw["emplois_du_temps"]),
+        current_state(raw["salles"]),
+        S.clean_courses(raw["cours"]),
+        S.clean_enrolments(raw["inscriptions"]),
+        year,
+    )

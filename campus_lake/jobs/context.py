@@ -8,13 +8,13 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from campus_lake.sources.lake import Lake, default_lake_root, run_time
-from campus_lake.sources.raw import RawTables
+from campus_lake.sources.raw import LandedTables, RawTables
 
 
 @dataclass
 class RunContext:
     spark: SparkSession
-    raw: RawTables
+    raw: RawTables | LandedTables
     lake: Lake
     at: datetime
 
@@ -22,9 +22,13 @@ class RunContext:
     def create(
         cls,
         spark: SparkSession,
-        raw_root: str,
+        raw_root: str | None,
         lake_root: str | None = None,
         at: datetime | None = None,
     ) -> RunContext:
-        root = lake_root or default_lake_root(spark, raw_root)
-        return cls(spark, RawTables(spark, raw_root), Lake(spark, root), at or run_time())
+        """A run over the raw tables in `raw_root`, or, when that is None, over the snapshots landed in the lake."""
+        if raw_root is None and lake_root is None:
+            raise ValueError("name the raw tables, the lake, or both")
+        lake = Lake(spark, lake_root or default_lake_root(spark, raw_root))
+        raw = LandedTables(lake) if raw_root is None else RawTables(spark, raw_root)
+        return cls(spark, raw, lake, at or run_time())

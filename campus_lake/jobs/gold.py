@@ -59,7 +59,7 @@ def build_marts(
         "dm_etudiants_complet": lambda: M.student_profile(silver["etudiants"], silver["departements"], gs, ab),
         "dm_performance_cours": lambda: M.course_performance(silver["cours"], silver["inscriptions"], silver["notes"]),
         "dm_stats_departement": lambda: M.department_stats(silver["departements"], silver["etudiants"], silver["cours"]),
-        "dm_etudiants_risque": lambda: M.student_risk(silver["etudiants"], gs, ab),
+        "dm_etudiants_risque": lambda: M.student_risk(silver["etudiants"], gs, ab, ordered=False),
         "dm_satisfaction_cours": lambda: M.course_satisfaction(silver["feedbacks_cours"]),
     }
     return {n: builders[n]() for n in names}
@@ -70,18 +70,38 @@ def marts_from_raw(ctx: RunContext, names: list[str]) -> dict[str, DataFrame]:
     return build_marts(ctx, _silver_from_raw(ctx, inputs_of(names)), share_stats=False, names=names)
 
 
-def refresh_gold(ctx: RunContext, silver_ready: bool = False) -> list[tuple[str, int]]:
-    """Rebuild silver inputs (unless already in the lake), then write every mart; the first failure stops."""
+def raw_inputs(ctx: RunContext) -> str:
+    """Digest of the raw tables that the marts are built from."""
+    return ctx.raw.digest([S.SILVER_TABLES[t][0] for t in GOLD_INPUTS])
+
+
+def marts_are_current(ctx: RunContext) -> bool:
+    """Whether every mart in the lake was built from the raw tables as they are now."""
+    now = raw_inputs(ctx)
+    return all((ctx.lake.commit_record("gold", name) or {}).get("inputs") == now for name in MART_INPUTS)
+
+
+def refresh_gold(ctx: RunContext, silver_ready: bool = False, inputs: str | None = None) -> list[tuple[str, int]]:
+    """Rebuild silver inputs (unless already in the lake), then write every mart; the first failure stops.
+    `inputs` tells later runs which raw tables the marts came from."""
     if not silver_ready:
         refresh_silver(ctx, GOLD_INPUTS)
     marts = build_marts(ctx, _silver_from_lake(ctx), share_stats=True)
-    return ctx.lake.write_tables(marts, "gold", ctx.at)
-
-
-def gold_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None, at: datetime | None = None):
-    """Rebuild the five marts from the raw tables through their silver rules; one row per mart with its count."""
+    return ctx.lake.write_tables(marts, "gold", ctx.at, inputs=inputs)
+
+
+def gold_refresh(
+    spark: SparkSession,
+    raw_root: str | None,
+    lake_root: str | None = None,
+    at: datetime | None = None,
+    from_silver: bool = False,
+) -> DataFrame:
+    """Rebuild the five marts from the raw tables (without `raw_root`: the snapshots landed in the lake) through their
+    silver rules; one row per mart with its count. With `from_silver`, the lake's silver tables are used as they are."""
     ctx = RunContext.create(spark, raw_root, lake_root, at)
-    return spark.createDataFrame(refresh_gold(ctx), "mart STRING, row_count BIGINT")
+    counts = refresh_gold(ctx, from_silver, None if from_silver else raw_inputs(ctx))
+    return spark.createDataFrame(counts, "mart STRING, row_count BIGINT")
 
 
 def _mart(spark, raw_root, name, lake_root=None, at=None) -> DataFrame:

@@ -7,7 +7,8 @@ whose rows carry the extraction time; live readers (`sources.connectors`) feed t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from campus_lake.schemas import DOCUMENT_TABLES, RELATIONAL_TABLES, SOURCE_OF, r
 from campus_lake.sources.bronze import Bronze, snapshot_name
 from campus_lake.sources.encode import encode_records as encode_rows
 from campus_lake.sources.encode import schema_rows
-from campus_lake.sources.lake import run_concurrently
+from campus_lake.sources.lake import Lake, remove_folder, run_concurrently, run_time
 
 MANIFEST_COLUMNS = ["source", "dataset", "snapshot_id", "row_count"]
 
@@ -61,11 +62,11 @@ def _table_tasks(ctx: RunContext, tables: list[str], run: int | None) -> list[La
     return [task(t) for t in tables]
 
 
-def _land(ctx: RunContext, tasks: list[LandTask]) -> DataFrame:
+def _land(spark: SparkSession, tasks: list[LandTask]) -> DataFrame:
     """Run landing tasks concurrently (datasets are independent) and return their manifest rows."""
     rows = [r for r in run_concurrently(tasks) if r is not None]
     if not rows:
-        return ctx.spark.createDataFrame([], "source STRING, dataset STRING, snapshot_id STRING, row_count BIGINT")
+        return spark.createDataFrame([], "source STRING, dataset STRING, snapshot_id STRING, row_count BIGINT")
     return union_parts(rows)
 
 
@@ -74,7 +75,7 @@ def land_relational_snapshot(
 ) -> DataFrame:
     """Land the six relational tables' state at one run; returns one manifest row per table landed."""
     ctx = RunContext.create(spark, raw_root, lake_root)
-    return _land(ctx, _table_tasks(ctx, RELATIONAL_TABLES, run))
+    return _land(spark, _table_tasks(ctx, RELATIONAL_TABLES, run))
 
 
 def land_document_snapshot(
@@ -82,7 +83,7 @@ def land_document_snapshot(
 ) -> DataFrame:
     """Land the document collections' state at one run, nested fields included."""
     ctx = RunContext.create(spark, raw_root, lake_root)
-    return _land(ctx, _table_tasks(ctx, DOCUMENT_TABLES, run))
+    return _land(spark, _table_tasks(ctx, DOCUMENT_TABLES, run))
 
 
 def rest_requests(week: int, year: str) -> list[tuple[str, str, F.Column | None]]:
@@ -125,14 +126,23 @@ def land_rest_snapshot(
     """Land the four REST extracts of one run. Each request carries its own filter, applied as the data
     is read, never to a frame already read by another request."""
     ctx = RunContext.create(spark, raw_root, lake_root)
-    return _land(ctx, _rest_tasks(ctx, run, week, year))
+    return _land(spark, _rest_tasks(ctx, run, week, year))
 
 
 # REST requests of one run: (dataset, path, parameters, list field of the body, record table).
 # A field of None lands the whole body as one record (the service's summary object).
-def rest_endpoints(week: int, year: str) -> list[tuple[str, str, dict, str | None, str | None]]:
+def rest_endpoints(
+    week: int, year: str, department: str = policy.DEFAULT_DEPARTMENT
+) -> list[tuple[str, str, dict, str | None, str | None]]:
     return [
         ("emplois_du_temps", "/emplois-du-temps", {"semaine": week}, "emplois_du_temps", "emplois_du_temps"),
+        (
+            f"emplois_du_temps_{department.lower()}",
+            "/emplois-du-temps",
+            {"semaine": week, "departement": department},
+            "emplois_du_temps",
+            "emplois_du_temps",
+        ),
         ("absences", "/absences", {}, "absences", "absences"),
         ("absences_non_justifiees", "/absences", {"justifiee": False}, "absences", "absences"),
         (f"bourses_{year.replace('-', '_')}", "/bourses", {"annee_academique": year}, "bourses", "bourses"),
@@ -154,15 +164,14 @@ def land_rest_endpoints(
     parsed, so each dataset is cut from files rather than by calling the service again.
     """
     from campus_lake.sources.connectors import rest_url, scan_rest, unnest_payload
-    from campus_lake.sources.lake import Lake, run_time
 
     at = at or run_time()
     lake = Lake(spark, lake_root)
     endpoints = rest_endpoints(week, year)
-    responses_path = f"{lake.root}/work/rest_responses/{snapshot_name(at)}"
-    scan_rest(spark, [(d, rest_url(base_url, path, params)) for d, path, params, _, _ in endpoints]).write.mode(
-        "overwrite"
-    ).parquet(responses_path)
+    responses_path = f"{lake.root}/work/rest_responses/{uuid.uuid4().hex}"
+    scan_rest(spark, [(d, rest_url(base_url, path, params)) for d, path, params, _, _ in endpoints]).write.parquet(
+        responses_path
+    )
     responses = spark.read.parquet(responses_path)
     bronze = Bronze(lake)
     rows = []
@@ -173,9 +182,31 @@ def land_rest_endpoints(
         else:
             records = unnest_payload(mine, field, record_schema(table)).drop("request")
         rows.append(bronze.land(records, "api_rest", dataset, at).select(*MANIFEST_COLUMNS))
+    remove_folder(spark, responses_path)
     return union_parts(rows)
 
 
+def land_source(
+    spark: SparkSession,
+    lake_root: str,
+    source: str,
+    datasets: Mapping[str, Callable[[], DataFrame]],
+    at: datetime | None = None,
+) -> DataFrame:
+    """Land datasets of a live source as snapshots of one time, whatever their names; returns their manifest rows.
+
+    Each value reads one dataset when its turn comes, for instance
+    `{"salles": lambda: scan_jdbc(spark, url, "salles")}` or `{"evenements": lambda: scan_documents(spark, path, schema)}`.
+    """
+    lake = Lake(spark, lake_root)
+    bronze, at = Bronze(lake), at or run_time()
+
+    def task(name: str, read: Callable[[], DataFrame]) -> LandTask:
+        return lambda: bronze.land(read(), source, name, at).select(*MANIFEST_COLUMNS)
+
+    return _land(spark, [task(*d) for d in datasets.items()])
+
+
 def ingestion_run(spark: SparkSession, raw_root: str, run: int | None = None, lake_root: str | None = None):
     """Land every source dataset of one run, concurrently; returns the manifest rows. Re-running lands
     nothing new, and a run stopped part-way lands only the datasets still missing."""
@@ -185,7 +216,7 @@ def ingestion_run(spark: SparkSession, raw_root: str, run: int | None = None, la
         + _table_tasks(ctx, DOCUMENT_TABLES, run)
         + _rest_tasks(ctx, run, policy.DEFAULT_WEEK, policy.DEFAULT_SCHOLARSHIP_YEAR)
     )
-    return _land(ctx, tasks)
+    return _land(spark, tasks)
 
 
 def encode_records(spark: SparkSession, raw_root: str, table: str = "etudiants") -> DataFrame:
@@ -201,14 +232,13 @@ def infer_record_schema(spark: SparkSession, raw_root: str, table: str = "etudia
     Spark's own JSON inference, run on the executors over every record.
     """
     ctx = RunContext.create(spark, raw_root)
-    path = f"{ctx.lake.root}/work/inferred/{table}/{snapshot_name(ctx.at)}"
-    encode_rows(ctx.raw[table]).select("record").write.mode("overwrite").text(path)
+    path = f"{ctx.lake.root}/work/inferred/{uuid.uuid4().hex}"
+    encode_rows(ctx.raw[table]).select("record").write.text(path)
     schema = spark.read.json(path).schema
+    remove_folder(spark, path)
     return spark.createDataFrame(schema_rows(schema), "field STRING, data_type STRING, position BIGINT")
 
 
 def read_back(spark: SparkSession, lake_root: str, table: str, snapshot_id: str) -> DataFrame:
     """A landed snapshot read with the table's declared record schema."""
-    from campus_lake.sources.lake import Lake
-
     return Bronze(Lake(spark, lake_root)).read_snapshot(SOURCE_OF[table], table, snapshot_id, record_schema(table))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from campus_lake.jobs.context import RunContext
-from campus_lake.jobs.gold import MART_INPUTS, marts_from_raw, refresh_gold
+from campus_lake.jobs.gold import MART_INPUTS, marts_are_current, marts_from_raw, raw_inputs, refresh_gold
 from campus_lake.jobs.silver import refresh_silver
 from campus_lake.plans import reports as R
+from campus_lake.plans.silver import clean_students
+from campus_lake.sources.raw import RawTables
 
 
 def marts_from_lake(ctx: RunContext) -> dict[str, DataFrame]:
@@ -28,23 +30,23 @@ def refresh_reports(ctx: RunContext) -> list[tuple[str, int]]:
 def report_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None, at: datetime | None = None):
     """Every report table from the marts in the lake; one row per report with its row count.
 
-    When the lake of these raw tables has no marts yet, they are built first, so the reports describe the
-    raw tables given. `refresh_reports` alone reads whatever marts exist and counts a missing one as empty.
+    Marts that are missing, or were built from other data than the raw tables now hold, are built first. `refresh_reports` alone reads whatever marts exist and counts a missing one as empty.
     """
     ctx = RunContext.create(spark, raw_root, lake_root, at)
-    if not all(ctx.lake.exists("gold", name) for name in MART_INPUTS):
-        refresh_gold(ctx)
+    if not marts_are_current(ctx):
+        refresh_gold(ctx, inputs=raw_inputs(ctx))
     return spark.createDataFrame(refresh_reports(ctx), "report STRING, row_count BIGINT")
 
 
-def end_to_end_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None, at: datetime | None = None):
+def end_to_end_refresh(spark: SparkSession, raw_root: str | None, lake_root: str | None = None, at: datetime | None = None):
     """Silver, then marts, then reports over the whole raw tables; one row per table written, by layer.
 
     Each layer starts only when the previous one has fully succeeded; any failure stops the run.
     """
     ctx = RunContext.create(spark, raw_root, lake_root, at)
+    inputs = raw_inputs(ctx)
     rows = [("silver", t, n) for t, n in refresh_silver(ctx)]
-    rows += [("gold", t, n) for t, n in refresh_gold(ctx, silver_ready=True)]
+    rows += [("gold", t, n) for t, n in refresh_gold(ctx, silver_ready=True, inputs=inputs)]
     rows += [("report", t, n) for t, n in refresh_reports(ctx)]
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
 
@@ -62,14 +64,12 @@ def department_report(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def average_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
     """Ten-bin histogram of students' stored general averages."""
-    _, m = _marts_of(spark, raw_root, "dm_etudiants_complet")
-    return R.average_distribution(m["dm_etudiants_complet"])
+    return R.average_distribution(clean_students(RawTables(spark, raw_root)["etudiants"]))
 
 
 def average_by_level(spark: SparkSession, raw_root: str) -> DataFrame:
     """Mean stored general average per study level."""
-    _, m = _marts_of(spark, raw_root, "dm_etudiants_complet")
-    return R.average_by_level(m["dm_etudiants_complet"])
+    return R.average_by_level(clean_students(RawTables(spark, raw_root)["etudiants"]))
 
 
 def risk_distribution(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -93,8 +93,9 @@ def refresh_silver(ctx: RunContext, tables: list[str] | None = None) -> list[tup
     return ctx.lake.write_tables({t: builder(t) for t in (tables or SILVER_ORDER)}, "silver", ctx.at)
 
 
-def silver_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None, at: datetime | None = None):
-    """Rebuild all eight silver tables from every raw snapshot; one row per table with its row count."""
+def silver_refresh(spark: SparkSession, raw_root: str | None, lake_root: str | None = None, at: datetime | None = None):
+    """Rebuild all eight silver tables from every raw snapshot; one row per table with its row count. Without `raw_root`,
+    the snapshots are those landed in the lake."""
     ctx = RunContext.create(spark, raw_root, lake_root, at)
     counts = refresh_silver(ctx)
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campus_lake.operators.snapshots import SNAPSHOT, snapshot_at
+from campus_lake.operators.snapshots import SNAPSHOT
 
 
 def _content(df: DataFrame, id_col: str) -> F.Column:
@@ -17,21 +17,22 @@ def _content(df: DataFrame, id_col: str) -> F.Column:
 def snapshot_diff(df: DataFrame, old: datetime, new: datetime, id_col: str) -> DataFrame:
     """Identifiers inserted, deleted or updated between two snapshots; unchanged ones are absent.
 
-    Content is compared null-safely over every column but the snapshot time; repeated rows count once.
+    Content is compared null-safely over every column but the snapshot time; rows equal in id and
+    snapshot are copies, so both versions of an id meet in one shuffle.
     """
-    a = snapshot_at(df, old).dropDuplicates().select(F.col(id_col).alias("__id"), _content(df, id_col).alias("__old"))
-    b = snapshot_at(df, new).dropDuplicates().select(F.col(id_col).alias("__id"), _content(df, id_col).alias("__new"))
-    j = a.join(b, "__id", "full")
+
+    def content_at(run: datetime) -> F.Column:
+        return F.first(F.when(F.col(SNAPSHOT) == F.lit(run).cast("timestamp_ntz"), _content(df, id_col)), True)
+
+    both = df.where(F.col(SNAPSHOT).isin(old, new)).groupBy(id_col).agg(
+        content_at(old).alias("__old"), content_at(new).alias("__new")
+    )
     change = (
         F.when(F.col("__old").isNull(), F.lit("inserted"))
         .when(F.col("__new").isNull(), F.lit("deleted"))
         .when(~F.col("__old").eqNullSafe(F.col("__new")), F.lit("updated"))
     )
-    return (
-        j.select(F.col("__id").cast("string").alias("record_id"), change.alias("change"))
-        .where(F.col("change").isNotNull())
-        .dropDuplicates(["record_id"])
-    )
+    return both.select(F.col(id_col).cast("string").alias("record_id"), change.alias("change")).where("change IS NOT NULL")
 
 
 def version_history(df: DataFrame, id_col: str = "id") -> DataFrame:

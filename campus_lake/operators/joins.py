@@ -1,4 +1,4 @@
-"""Join helpers: attaching pre-aggregated facts, null-safe keys, anti-joins and size-checked broadcasts."""
+"""Join helpers: attaching pre-aggregated facts, null-safe keys, anti-joins and joins with hot keys."""
 
 from __future__ import annotations
 
@@ -37,17 +37,14 @@ def join_splitting_hot_keys(
     """Many-to-one join of a large `fact` to `dim` (unique on `key`), with hot keys split off.
 
     A key holding a large share of the fact rows would put all of them in one task of a shuffle join.
-    Spark's frequent-items aggregate names, in one pass with bounded counters, every key holding at least
-    `support` of the rows, and never more than 1/support keys. The rows of those keys meet their dimension
-    rows through a broadcast of at most 1/support rows; the others go through an ordinary shuffle join, in
-    which no key holds that share any more. `how` is "inner" or "left".
+    Spark's frequent-items aggregate first names, in one pass with bounded counters, every key holding at least
+    `support` of the rows, and never more than 1/support keys. Their rows meet the same number of dimension rows by
+    broadcast; the others go through an ordinary shuffle join, in which no key holds that share any more. `fact` is
+    read more than once: pass a written table, not an expensive plan. `how` is "inner" or "left".
     """
-    hot = F.broadcast(
-        fact.where(F.col(key).isNotNull())
-        .freqItems([key], support)
-        .select(F.explode(f"{key}_freqItems").alias(key))
-    )
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
-    cold_part = fact.join(hot, key, "left_anti").join(dim, key, how)
-    return hot_part.unionByName(cold_part)
+    keys = fact.where(F.col(key).isNotNull()).freqItems([key], support).first()[0]
+    hot = F.coalesce(F.col(key).isin(keys), F.lit(False))
+    hot_dim = dim.where(hot)
+    if hot_dim.count() > len(keys):
+        raise ValueError(f"the dimension is not unique on {key}")
+    return fact.where(hot).join(F.broadcast(hot_dim), key, how).unionByName(fact.where(~hot).join(dim.where(~hot), key, how))

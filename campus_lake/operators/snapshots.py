@@ -9,23 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 SNAPSHOT = "extracted_at"
 
 
-def newest_per_id(df: DataFrame, id_col: str = "id", ts_col: str = SNAPSHOT) -> DataFrame:
-    """Keep, for each id, only the rows carrying that id's newest snapshot time (copies included).
-
-    `rank() = 1` lets Spark add a partial `WindowGroupLimit` before the shuffle, so each map task
-    already drops superseded versions; a key edited between runs leaves only its newest version.
-    """
-    w = Window.partitionBy(id_col).orderBy(F.col(ts_col).desc())
-    return df.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1).drop("__rank")
-
-
 def _has_map(dt) -> bool:
     if isinstance(dt, MapType):
         return True
@@ -68,7 +58,13 @@ def latest_snapshot(df: DataFrame, as_of: datetime | None = None, ts_col: str =
     return snapshot_at(df, t, ts_col)
 
 
-def current_state(df: DataFrame, ts_col: str = SNAPSHOT) -> DataFrame:
-    """The table's newest snapshot with repeated identical rows counted once; a table without snapshots is empty."""
+def newest_rows(df: DataFrame, ts_col: str = SNAPSHOT) -> DataFrame:
+    """Rows of the table's newest snapshot, repeated rows kept; a table without snapshots is empty."""
     t = newest_run(df, None, ts_col)
-    return (df.where(F.lit(False)) if t is None else snapshot_at(df, t, ts_col)).dropDuplicates()
+    return df.where(F.lit(False)) if t is None else snapshot_at(df, t, ts_col)
+
+
+def current_state(df: DataFrame, ts_col: str = SNAPSHOT) -> DataFrame:
+    """The table's newest snapshot, one row per record. Rows equal in id (the first column) and snapshot are copies,
+    so only the id is compared, and columns that the caller doesn't use are neither read nor shuffled."""
+    return newest_rows(df, ts_col).dropDuplicates([df.columns[0]])

@@ -307,29 +307,37 @@ def department_enrolments(enrolments: DataFrame, courses: DataFrame) -> DataFram
     )
 
 
-def room_conflicts(timetable: DataFrame) -> DataFrame:
-    """Sessions that overlap at least one other session in the same room, week and day, with how many.
+def timed_sessions(timetable: DataFrame) -> DataFrame:
+    """Sessions with a week, a day and a valid time range, with its minutes as `__start` and `__end`."""
+    start, end = hhmm_to_minutes("heure_debut"), hhmm_to_minutes("heure_fin")
+    return timetable.select("*", start.alias("__start"), end.alias("__end")).where(
+        F.col("semaine").isNotNull() & F.col("jour").isNotNull() & (F.col("__end") > F.col("__start"))
+    )
+
+
+def overlapping_sessions(sessions: DataFrame, keys: list[str]) -> DataFrame:
+    """Timed sessions that overlap at least one other session with equal `keys`, with how many (`nb_chevauchements`).
 
     Two sessions overlap when each starts before the other ends; a session ending when another starts does
     not overlap it. No pairs are formed: the sessions overlapping S are those starting before S ends, minus
-    those ending at or before S starts, minus S itself. Starts and ends are first counted per room-day and
+    those ending at or before S starts, minus S itself. Starts and ends are first counted per key and
     minute (partial aggregation), and the running counts are taken over those minutes, at most 1,440 rows
-    per room-day whatever the number of sessions; each session then reads the counts at its own start and
-    end minute through an equi-join. Sessions without a room, week, day or a valid time range are left out.
+    per key whatever the number of sessions; each session then reads the counts at its own start and
+    end minute through an equi-join.
     """
-    keys = ["salle", "semaine", "jour"]
-    start, end = hhmm_to_minutes("heure_debut"), hhmm_to_minutes("heure_fin")
-    s = timetable.select(
-        *keys, "id", "cours_code", "heure_debut", "heure_fin", start.alias("__start"), end.alias("__end")
-    ).where(
-        F.col("salle").isNotNull()
-        & F.col("semaine").isNotNull()
-        & F.col("jour").isNotNull()
-        & (F.col("__end") > F.col("__start"))
+    minutes = (
+        sessions.select(
+            *keys,
+            F.inline(
+                F.array(
+                    F.struct(F.col("__start").alias("__t"), F.lit(1).alias("__starts"), F.lit(0).alias("__ends")),
+                    F.struct(F.col("__end").alias("__t"), F.lit(0).alias("__starts"), F.lit(1).alias("__ends")),
+                )
+            ),
+        )
+        .groupBy(*keys, "__t")
+        .agg(F.sum("__starts").alias("__ns"), F.sum("__ends").alias("__ne"))
     )
-    starts = s.groupBy(*keys, F.col("__start").alias("__t")).agg(F.count(F.lit(1)).alias("__ns"))
-    ends = s.groupBy(*keys, F.col("__end").alias("__t")).agg(F.count(F.lit(1)).alias("__ne"))
-    minutes = starts.join(ends, [*keys, "__t"], "full").fillna(0, ["__ns", "__ne"])
     w = Window.partitionBy(*keys).orderBy("__t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = minutes.select(
         *keys,
@@ -342,13 +350,22 @@ def room_conflicts(timetable: DataFrame) -> DataFrame:
     at_start = running.select(*keys, F.col("__t").alias("__start"), "__ends_by")
     n = (F.col("__starts_before") - F.col("__ends_by") - F.lit(1)).cast("bigint")
     return (
-        s.join(at_end, [*keys, "__end"])
+        sessions.join(at_end, [*keys, "__end"])
         .join(at_start, [*keys, "__start"])
-        .select("id", "cours_code", *keys, "heure_debut", "heure_fin", n.alias("nb_chevauchements"))
+        .withColumn("nb_chevauchements", n)
         .where(F.col("nb_chevauchements") > 0)
     )
 
 
+def room_conflicts(timetable: DataFrame) -> DataFrame:
+    """Sessions that overlap at least one other session in the same room, week and day, with how many. Sessions
+    without a room, week, day or a valid time range are left out."""
+    keys = ["salle", "semaine", "jour"]
+    return overlapping_sessions(timed_sessions(timetable).where(F.col("salle").isNotNull()), keys).select(
+        "id", "cours_code", *keys, "heure_debut", "heure_fin", "nb_chevauchements"
+    )
+
+
 def academic_year(d: str | Column) -> Column:
     """Academic year `yyyy-yyyy` of a date: September onwards belongs to the year starting then."""
     d = F.col(d) if isinstance(d, str) else d

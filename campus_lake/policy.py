@@ -44,6 +44,7 @@ AT_RISK_LEVELS = ("Critique", "Élevé")
 # Default parameters of the lookups, landing requests and reports.
 DEFAULT_SCHOLARSHIP_YEAR = "2024-2025"
 DEFAULT_WEEK = 1
+DEFAULT_DEPARTMENT = "INF"
 WATCHLIST_SIZE = 8
 SATISFACTION_TARGET_PCT = 80.0
 HISTOGRAM_BINS = 10

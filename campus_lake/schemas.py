@@ -70,6 +70,20 @@ RAW_DDL: dict[str, str] = {
     ),
 }
 
+# Raw tables that are landed and analysed, but have no silver rule.
+RAW_DDL |= {
+    "salles": (
+        "id BIGINT, nom STRING, capacite BIGINT, type STRING, batiment STRING, disponible BOOLEAN, "
+        "extracted_at TIMESTAMP_NTZ"
+    ),
+    "evenements": (
+        "_id STRING, titre STRING, type STRING, date_debut TIMESTAMP_NTZ, date_fin TIMESTAMP_NTZ, lieu STRING, "
+        "description STRING, organisateur STRUCT<nom: STRING, email: STRING>, participants_attendus BIGINT, "
+        "participants_inscrits BIGINT, diplomes_prevus BIGINT, tags ARRAY<STRING>, prix ARRAY<STRING>, "
+        "intervenants ARRAY<STRING>, statut STRING, created_at TIMESTAMP_NTZ, extracted_at TIMESTAMP_NTZ"
+    ),
+}
+
 # Source system of each raw table, as recorded in snapshot manifests.
 SOURCE_OF: dict[str, str] = {
     "departements": "postgresql",
@@ -83,12 +97,15 @@ SOURCE_OF: dict[str, str] = {
     "absences": "api_rest",
     "bourses": "api_rest",
     "emplois_du_temps": "api_rest",
+    "salles": "postgresql",
+    "evenements": "mongodb",
 }
 
 RELATIONAL_TABLES = ["departements", "etudiants", "enseignants", "cours", "inscriptions", "notes"]
 DOCUMENT_TABLES = ["feedbacks_cours", "candidatures"]
 REST_TABLES = ["absences", "bourses", "emplois_du_temps"]
 RAW_TABLES = RELATIONAL_TABLES + DOCUMENT_TABLES + REST_TABLES
+ALL_TABLES = [*RAW_TABLES, "salles", "evenements"]
 
 SNAPSHOT_COLUMN = "extracted_at"
 

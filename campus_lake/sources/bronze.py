@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from campus_lake.functions.dates import SNAPSHOT_ID_FORMAT, snapshot_time
+from campus_lake.functions.dates import SNAPSHOT_ID_FORMAT, snapshot_id, snapshot_time
 from campus_lake.operators.relational import unnest_records
 from campus_lake.sources.encode import JSON_OPTIONS, encode_frame
-from campus_lake.sources.lake import Lake, read_small_file, write_small_file
+from campus_lake.sources.lake import Lake, list_small_files, read_small_file, write_small_file
 
 MANIFEST_DDL = "source STRING, dataset STRING, snapshot_id STRING, row_count BIGINT, extracted_at STRING"
 PARTITION = "extracted_at"
@@ -45,7 +45,10 @@ class Bronze:
         return f"{self.dataset_path(source, dataset)}/{PARTITION}={snapshot_id}"
 
     def manifest_path(self, source: str, dataset: str, snapshot_id: str) -> str:
-        return f"{self.lake.root}/bronze/_manifest/{source}/{dataset}/{snapshot_id}.json"
+        return f"{self.manifest_folder(source, dataset)}/{snapshot_id}.json"
+
+    def manifest_folder(self, source: str, dataset: str) -> str:
+        return f"{self.lake.root}/bronze/_manifest/{source}/{dataset}"
 
     def manifest_row(self, source: str, dataset: str, snapshot_id: str) -> DataFrame | None:
         """The snapshot's manifest row (a one-row DataFrame), or None while the snapshot is incomplete."""
@@ -76,33 +79,75 @@ class Bronze:
             .options(**JSON_OPTIONS)
             .json(self.snapshot_path(source, dataset, sid))
         )
+        self._write_manifest(source, dataset, extracted_at, int(obs.get["rows"]))
+        return self.manifest_row(source, dataset, sid)
+
+    def land_runs(self, raw: DataFrame, source: str, dataset: str) -> None:
+        """Land every extraction run of a table that is not landed yet, all in one write.
+
+        `raw` holds the rows of all runs with their `extracted_at`; one row per run is counted on the driver.
+        """
+        done = set(self.landed(source, dataset))
+        counts = raw.where(F.col(PARTITION).isNotNull()).groupBy(PARTITION).count().orderBy(PARTITION).collect()
+        missing = [r for r in counts if snapshot_name(r[PARTITION]) not in done]
+        if not missing:
+            return
+        rows = raw.where(F.col(PARTITION).isin([r[PARTITION] for r in missing]))
+        (
+            encode_frame(rows.withColumn(PARTITION, snapshot_id(PARTITION)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .options(**JSON_OPTIONS)
+            .json(self.dataset_path(source, dataset))
+        )
+        for r in missing:
+            self._write_manifest(source, dataset, r[PARTITION], r["count"])
+
+    def _write_manifest(self, source: str, dataset: str, extracted_at: datetime, rows: int) -> None:
+        sid = snapshot_name(extracted_at)
         record = {
             "source": source,
             "dataset": dataset,
             "snapshot_id": sid,
-            "row_count": int(obs.get["rows"]),
+            "row_count": rows,
             "extracted_at": extracted_at.isoformat(),
         }
         write_small_file(self.spark, self.manifest_path(source, dataset, sid), json.dumps(record))
-        return self.manifest_row(source, dataset, sid)
 
-    def read_snapshots(self, source: str, dataset: str, schema: StructType) -> DataFrame:
-        """Every landed snapshot of a dataset with its declared record schema, plus `extracted_at`.
+    def landed(self, source: str, dataset: str) -> list[str]:
+        """Ids of a dataset's complete snapshots, oldest first."""
+        files = list_small_files(self.spark, self.manifest_folder(source, dataset), ".json")
+        return sorted(f.rsplit("/", 1)[-1].removesuffix(".json") for f in files)
 
-        Only complete snapshots are meant to be read; the partition value becomes a TIMESTAMP_NTZ.
+    def read_snapshots(
+        self, source: str, dataset: str, schema: StructType, snapshot_ids: list[str] | None = None
+    ) -> DataFrame:
+        """Complete snapshots of a dataset (all, or those named) with its declared record schema plus `extracted_at`.
+
+        Snapshots without a manifest row are not read, and a damaged record fails the read. Without any snapshot the
+        result is an empty table.
         """
-        base = self.dataset_path(source, dataset)
+        landed = self.landed(source, dataset)
+        ids = landed if snapshot_ids is None else [i for i in landed if i in set(snapshot_ids)]
         fields = [f for f in schema.fields if f.name != PARTITION]
-        read_schema = StructType(fields).add(PARTITION, "string")
-        df = self.spark.read.schema(read_schema).option("basePath", base).json(base)
-        return df.withColumn(
-            PARTITION, F.to_timestamp(F.col(PARTITION), SNAPSHOT_ID_FORMAT).cast("timestamp_ntz")
+        if not ids:
+            return self.spark.createDataFrame([], StructType(fields).add(PARTITION, "timestamp_ntz"))
+        reader = self.spark.read.schema(StructType(fields).add(PARTITION, "string")).option("mode", "FAILFAST")
+        df = reader.option("basePath", self.dataset_path(source, dataset)).json(
+            [self.snapshot_path(source, dataset, i) for i in ids]
         )
+        return df.withColumn(PARTITION, F.to_timestamp(F.col(PARTITION), SNAPSHOT_ID_FORMAT).cast("timestamp_ntz"))
 
     def read_snapshot(self, source: str, dataset: str, snapshot_id: str, schema: StructType) -> DataFrame:
-        """One snapshot, located by its folder (no listing of other snapshots)."""
-        fields = [f for f in schema.fields if f.name != PARTITION]
-        return self.spark.read.schema(StructType(fields)).json(self.snapshot_path(source, dataset, snapshot_id))
+        """The records of one snapshot, without its time."""
+        return self.read_snapshots(source, dataset, schema, [snapshot_id]).drop(PARTITION)
+
+    def source_totals(self) -> DataFrame:
+        """Complete snapshots and landed rows of each source."""
+        return self.manifest().groupBy("source").agg(
+            F.count(F.lit(1)).alias("snapshots"), F.sum("row_count").alias("row_count")
+        )
 
     def manifest(self) -> DataFrame:
         """Every complete snapshot's manifest row."""

@@ -1,13 +1,15 @@
 """The lake: bronze snapshots, silver tables and gold marts under one root URI (any Hadoop file system).
 
-Tables are Parquet directories replaced as a whole on each write; the row count is taken from the write
-itself with an `Observation`, so no second pass over the data is needed. A table that is written is also the
-point where lineage is cut: readers start from the files, not from the plan that produced them.
+Every write of a table makes a new version in a folder of its own and then commits it with a small record, so a
+failed write leaves the table as it was, and a DataFrame read earlier keeps its files. The row count is taken from
+the write itself with an `Observation`, so no second pass over the data is needed. A table that is written is also
+the point where lineage is cut: readers start from the files, not from the plan that produced them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import tempfile
@@ -71,6 +73,35 @@ def list_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]
     return [st.getPath().toString() for st in fs.listStatus(p) if st.getPath().getName().endswith(suffix)]
 
 
+def file_exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    _, p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    _, p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the names, sizes and times of the files under some paths: it changes when the data do."""
+    found = []
+    for path in paths:
+        _, p, fs = _fs(spark, path)
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list:
     """Run independent Spark actions from up to `workers` threads; results in task order.
 
@@ -114,20 +145,50 @@ def default_lake_root(spark: SparkSession, raw_root: str) -> str:
 
 
 class Lake:
-    """Layered Parquet tables under `root`: `<root>/<layer>/<name>`."""
+    """Versioned Parquet tables under `root`.
+
+        <root>/<layer>/<name>/<version>/part-*.parquet     one version
+        <root>/<layer>/<name>/_commits/<number>.json       its commit record: the version's folder and row count
+
+    Commit numbers have no gaps and a record is never replaced, so of two writers only one gets a number, and the
+    newest is found with a few existence checks, however many there are.
+    """
+
+    # Versions that this object wrote and keeps; older ones of its own are removed, those of other runs never.
+    KEPT_VERSIONS = 3
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _record(self, layer: str, name: str, number: int) -> str:
+        return f"{self.path(layer, name)}/_commits/{number:010d}.json"
+
+    def version(self, layer: str, name: str) -> int:
+        """Number of the newest commit of a table; 0 when it was never written."""
+
+        def committed(number: int) -> bool:
+            return file_exists(self.spark, self._record(layer, name, number))
+
+        low, high = 0, 1
+        while committed(high):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if committed(middle) else (low, middle)
+        return low
+
+    def commit_record(self, layer: str, name: str) -> dict | None:
+        """The newest commit record of a table, or None when it was never written."""
+        number = self.version(layer, name)
+        return json.loads(read_small_file(self.spark, self._record(layer, name, number))) if number else None
+
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS"))
+        return file_exists(self.spark, self._record(layer, name, 1))
 
     def write_table(
         self,
@@ -135,21 +196,48 @@ class Lake:
         layer: str,
         name: str,
         at: datetime | None = None,
-        partition_by: list[str] | None = None,
+        after: int | None = None,
+        inputs: str | None = None,
     ) -> int:
-        """Replace a table with `df`, stamped with the run's processing time; returns the rows written.
+        """Make `df` the newest version of a table, stamped with the run's processing time; returns the rows written.
 
-        Any failure propagates: a run never reports success for a table it could not write.
+        Any failure propagates and leaves the table as it was. With `after`, the commit must directly follow that
+        version, else FileExistsError tells that another writer came first. `inputs` is kept in the commit record.
         """
         col = PROCESSED_AT.get(layer)
         if col is not None and at is not None:
             df = stamp(df, col, at)
+        version = uuid.uuid4().hex
+        folder = f"{self.path(layer, name)}/{version}"
         obs = Observation(f"rows_{layer}_{name}")
-        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(layer, name))
-        return int(obs.get["rows"])
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        rows = int(obs.get["rows"])
+        record = json.dumps({"version": version, "rows": rows, "inputs": inputs})
+        number = (self.version(layer, name) if after is None else after) + 1
+        while True:
+            try:
+                write_small_file(self.spark, self._record(layer, name, number), record)
+                break
+            except FileExistsError:
+                if after is not None:
+                    remove_folder(self.spark, folder)
+                    raise
+                number += 1
+        mine = self._written.setdefault(self.path(layer, name), [])
+        mine.append(folder)
+        while len(mine) > self.KEPT_VERSIONS:
+            remove_folder(self.spark, mine.pop(0))
+        return rows
+
+    def update_table(self, build: Callable[[], DataFrame], layer: str, name: str, at: datetime | None = None) -> int:
+        """Write `build()` as the version that follows the one it was built from. When another writer commits in
+        between, it is built again, so that no update is lost."""
+        while True:
+            after = self.version(layer, name)
+            try:
+                return self.write_table(build(), layer, name, at, after=after)
+            except FileExistsError:
+                continue
 
     def write_tables(
         self,
@@ -157,6 +245,7 @@ class Lake:
         layer: str,
         at: datetime | None = None,
         workers: int = 4,
+        inputs: str | None = None,
     ) -> list[tuple[str, int]]:
         """Build and write independent tables, up to `workers` Spark jobs at a time; (name, rows) in order.
 
@@ -169,22 +258,18 @@ class Lake:
 
         def one(name: str) -> Callable[[], int]:
             t = tables[name]
-            return lambda: self.write_table(t if isinstance(t, DataFrame) else t(), layer, name, at)
+            return lambda: self.write_table(t if isinstance(t, DataFrame) else t(), layer, name, at, inputs=inputs)
 
         return list(zip(names, run_concurrently([one(n) for n in names], workers)))
 
-    def read_table(self, layer: str, name: str, schema: StructType | None = None, drop_stamp: bool = True):
-        """Scan a table; raises when it was never written (no `_SUCCESS` marker)."""
-        if not self.exists(layer, name):
+    def read_table(self, layer: str, name: str, drop_stamp: bool = True) -> DataFrame:
+        """Scan the newest version of a table; raises when it was never written."""
+        record = self.commit_record(layer, name)
+        if record is None:
             raise FileNotFoundError(self.path(layer, name))
-        r = self.spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        df = r.parquet(self.path(layer, name))
+        df = self.spark.read.parquet(f"{self.path(layer, name)}/{record['version']}")
         col = PROCESSED_AT.get(layer)
-        if drop_stamp and col in df.columns:
-            df = df.drop(col)
-        return df
+        return df.drop(col) if drop_stamp and col in df.columns else df
 
     def read_or_empty(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """Scan a table, or an empty table of `schema` when it is missing (a missing input is not an error)."""

@@ -1,10 +1,16 @@
-"""Raw tables: every landed snapshot of a source dataset, one Parquet dataset per table."""
+"""Raw tables: every landed snapshot of a source dataset, from Parquet tables or from the lake's bronze layer."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from campus_lake.schemas import raw_schema
+from campus_lake import policy
+from campus_lake.schemas import SOURCE_OF, raw_schema
+from campus_lake.sources.bronze import Bronze
+from campus_lake.sources.lake import Lake, files_digest
 
 
 def raw_path(root: str, table: str) -> str:
@@ -25,3 +31,34 @@ class RawTables:
 
     def __getitem__(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.root, table)
+
+    def digest(self, tables: list[str]) -> str:
+        """Digest of the files of some tables."""
+        return files_digest(self.spark, [raw_path(self.root, t) for t in tables])
+
+
+class LandedTables:
+    """The same tables from the complete snapshots in a lake's bronze layer, optionally none later than `until`
+    (the last run of each table; a table missing there is empty).
+
+    Scholarships landed one academic year at a time are read from that year's dataset.
+    """
+
+    def __init__(self, lake: Lake, until: dict[str, datetime] | None = None):
+        self.bronze = Bronze(lake)
+        self.until = until
+
+    def __getitem__(self, table: str) -> DataFrame:
+        source, dataset = SOURCE_OF[table], table
+        if table == "bourses" and not self.bronze.landed(source, dataset):
+            dataset = f"bourses_{policy.DEFAULT_SCHOLARSHIP_YEAR.replace('-', '_')}"
+        rows = self.bronze.read_snapshots(source, dataset, raw_schema(table))
+        if self.until is None:
+            return rows
+        last = self.until.get(table)
+        return rows.where(F.lit(False) if last is None else F.col("extracted_at") <= F.lit(last).cast("timestamp_ntz"))
+
+    def digest(self, tables: list[str]) -> str:
+        """Digest of the manifest rows of some tables."""
+        folders = [self.bronze.manifest_folder(SOURCE_OF[t], "") for t in tables]
+        return files_digest(self.bronze.spark, sorted(set(folders)))

@@ -1,10 +1,10 @@
 """Incremental jobs: snapshot-by-snapshot upserts and Structured Streaming over landed snapshots.
 
-The streaming jobs read the bronze layer as a file stream: each landed snapshot folder is new input. Every
-micro-batch is merged into keyed state with `foreachBatch`; the batch id names the merge, so a batch replayed
-after a restart is recognised and skipped, and Spark's checkpoint (in the lake) tracks which files were read.
-`availableNow` processes everything landed so far in bounded batches and stops; a deployment uses a
-processing-time trigger instead.
+The streaming jobs read the manifest of the bronze layer as a file stream: each new manifest row names a complete
+snapshot, which is merged into keyed state with `foreachBatch`. Merging rows twice changes nothing, so a batch
+replayed after a restart, or a new checkpoint beside old state, does no harm. The results are published as the
+lake's own silver tables and marts, so every reader of the lake sees whichever job ran last. `availableNow`
+processes everything landed so far and stops; a deployment uses a processing-time trigger instead.
 """
 
 from __future__ import annotations
@@ -12,53 +12,84 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from campus_lake.functions.dates import SNAPSHOT_ID_FORMAT
 from campus_lake.jobs.context import RunContext
-from campus_lake.jobs.ingestion import source_state
-from campus_lake.operators.snapshots import newest_run, run_times
+from campus_lake.operators.snapshots import run_times, snapshot_at
 from campus_lake.plans import marts as M
 from campus_lake.plans import silver as S
-from campus_lake.schemas import SOURCE_OF, identity_column, raw_schema, record_schema
-from campus_lake.sources.bronze import Bronze, snapshot_name
-from campus_lake.sources.lake import Lake
-from campus_lake.streaming.merge import OUTPUT, STATE, merge_rows
-from campus_lake.streaming.state import VersionedState
+from campus_lake.schemas import SOURCE_OF, raw_schema
+from campus_lake.sources.bronze import MANIFEST_DDL, Bronze, snapshot_name
+from campus_lake.sources.lake import Lake, file_exists, make_folder, run_time, write_small_file
+from campus_lake.streaming.merge import STATE, merge_rows, merged_rows
+
+RISK_MART, SATISFACTION_MART = "dm_etudiants_risque", "dm_satisfaction_cours"
+
+
+# --- what is published after a merge -----------------------------------------------------------------------
+
+
+def publish_silver(lake: Lake, table: str) -> None:
+    """Write a silver table from the merged state of its raw table."""
+    _, clean = S.SILVER_TABLES[table]
+    lake.update_table(lambda: clean(merged_rows(lake, table)), "silver", table, run_time())
+
 
+def publish_satisfaction(lake: Lake) -> None:
+    """Write the course satisfaction mart from the merged feedback."""
+    lake.update_table(
+        lambda: M.course_satisfaction(S.clean_feedback(merged_rows(lake, "feedbacks_cours"))),
+        "gold",
+        SATISFACTION_MART,
+        run_time(),
+    )
+
+
+def publish_risk(lake: Lake, students: DataFrame | None = None) -> None:
+    """Write the risk mart from the merged grades and absences and the clean students (default: the lake's)."""
 
-def _state(ctx: RunContext | Lake, name: str) -> VersionedState:
-    lake = ctx if isinstance(ctx, Lake) else ctx.lake
-    return VersionedState(lake.spark, f"{lake.root}/incremental/{name}")
+    def score() -> DataFrame:
+        return M.student_risk(
+            lake.read_table("silver", "etudiants") if students is None else students,
+            M.student_grade_stats(S.clean_grades(merged_rows(lake, "notes"))),
+            M.student_absence_stats(S.clean_absences(merged_rows(lake, "absences"))),
+            ordered=False,
+        )
+
+    lake.update_table(score, "gold", RISK_MART, run_time())
 
 
 # --- snapshot-by-snapshot upserts ------------------------------------------------------------------------
 
 
-def upsert_snapshot(ctx: RunContext, table: str, at, clean: Callable[[DataFrame], DataFrame]) -> bool:
-    """Merge one raw snapshot of `table` into its silver table, unless already merged."""
-    state = _state(ctx, f"upsert_{table}")
-    rows = ctx.raw[table].where(F.col("extracted_at") == F.lit(at).cast("timestamp_ntz"))
-    return merge_rows(state, rows, f"snapshot={snapshot_name(at)}", identity_column(table), clean)
+def upsert_snapshot(ctx: RunContext, table: str, at) -> bool:
+    """Merge one raw snapshot of `table` and publish its silver table, unless it was merged before."""
+    mark = f"{ctx.lake.path(STATE, table)}/_merged/{snapshot_name(at)}"
+    if file_exists(ctx.spark, mark):
+        return False
+    merge_rows(ctx.lake, table, snapshot_at(ctx.raw[table], at))
+    publish_silver(ctx.lake, table)
+    write_small_file(ctx.spark, mark, "")
+    return True
 
 
-def _upsert_all(spark: SparkSession, raw_root: str, table: str, clean, lake_root: str | None) -> DataFrame:
+def _upsert_all(spark: SparkSession, raw_root: str, table: str, lake_root: str | None) -> DataFrame:
     ctx = RunContext.create(spark, raw_root, lake_root)
-    for at in run_times(ctx.raw[table]):
-        upsert_snapshot(ctx, table, at, clean)
-    state = _state(ctx, f"upsert_{table}")
-    return state.spark.read.parquet(state.path(state.current_version(), OUTPUT))
+    merged = [upsert_snapshot(ctx, table, at) for at in run_times(ctx.raw[table])]
+    if not any(merged):
+        publish_silver(ctx.lake, table)
+    return ctx.lake.read_table("silver", table)
 
 
 def upsert_students(spark: SparkSession, raw_root: str, lake_root: str | None = None) -> DataFrame:
     """Silver students maintained by merging each raw snapshot in turn (skipping merged ones)."""
-    return _upsert_all(spark, raw_root, "etudiants", S.clean_students, lake_root)
+    return _upsert_all(spark, raw_root, "etudiants", lake_root)
 
 
 def upsert_grades(spark: SparkSession, raw_root: str, lake_root: str | None = None) -> DataFrame:
     """Silver grades maintained by merging each raw snapshot in turn (skipping merged ones)."""
-    return _upsert_all(spark, raw_root, "notes", S.clean_grades, lake_root)
+    return _upsert_all(spark, raw_root, "notes", lake_root)
 
 
 # --- streams of landed snapshots ---------------------------------------------------------------------------
@@ -66,175 +97,123 @@ def upsert_grades(spark: SparkSession, raw_root: str, lake_root: str | None = No
 
 def land_all_runs(ctx: RunContext, table: str) -> None:
     """Land every run of a raw table to bronze (runs already landed are skipped)."""
-    bronze = Bronze(ctx.lake)
-    raw = ctx.raw[table]
-    for at in run_times(raw):
-        bronze.land(source_state(raw, at), SOURCE_OF[table], table, at)
-
-
-def snapshot_stream(ctx: RunContext | Lake, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landed snapshots of a table as a stream of raw rows with their `extracted_at`.
-
-    Each micro-batch merges into the whole keyed state, so batches should be large: by default a trigger
-    takes every file landed since the last one. `files_per_batch` caps a batch (a bounded catch-up).
-    """
-    lake = ctx if isinstance(ctx, Lake) else ctx.lake
-    base = Bronze(lake).dataset_path(SOURCE_OF[table], table)
-    schema = record_schema(table).add("extracted_at", "string")
-    # Restored or copied snapshots keep old file times; they count however old they are.
-    reader = lake.spark.readStream.schema(schema).option("basePath", base).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.json(base)
-    cols = [f.name for f in raw_schema(table).fields]
-    return stream.withColumn(
-        "extracted_at", F.to_timestamp("extracted_at", SNAPSHOT_ID_FORMAT).cast("timestamp_ntz")
-    ).select(*cols)
+    Bronze(ctx.lake).land_runs(ctx.raw[table], SOURCE_OF[table], table)
 
 
 def start_stream(
     lake: Lake,
     name: str,
     table: str,
-    on_merged: Callable[[VersionedState], None] | None,
-    derive: Callable[[DataFrame], DataFrame] | None,
-    files_per_batch: int | None = None,
+    publish: Callable[[], None] | None,
+    snapshots_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start merging a table's landed snapshots into keyed state; returns the running query.
+    """Start merging a table's landed snapshots into its state, publishing after each batch; returns the running query.
 
     With `every` (for instance "5 minutes") the query keeps running and merges each snapshot landed later;
-    without it, it merges everything landed so far and stops (`availableNow`).
+    without it, it merges everything landed so far and stops (`availableNow`). A batch merges into the whole state,
+    so by default it takes every new snapshot; `snapshots_per_batch` bounds a catch-up.
     """
-    state = _state(lake, name)
-    id_col = identity_column(table)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers start anew with a new checkpoint, so they never tell that rows are merged already.
-        # Merging rows twice changes nothing.
-        if merge_rows(state, batch, f"batch={batch_id}", id_col, derive, once=False) and on_merged is not None:
-            on_merged(state)
+    bronze, source = Bronze(lake), SOURCE_OF[table]
+    manifest = bronze.manifest_folder(source, table)
+    make_folder(lake.spark, manifest)
+    # Restored or copied snapshots keep old file times; they count however old they are.
+    reader = lake.spark.readStream.schema(MANIFEST_DDL).option("maxFileAge", "36500d")
+    if snapshots_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", snapshots_per_batch)
+
+    def each_batch(batch: DataFrame, _: int) -> None:
+        # One manifest row per snapshot, so these ids are few.
+        ids = [r.snapshot_id for r in batch.select("snapshot_id").distinct().collect()]
+        if ids:
+            merge_rows(lake, table, bronze.read_snapshots(source, table, raw_schema(table), ids))
+            if publish is not None:
+                publish()
 
     writer = (
-        snapshot_stream(lake, table, files_per_batch)
+        reader.json(manifest)
         .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", f"{lake.root}/incremental/_checkpoints/{name}")
+        .option("checkpointLocation", f"{lake.root}/_checkpoints/{name}")
     )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def run_stream(
-    ctx: RunContext,
-    name: str,
-    table: str,
-    on_merged: Callable[[VersionedState], None] | None,
-    derive: Callable[[DataFrame], DataFrame] | None,
-    files_per_batch: int | None = None,
-) -> VersionedState:
-    """Stream a table's snapshots into keyed state until everything landed so far is merged."""
-    start_stream(ctx.lake, name, table, on_merged, derive, files_per_batch).awaitTermination()
-    return _state(ctx, name)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def start_silver_stream(
-    spark: SparkSession, lake_root: str, table: str, every: str = "5 minutes", files_per_batch: int | None = None
+    spark: SparkSession, lake_root: str, table: str, every: str | None = "5 minutes", snapshots_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep one silver table current, continuously, from the snapshots landed in a lake's bronze layer.
 
     `table` is a raw table with a silver rule (etudiants, cours, notes, inscriptions, departements,
-    feedbacks_cours, absences). Each snapshot landed later is merged within `every`; the newest version
-    of the silver table is `read_silver_stream(spark, lake_root, table)`. Stop it with `.stop()`.
+    feedbacks_cours, absences). Each snapshot landed later is merged within `every`. Stop it with `.stop()`.
     """
-    _, clean = S.SILVER_TABLES[table]
-    return start_stream(Lake(spark, lake_root), f"silver_stream_{table}", table, None, clean, files_per_batch, every)
+    lake = Lake(spark, lake_root)
+    return start_stream(
+        lake, f"silver_{table}", table, lambda: publish_silver(lake, table), snapshots_per_batch, every
+    )
+
 
+def start_satisfaction_stream(spark: SparkSession, lake_root: str, every: str | None = "5 minutes") -> StreamingQuery:
+    """Keep the course satisfaction mart current from the feedback snapshots landed in a lake."""
+    lake = Lake(spark, lake_root)
+    return start_stream(
+        lake, "mart_satisfaction", "feedbacks_cours", lambda: publish_satisfaction(lake), every=every
+    )
 
-def read_silver_stream(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
-    """The newest committed version of a silver table kept by `start_silver_stream`."""
-    state = _state(Lake(spark, lake_root), f"silver_stream_{table}")
-    v = state.current_version()
-    if v is None:
-        raise FileNotFoundError(f"no version of the {table} silver stream yet")
-    return spark.read.parquet(state.path(v, OUTPUT))
 
+def start_risk_streams(spark: SparkSession, lake_root: str, every: str | None = "5 minutes") -> list[StreamingQuery]:
+    """Keep the risk mart current from the grade and absence snapshots landed in a lake, against its silver students."""
+    lake = Lake(spark, lake_root)
+    return [
+        start_stream(lake, f"mart_risk_{table}", table, lambda: publish_risk(lake), every=every)
+        for table in ("notes", "absences")
+    ]
 
-def _stream_silver(spark, raw_root, name, table, clean, lake_root, files_per_batch) -> DataFrame:
+
+def _stream_silver(spark, raw_root, table, lake_root, snapshots_per_batch) -> DataFrame:
     ctx = RunContext.create(spark, raw_root, lake_root)
     land_all_runs(ctx, table)
-    state = run_stream(ctx, name, table, None, clean, files_per_batch)
-    return spark.read.parquet(state.path(state.current_version(), OUTPUT))
+    start_silver_stream(spark, ctx.lake.root, table, None, snapshots_per_batch).awaitTermination()
+    # What other jobs wrote to the silver table since the last merge gives way to the merged rows.
+    publish_silver(ctx.lake, table)
+    return ctx.lake.read_table("silver", table)
 
 
 def stream_absences_silver(
-    spark: SparkSession, raw_root: str, lake_root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, snapshots_per_batch: int | None = None
 ) -> DataFrame:
     """Silver absences kept current from the stream of landed absence snapshots."""
-    return _stream_silver(
-        spark, raw_root, "stream_absences_silver", "absences", S.clean_absences, lake_root, files_per_batch
-    )
+    return _stream_silver(spark, raw_root, "absences", lake_root, snapshots_per_batch)
 
 
 def stream_grades_silver(
-    spark: SparkSession, raw_root: str, lake_root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, snapshots_per_batch: int | None = None
 ) -> DataFrame:
     """Silver grades kept current from the stream of landed grade snapshots."""
-    return _stream_silver(spark, raw_root, "stream_grades_silver", "notes", S.clean_grades, lake_root, files_per_batch)
+    return _stream_silver(spark, raw_root, "notes", lake_root, snapshots_per_batch)
 
 
 def stream_course_satisfaction(
-    spark: SparkSession, raw_root: str, lake_root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, snapshots_per_batch: int | None = None
 ) -> DataFrame:
     """Course satisfaction mart kept current from the stream of landed feedback snapshots."""
     ctx = RunContext.create(spark, raw_root, lake_root)
     land_all_runs(ctx, "feedbacks_cours")
-    state = run_stream(
-        ctx,
-        "stream_course_satisfaction",
-        "feedbacks_cours",
-        None,
-        lambda s: M.course_satisfaction(S.clean_feedback(s)),
-        files_per_batch,
-    )
-    return spark.read.parquet(state.path(state.current_version(), OUTPUT))
+    start_stream(ctx.lake, "satisfaction", "feedbacks_cours", None, snapshots_per_batch).awaitTermination()
+    publish_satisfaction(ctx.lake)
+    return ctx.lake.read_table("gold", SATISFACTION_MART)
 
 
 def stream_student_risk(
-    spark: SparkSession, raw_root: str, lake_root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, snapshots_per_batch: int | None = None
 ) -> DataFrame:
     """Risk scores of active students kept current from grade and absence snapshot streams.
 
-    Each stream keeps its own keyed state; after every merged batch the risk table is recomputed from both
-    states and the (whole) clean student table, and written as the newest version.
+    Both streams are merged up to the newest snapshot, then the scores are computed once, against the whole student
+    table: new students or statuses count even when no grade or absence arrived.
     """
     ctx = RunContext.create(spark, raw_root, lake_root)
-    # The student table is read whole; its newest snapshot is part of what a risk version covers, so new
-    # students or statuses rescore even when no grade or absence arrived.
-    students_run = snapshot_name(newest_run(ctx.raw["etudiants"]))
-    students_path = f"{ctx.lake.root}/incremental/stream_student_risk/students/{students_run}"
-    if not ctx.lake.exists("incremental", f"stream_student_risk/students/{students_run}"):
-        S.clean_students(ctx.raw["etudiants"]).write.mode("overwrite").parquet(students_path)
-    students = spark.read.parquet(students_path)
-    grades = _state(ctx, "stream_student_risk_grades")
-    absences = _state(ctx, "stream_student_risk_absences")
-    risk_state = _state(ctx, "stream_student_risk")
-
-    def rescore(_: VersionedState) -> None:
-        g = grades.read(STATE, raw_schema("notes"))
-        a = absences.read(STATE, raw_schema("absences"))
-        risk = M.student_risk(
-            students,
-            M.student_grade_stats(S.clean_grades(g)),
-            M.student_absence_stats(S.clean_absences(a)),
-            ordered=False,
-        )
-        work = f"students={students_run},grades={grades.current_version()},absences={absences.current_version()}"
-        if not risk_state.done(work):
-            risk_state.commit({OUTPUT: risk}, work)
-
-    for table, name in (("notes", "stream_student_risk_grades"), ("absences", "stream_student_risk_absences")):
+    for table in ("notes", "absences"):
         land_all_runs(ctx, table)
-        run_stream(ctx, name, table, rescore, None, files_per_batch)
-    rescore(risk_state)
-    out = spark.read.parquet(risk_state.path(risk_state.current_version(), OUTPUT))
-    return out.orderBy(F.col("score_risque").desc(), F.col("matricule").asc())
+        start_stream(ctx.lake, f"risk_{table}", table, None, snapshots_per_batch).awaitTermination()
+    publish_risk(ctx.lake, S.clean_students(ctx.raw["etudiants"]))
+    return ctx.lake.read_table("gold", RISK_MART).orderBy(F.col("score_risque").desc(), F.col("matricule").asc())

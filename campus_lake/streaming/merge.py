@@ -2,20 +2,19 @@
 
 The merge rule is the snapshot rule of the silver layer (newest run first, then highest id), so a
 snapshot that arrives after a newer one never overwrites newer rows, and merging the same rows twice is a
-no-op. The state holds one row per record id, the input every silver rule starts from.
+no-op. The state of a raw table is the lake table `state/<table>`: one row per record id, the input every silver
+rule starts from. Upserts and streams share it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from campus_lake.operators.dedupe import dedupe, snapshot_order
-from campus_lake.streaming.state import VersionedState
+from campus_lake.schemas import identity_column, raw_schema
+from campus_lake.sources.lake import Lake
 
 STATE = "state"
-OUTPUT = "output"
 
 
 def newest_versions(rows: DataFrame, id_col: str) -> DataFrame:
@@ -23,26 +22,13 @@ def newest_versions(rows: DataFrame, id_col: str) -> DataFrame:
     return dedupe(rows, [id_col], snapshot_order(id_col))
 
 
-def merge_rows(
-    state: VersionedState,
-    rows: DataFrame,
-    work: str,
-    id_col: str,
-    derive: Callable[[DataFrame], DataFrame] | None,
-    once: bool = True,
-) -> bool:
-    """Merge `rows` into the state; with `derive`, also writes `derive(state)` as the output of the same
-    version. With `once`, work that is already committed under its name is skipped. Returns whether anything
-    was merged."""
-    if once and state.done(work):
-        return False
-    old = state.read(STATE, rows.schema)
-    merged = newest_versions(old.unionByName(rows), id_col)
-    # Materialise the new state first, so the derived output reads files, not the merge plan.
-    v = (state.current_version() or 0) + 1
-    merged.write.mode("overwrite").parquet(state.path(v, STATE))
-    new_state = state.spark.read.schema(rows.schema).parquet(state.path(v, STATE))
-    if derive is not None:
-        derive(new_state).write.mode("overwrite").parquet(state.path(v, OUTPUT))
-    state.record_commit(v, work)
-    return True
+def merge_rows(lake: Lake, table: str, rows: DataFrame) -> None:
+    """Merge rows of a raw table into its state."""
+    lake.update_table(
+        lambda: newest_versions(merged_rows(lake, table).unionByName(rows), identity_column(table)), STATE, table
+    )
+
+
+def merged_rows(lake: Lake, table: str) -> DataFrame:
+    """The newest version of every record merged so far; empty before the first merge."""
+    return lake.read_or_empty(STATE, table, raw_schema(table))

@@ -11,13 +11,13 @@ from collections import Counter
 
 import duckdb
 
-from campus_lake.schemas import RAW_TABLES
+from campus_lake.schemas import ALL_TABLES
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in ALL_TABLES:
         path = os.path.join(sf_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

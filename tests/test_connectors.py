@@ -91,6 +91,8 @@ def test_rest_endpoints_land_as_snapshots(spark, scratch_dir):
     # Recorded responses, built from the newest run of the test tables; bodies are shaped like the service's.
     for dataset, table, field, query, cond in [
         ("emplois_du_temps", "emplois_du_temps", "emplois_du_temps", "?semaine=1", F.col("semaine") == 1),
+        ("emplois_du_temps_inf", "emplois_du_temps", "emplois_du_temps", "?semaine=1&departement=INF",
+         (F.col("semaine") == 1) & (F.col("departement") == "INF")),
         ("absences", "absences", "absences", "", None),
         ("absences_non_justifiees", "absences", "absences", "?justifiee=false", F.col("justifiee") == F.lit(False)),
         ("bourses_2024_2025", "bourses", "bourses", "?annee_academique=2024-2025",
@@ -113,7 +115,7 @@ def test_rest_endpoints_land_as_snapshots(spark, scratch_dir):
     assert counts["statistiques_globales"] == 1
     for dataset, cur in expected.items():
         assert counts[dataset] == cur.count()
-        table = {"absences_non_justifiees": "absences", "bourses_2024_2025": "bourses"}.get(dataset, dataset)
+        table = {"emplois_du_temps_inf": "emplois_du_temps", "absences_non_justifiees": "absences", "bourses_2024_2025": "bourses"}.get(dataset, dataset)
         landed = Bronze(Lake(spark, lake)).read_snapshot("api_rest", dataset, "20250601_080000", record_schema(table))
         assert Counter(rows_of_spark(landed)) == Counter(rows_of_spark(cur.select(*landed.columns)))
     # Landing the same run again changes nothing.

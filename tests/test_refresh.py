@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
+import pytest
+
 from campus_lake.jobs import gold, ingestion, reports, silver
+from campus_lake.jobs.context import RunContext
+from campus_lake.jobs.silver import SILVER_ORDER
 from campus_lake.operators.snapshots import newest_run
 from campus_lake.plans import marts as M
 from campus_lake.plans import reports as R
@@ -14,6 +19,7 @@ from campus_lake.schemas import RAW_TABLES, raw_schema
 from campus_lake.sources.bronze import Bronze, snapshot_name
 from campus_lake.sources.lake import Lake
 from campus_lake.sources.raw import RawTables
+from campus_lake.streaming.jobs import land_all_runs
 from tests.compare import assert_same, duck, rows_of_spark
 from tests.conftest import scale_dir
 
@@ -78,3 +84,34 @@ def test_empty_raw_tables_give_empty_typed_tables(spark, scratch_dir):
     students = Lake(spark, lake).read_table("silver", "etudiants")
     assert students.count() == 0 and "niveau" in students.columns
     assert dict(students.dtypes)["date_naissance"] == "date"
+
+
+def test_refresh_from_landed_snapshots_equals_the_raw_tables(spark, scratch_dir):
+    d = scale_dir("odd")
+    ctx = RunContext.create(spark, d, scratch_dir)
+    for table in SILVER_ORDER:
+        land_all_runs(ctx, table)
+    bronze = Bronze(ctx.lake)
+    # A half-landed snapshot: rows without a manifest row.
+    ctx.raw["notes"].limit(5).selectExpr("id + 1000000 AS id", "etudiant_id", "cours_id", "15.0 AS note_finale").write.json(
+        bronze.snapshot_path("postgresql", "notes", "20300101_000000")
+    )
+    landed = reports.end_to_end_refresh(spark, None, lake_root=scratch_dir)
+    assert_same(landed, duck(d), R.END_TO_END_REFRESH_SQL)
+    assert Counter(rows_of_spark(ctx.lake.read_table("silver", "notes"))) == Counter(rows_of_spark(S.clean_grades(ctx.raw["notes"])))
+
+
+def test_damaged_landed_record_fails_the_read(spark, scratch_dir):
+    bronze = Bronze(Lake(spark, scratch_dir))
+    at = dt.datetime(2025, 1, 1)
+    bronze.land(spark.range(2), "postgresql", "notes", at)
+    with open(f"{bronze.snapshot_path('postgresql', 'notes', snapshot_name(at))}/part-damaged.json", "w") as f:
+        f.write('{"id": 3, "etudiant')  # a line cut short, made up for the test
+    with pytest.raises(Exception):
+        bronze.read_snapshots("postgresql", "notes", raw_schema("notes")).collect()
+
+
+def test_report_refresh_rebuilds_marts_of_other_raw_tables(spark, scratch_dir):
+    gold.gold_refresh(spark, scale_dir("sf0.001"), lake_root=scratch_dir)
+    d = scale_dir("odd")
+    assert_same(reports.report_refresh(spark, d, lake_root=scratch_dir), duck(d), R.REPORT_REFRESH_SQL)
