@@ -16,6 +16,7 @@ from campus_lake.operators.relational import union_parts
 from campus_lake.operators.snapshots import current_state, latest_snapshot as newest_snapshot, newest_rows, run_times
 from campus_lake.plans import analytics as A
 from campus_lake.plans import followup as U
+from campus_lake.plans import forecast
 from campus_lake.plans import lookups as L
 from campus_lake.plans import marts as M
 from campus_lake.plans import quality as Q
@@ -306,6 +307,25 @@ def teacher_double_booking(spark: SparkSession, raw_root: str) -> DataFrame:
     return U.teacher_double_booking(current_state(_raw(spark, raw_root)["emplois_du_temps"]))
 
 
+def course_clashes(spark: SparkSession, raw_root: str, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR) -> DataFrame:
+    """Pairs of courses with sessions at the same time that share students."""
+    raw = _raw(spark, raw_root)
+    timetable = current_state(raw["emplois_du_temps"])
+    return U.course_clashes(timetable, S.clean_courses(raw["cours"]), S.clean_enrolments(raw["inscriptions"]), year)
+
+
+def predict_final_grades(spark: SparkSession, raw_root: str, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR) -> DataFrame:
+    """Expected final grade of every student and course of an academic year, to warn of likely failures."""
+    raw = _raw(spark, raw_root)
+    return forecast.predict_final_grades(S.clean_grades(raw["notes"]), S.clean_enrolments(raw["inscriptions"]), year)
+
+
+def column_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    """NULL share, its drift and distinct values of every column of every raw table, per snapshot."""
+    raw = _raw(spark, raw_root)
+    return SN.column_profile({t: raw[t] for t in ALL_TABLES})
+
+
 def event_attendance(spark: SparkSession, raw_root: str) -> DataFrame:
     """Expected and registered participants per event type and month."""
     return U.event_attendance(_raw(spark, raw_root)["evenements"])

@@ -1,5 +1,5 @@
 """Follow-up over time and across tables: student progress and retention, risk changes, deleted records, room use,
-double-booked teachers and event attendance."""
+double-booked teachers, clashing courses and event attendance."""
 
 from __future__ import annotations
 
@@ -141,6 +141,43 @@ def teacher_double_booking(timetable: DataFrame) -> DataFrame:
     )
 
 
+def course_clashes(
+    timetable: DataFrame, courses: DataFrame, enrolments: DataFrame, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR
+) -> DataFrame:
+    """Pairs of courses that share students of `year` and have sessions at the same time.
+
+    Only courses with sessions take part, and pairs come from each student's own few courses. Sessions are compared for
+    these pairs alone, on the same week and day, so a busy hour never pairs all its sessions.
+    """
+    sessions = (
+        timed_sessions(timetable)
+        .withColumn("code", normalize_upper("cours_code"))
+        .join(courses.select("code", F.col("id").alias("cours")), "code")
+        .select("cours", "semaine", "jour", F.struct("id", "__start", "__end").alias("s"))
+    )
+    taken = (
+        enrolments.where((F.col("annee_academique") == year) & F.col("etudiant_id").isNotNull())
+        .select("etudiant_id", F.col("cours_id").alias("cours"))
+        .distinct()
+        .join(sessions.select("cours").distinct(), "cours", "left_semi")
+    )
+    first, second = (taken.select("etudiant_id", F.col("cours").alias(c)) for c in ("cours_a", "cours_b"))
+    shared = (
+        first.join(second, "etudiant_id")
+        .where("cours_a < cours_b")
+        .groupBy("cours_a", "cours_b")
+        .agg(F.count(F.lit(1)).alias("nb_etudiants"))
+    )
+    a, b = (sessions.withColumnsRenamed({"cours": f"cours_{x}", "s": x}) for x in "ab")
+    return (
+        shared.join(a, "cours_a")
+        .join(b, ["cours_b", "semaine", "jour"])
+        .where("a.id <> b.id AND a.__start < b.__end AND b.__start < a.__end")
+        .groupBy("cours_a", "cours_b", "nb_etudiants")
+        .agg(F.count(F.lit(1)).alias("nb_chevauchements"))
+    )
+
+
 def event_attendance(events: DataFrame) -> DataFrame:
     """Expected and registered participants per event type and month, from each event's newest version. The rate covers
     only events with both numbers."""
@@ -243,6 +280,20 @@ SELECT a.id, a.enseignant, a.semaine, a.jour, a.heure_debut, a.heure_fin, a.cour
 FROM v a JOIN v b ON a.who = b.who AND a.semaine = b.semaine AND a.jour = b.jour AND a.id <> b.id
   AND b.t0 < a.t1 AND a.t0 < b.t1 GROUP BY ALL"""
 
+COURSE_CLASHES_SQL = with_ctes(
+    """SELECT c.a AS cours_a, c.b AS cours_b, e.n AS nb_etudiants, c.n AS nb_chevauchements
+FROM (SELECT a.cours AS a, b.cours AS b, CAST(count(*) AS BIGINT) AS n FROM s a JOIN s b ON a.cours < b.cours AND a.id <> b.id
+  AND a.semaine = b.semaine AND a.jour = b.jour AND a.t0 < b.t1 AND b.t0 < a.t1 GROUP BY 1, 2) c
+JOIN (SELECT a.cours_id AS a, b.cours_id AS b, CAST(count(DISTINCT a.etudiant_id) AS BIGINT) AS n
+  FROM clean_enrolments a JOIN clean_enrolments b ON a.etudiant_id = b.etudiant_id AND a.cours_id < b.cours_id
+  WHERE a.annee_academique = '2024-2025' AND b.annee_academique = '2024-2025' GROUP BY 1, 2) e ON c.a = e.a AND c.b = e.b""",
+    {
+        **_S("clean_courses", "clean_enrolments"),
+        "s": f"""SELECT * FROM (SELECT t.*, c.id AS cours, {_minutes_sql('heure_debut')} AS t0, {_minutes_sql('heure_fin')} AS t1
+FROM {current_state_sql('emplois_du_temps')} t JOIN clean_courses c ON c.code = upper(trim(t.cours_code))) x WHERE t1 > t0""",
+    },
+)
+
 EVENT_ATTENDANCE_SQL = f"""WITH e AS (
   SELECT *, participants_attendus IS NOT NULL AND participants_inscrits IS NOT NULL AS both_known FROM evenements
   QUALIFY row_number() OVER (PARTITION BY _id ORDER BY extracted_at DESC) = 1)

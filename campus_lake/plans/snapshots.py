@@ -1,13 +1,16 @@
-"""Inventory and change history of the raw snapshots."""
+"""Inventory, column profile and change history of the raw snapshots."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from campus_lake.functions.dates import snapshot_id
+from campus_lake.functions.numeric import pct
+from campus_lake.operators.snapshots import SNAPSHOT
 from campus_lake.schemas import RAW_TABLES, SOURCE_OF
 
 
@@ -33,6 +36,53 @@ def snapshot_manifest(raw_by_table: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+# Distinct-count sketch size, as log2 of its registers: about 1 % standard error.
+PROFILE_LG_REGISTERS = 14
+
+
+def column_profile(raw_by_table: dict[str, DataFrame]) -> DataFrame:
+    """NULL share of every column in every snapshot, its change since the table's previous snapshot, and an estimate of
+    the distinct values. Each table is read once, and only sketches and counts are shuffled."""
+
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        def content(field) -> Column:
+            """A hash that tells values apart, NULL for NULL; nested values count by their text, field names included."""
+            c = F.col(field.name)
+            if isinstance(field.dataType, (StructType, ArrayType)):
+                c = F.to_json(c, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+            return F.when(F.col(field.name).isNotNull(), F.xxhash64(c))
+
+        fields = [f for f in df.schema.fields if f.name != SNAPSHOT]
+        counted = df.groupBy(SNAPSHOT).agg(
+            F.count(F.lit(1)).alias("nb_lignes"),
+            *[F.count_if(F.col(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)],
+            *[F.hll_sketch_agg(content(f), PROFILE_LG_REGISTERS).alias(f"d{i}") for i, f in enumerate(fields)],
+        )
+        columns = [
+            F.struct(
+                F.lit(f.name).alias("colonne"),
+                F.col(f"n{i}").alias("nb_nuls"),
+                F.hll_sketch_estimate(f"d{i}").alias("nb_distinctes_approx"),
+            )
+            for i, f in enumerate(fields)
+        ]
+        return counted.select(F.lit(name).alias("table_name"), SNAPSHOT, "nb_lignes", F.inline(F.array(*columns)))
+
+    rows = reduce(DataFrame.unionByName, [profile(*t) for t in raw_by_table.items()])
+    in_order = Window.partitionBy("table_name", "colonne").orderBy(SNAPSHOT)
+    share = rows.withColumn("taux_nuls_pct", pct("nb_nuls", "nb_lignes", 2))
+    return share.select(
+        "table_name",
+        SNAPSHOT,
+        "colonne",
+        "nb_lignes",
+        "nb_nuls",
+        "taux_nuls_pct",
+        F.round(F.col("taux_nuls_pct") - F.lag("taux_nuls_pct").over(in_order), 2).alias("derive_nuls"),
+        "nb_distinctes_approx",
+    )
+
+
 def _manifest_sql() -> str:
     rows = "\nUNION ALL\n".join(
         f"SELECT '{SOURCE_OF[t]}' AS source, '{t}' AS dataset, extracted_at, CAST(count(*) AS BIGINT) AS row_count "

@@ -11,6 +11,8 @@ from campus_lake.jobs.backfill import replay_extraction_runs
 from campus_lake.jobs.gold import gold_refresh
 from campus_lake.jobs.silver import silver_refresh
 from campus_lake.plans import followup as U
+from campus_lake.plans import silver as S
+from campus_lake.plans.forecast import predict_final_grades
 from tests.compare import assert_same, duck, rows_of_spark
 from tests.conftest import scale_dir
 
@@ -18,6 +20,7 @@ CASES = [
     ("student_progression", U.STUDENT_PROGRESSION_SQL),
     ("student_retention", U.STUDENT_RETENTION_SQL),
     ("teacher_double_booking", U.TEACHER_DOUBLE_BOOKING_SQL),
+    ("course_clashes", U.COURSE_CLASHES_SQL),
     ("event_attendance", U.EVENT_ATTENDANCE_SQL),
     ("room_occupancy", U.ROOM_OCCUPANCY_SQL),
 ]
@@ -54,3 +57,49 @@ def test_replay_ends_where_a_refresh_of_the_raw_tables_ends(spark, scratch_dir):
     for layer, refresh in (("silver", silver_refresh), ("gold", gold_refresh)):
         expected = rows_of_spark(refresh(spark, d, lake_root=f"{scratch_dir}/refresh"))
         assert sorted(r[2:] for r in rows if r[:2] == (last, layer)) == sorted(expected)
+
+
+def test_clashes_need_two_sessions_and_a_shared_student(spark):
+    sessions = [(1, "A ", "10:00", "12:00"), (2, "b", "11:00", "13:00"), (3, "b", "12:00", "13:00"), (4, "C", "10:00", "11:00"), (5, "D", "10:00", "13:00")]
+    timetable = spark.createDataFrame([(*s, 1, "Lundi") for s in sessions], "id INT, cours_code STRING, heure_debut STRING, heure_fin STRING, semaine INT, jour STRING")
+    courses = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (4, "D"), (5, "A")], "id INT, code STRING")
+    taken = [(7, 1), (7, 2), (7, 5), (8, 1), (8, 2), (9, 3), (None, 3), (None, 4)]
+    enrolments = spark.createDataFrame([(*t, "2024-2025") for t in taken], "etudiant_id INT, cours_id INT, annee_academique STRING")
+    assert sorted(rows_of_spark(U.course_clashes(timetable, courses, enrolments))) == [(1, 2, 2, 1), (2, 5, 1, 1)]
+
+
+def test_predictions_beat_the_mean_and_cover_every_pair(spark):
+    d = scale_dir("sf0.01")
+    got = {r[:2]: r[2:] for r in rows_of_spark(J.predict_final_grades(spark, d))}
+    con = duck(d)
+    grades = f"SELECT etudiant_id, cours_id, note_finale, annee_academique AS y FROM ({S.CLEAN_GRADES_SQL}) g"
+    mean = con.execute(f"SELECT avg(note_finale) FROM ({grades}) WHERE y < '2024-2025'").fetchone()[0]
+    real = con.execute(f"SELECT * FROM ({grades}) WHERE y = '2024-2025' AND etudiant_id + cours_id IS NOT NULL").fetchall()
+    enrolled = con.execute(f"SELECT etudiant_id, cours_id FROM ({S.CLEAN_ENROLMENTS_SQL}) WHERE annee_academique = '2024-2025' AND etudiant_id + cours_id IS NOT NULL").fetchall()
+    assert got.keys() == {r[:2] for r in real} | set(enrolled)
+    assert all(0 <= p <= 20 and risk == (p < 10) for p, risk in got.values())
+    error = sum((got[r[:2]][0] - r[2]) ** 2 for r in real)
+    assert error <= 0.985**2 * sum((mean - r[2]) ** 2 for r in real)
+
+
+def test_predictions_without_earlier_grades(spark):
+    g = spark.createDataFrame([(1, 1, 12.0, "2023-2024"), (2, None, 14.0, None), (3, 1, 2.0, "2024-2025")], "etudiant_id BIGINT, cours_id BIGINT, note_finale DOUBLE, annee_academique STRING")
+    assert sorted(rows_of_spark(predict_final_grades(g, g))) == [(3, 1, 12.0, False)]
+    assert rows_of_spark(predict_final_grades(g, g, "2023-2024")) == []
+
+
+def test_column_profile_against_exact_counts(spark):
+    d = scale_dir("odd")
+    con = duck(d)
+    rows = J.column_profile(spark, d).orderBy("table_name", "colonne", "extracted_at").collect()
+    assert len({r[:3] for r in rows}) == len(rows)
+    before = {}
+    for r in rows:
+        where = f"FROM {r.table_name} WHERE extracted_at = '{r.extracted_at}'"
+        n, nulls, distinct = con.execute(f"SELECT count(*), count(*) - count({r.colonne}), count(DISTINCT {r.colonne}) {where}").fetchone()
+        assert (r.nb_lignes, r.nb_nuls) == (n, nulls)
+        assert r.taux_nuls_pct == pytest.approx(nulls / n * 100, abs=0.0051)
+        last = before.get(r[0:1] + r[2:3])
+        assert r.derive_nuls == (None if last is None else pytest.approx(r.taux_nuls_pct - last, abs=1e-6))
+        assert abs(r.nb_distinctes_approx - distinct) <= max(2, 0.05 * distinct), r
+        before[r[0:1] + r[2:3]] = r.taux_nuls_pct
