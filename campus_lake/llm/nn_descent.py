@@ -5,8 +5,8 @@ neighbours within random cells. Each round introduces the neighbours of every ve
 another, and keeps the links that beat what they had. A query then walks the graph: it looks up the neighbours of the
 closest vectors it knows until those of all of them are known.
 
-Equal vectors are one node of the graph. Links and walks compare half-precision copies; the final order comes from the
-original vectors in double precision.
+Equal vectors are one node of the graph. Links, walks and the final order all compare the vectors as they are given, in
+double precision: neighbours within a group of near copies differ by less than a rounded copy would keep.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from campus_lake.sources.lake import shared_root
 
@@ -25,6 +26,7 @@ BEAM = 160  # vectors a query keeps in view
 CELL, CELLINGS = 2000, 10  # vectors in a random cell, and how often all are dealt into cells
 ROUNDS = 6  # of introductions, at most
 OFFERS = 8  # best new partners that one introduction offers a vector
+STRIP = 1024  # vectors compared with their whole cell at a time, which bounds the memory of a large cell
 
 
 def _top(links: DataFrame, by: str, other: str, n: int) -> DataFrame:
@@ -34,8 +36,7 @@ def _top(links: DataFrame, by: str, other: str, n: int) -> DataFrame:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values), np.float16).reshape(len(values), -1).astype(np.float32)
+    return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
 
 
 def _introduce(limit: int):
@@ -48,13 +49,15 @@ def _introduce(limit: int):
         for s, e in zip(np.r_[0, cuts], np.r_[cuts, len(cell)]):
             if e - s < 2:
                 continue
-            near = v[s:e] @ v[s:e].T
-            near[ids[s:e, None] == ids[None, s:e]] = -np.inf
             n = min(limit, e - s - 1)
-            best = np.argpartition(-near, n - 1, axis=1)[:, :n]
-            value = np.take_along_axis(near, best, 1)
-            row, col = np.nonzero(value > worst[s:e, None])
-            found.append((ids[s:e][row], ids[s:e][best[row, col]], value[row, col]))
+            for at in range(s, e, STRIP):
+                to = min(at + STRIP, e)
+                near = v[at:to] @ v[s:e].T
+                near[ids[at:to, None] == ids[None, s:e]] = -np.inf
+                best = np.argpartition(-near, n - 1, axis=1)[:, :n]
+                value = np.take_along_axis(near, best, 1)
+                row, col = np.nonzero(value > worst[at:to, None])
+                found.append((ids[at:to][row], ids[s:e][best[row, col]], value[row, col]))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "near"])
 
@@ -75,14 +78,14 @@ def _introduce(limit: int):
 
 
 def _meet(members: DataFrame, limit: int) -> DataFrame:
-    return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_introduce(limit), "a long, b long, near float")
+    return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_introduce(limit), "a long, b long, near double")
 
 
 def _cells(nodes: DataFrame, size: int, count: int) -> DataFrame:
     """Deal all vectors into random cells, CELLINGS times: by the side of random planes on which they lie, and by hash
     where more than CELL remain together."""
     bits = int(max(0, np.ceil(np.log2(max(1, count) / CELL))))
-    planes = np.random.default_rng(0).standard_normal((size, CELLINGS * bits)).astype(np.float32)
+    planes = np.random.default_rng(0).standard_normal((size, CELLINGS * bits))
 
     def side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -91,25 +94,25 @@ def _cells(nodes: DataFrame, size: int, count: int) -> DataFrame:
             keys = sides @ (1 << np.arange(bits, dtype=np.int64)) * CELLINGS + np.arange(CELLINGS)
             yield pa.RecordBatch.from_arrays([b["id"], b["v"], pa.array(list(keys), pa.list_(pa.int64()))], ["id", "v", "keys"])
 
-    dealt = nodes.mapInArrow(side, "id long, v binary, keys array<long>").select("id", "v", F.explode("keys").alias("key"))
+    dealt = nodes.mapInArrow(side, f"id long, v {nodes.schema['v'].dataType.simpleString()}, keys array<long>").select("id", "v", F.explode("keys").alias("key"))
     sizes = dealt.groupBy("key").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts"))
     part = F.pmod(F.xxhash64("id", "key"), F.col("parts"))
-    return dealt.join(sizes, "key").select(F.xxhash64("key", part).alias("cell"), "id", "v", F.lit(float("-inf")).cast("float").alias("worst"))
+    return dealt.join(sizes, "key").select(F.xxhash64("key", part).alias("cell"), "id", "v", F.lit(float("-inf")).alias("worst"))
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
     """Links (`a`, `b`, `near`) from each node of `nodes` (`id`, `v`) to its nearest found."""
-    first = nodes.agg(F.count("*").alias("n"), F.max(F.length("v")).alias("size")).first()
+    first = nodes.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("size")).first()
     if first["n"] < 2:
-        return nodes.sparkSession.createDataFrame([], "a long, b long, near float")
-    links = _top(_meet(_cells(nodes, first["size"] // 2, first["n"]), WIDTH).distinct(), "a", "b", WIDTH).checkpoint()
+        return nodes.sparkSession.createDataFrame([], "a long, b long, near double")
+    links = _top(_meet(_cells(nodes, first["size"], first["n"]), WIDTH).distinct(), "a", "b", WIDTH).checkpoint()
     for _ in range(ROUNDS):
         # Popular vectors are known by many; a random WIDTH of those take part, as in the published method.
         w = Window.partitionBy("b").orderBy(F.xxhash64("a", "b"))
         back = links.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= WIDTH)
         members = links.select(F.col("a").alias("cell"), F.col("b").alias("id")).union(back.select("b", "a")).distinct()
         worst = links.groupBy(F.col("a").alias("id")).agg(F.when(F.count("*") >= WIDTH, F.min("near")).alias("worst"))
-        known = nodes.join(worst, "id", "left").select("id", "v", F.coalesce("worst", F.lit(float("-inf")).cast("float")).alias("worst"))
+        known = nodes.join(worst, "id", "left").select("id", "v", F.coalesce("worst", F.lit(float("-inf"))).alias("worst"))
         offers = _meet(members.join(known, "id"), OFFERS)
         fresh = offers.distinct().join(links.select("a", "b"), ["a", "b"], "left_anti")
         better = _top(links.withColumn("new", F.lit(0)).union(fresh.withColumn("new", F.lit(1))), "a", "b", WIDTH).checkpoint()
@@ -122,18 +125,18 @@ def build_graph(nodes: DataFrame) -> DataFrame:
 
 def _nearness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        near = np.einsum("ij,ij->i", _matrix(b["qv"]), _matrix(b["v"])) if b.num_rows else np.empty(0, np.float32)
-        yield pa.RecordBatch.from_arrays([b["q"], b["id"], pa.array(near.astype(np.float32))], ["q", "id", "near"])
+        near = np.einsum("ij,ij->i", _matrix(b["qv"]), _matrix(b["v"])) if b.num_rows else np.empty(0)
+        yield pa.RecordBatch.from_arrays([b["q"], b["id"], pa.array(near)], ["q", "id", "near"])
 
 
 def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame) -> DataFrame:
     """(`q`, `id`, `near`): the nodes nearest to each query node (`q`, one of `nodes`), up to BEAM, by greedy search."""
     asked = queries.join(nodes.withColumnsRenamed({"id": "q", "v": "qv"}), "q").checkpoint()
-    view = asked.select("q", F.col("q").alias("id"), F.lit(float("inf")).cast("float").alias("near"), F.lit(False).alias("done")).checkpoint()
+    view = asked.select("q", F.col("q").alias("id"), F.lit(float("inf")).alias("near"), F.lit(False).alias("done")).checkpoint()
     while not (open_ := view.where("NOT done")).isEmpty():
         ahead = open_.join(links.select(F.col("a").alias("id"), "b"), "id").select("q", F.col("b").alias("id")).distinct()
         ahead = ahead.join(view.select("q", "id"), ["q", "id"], "left_anti")
-        scored = ahead.join(nodes, "id").join(asked, "q").select("q", "id", "qv", "v").mapInArrow(_nearness, "q long, id long, near float")
+        scored = ahead.join(nodes, "id").join(asked, "q").select("q", "id", "qv", "v").mapInArrow(_nearness, "q long, id long, near double")
         both = view.withColumn("done", F.lit(True)).union(scored.withColumn("done", F.lit(False)))
         view = _top(both, "q", "id", BEAM).checkpoint()
     return view.drop("done")
@@ -150,29 +153,23 @@ def nearest(vectors: DataFrame, queries, k: int = 20) -> DataFrame:
     shared_root(spark)  # makes sure a checkpoint directory is set
     e = F.col("embedding")
     sound = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(e, lambda x: x != 0)
-    rows = vectors.select("vec_id", e.cast("array<double>").alias("embedding")).where(sound)
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select("vec_id", e.cast(kind).alias("embedding")).where(sound)
     common = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.where(F.size("embedding") == (common["n"] if common else 0)).dropDuplicates(["vec_id"])
 
-    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            v = np.array(b["embedding"].flatten()).reshape(b.num_rows, -1)
-            scale = np.abs(v).max(initial=0)
-            small = (v if scale < 1e4 else v / scale).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([b["vec_id"], b["embedding"], pa.array([x.tobytes() for x in small], pa.binary())], ["vec_id", "embedding", "v"])
-
     same = rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
-    nodes = same.mapInArrow(halve, "vec_id long, embedding array<double>, v binary").withColumnRenamed("vec_id", "id").checkpoint()
+    nodes = same.withColumnRenamed("vec_id", "id").checkpoint()
     members = rows.join(nodes.select("id", "embedding"), "embedding").select("id", "vec_id").checkpoint()
     # Of equal vectors a query needs its own row and k others at most.
     w = Window.partitionBy("id").orderBy("vec_id")
     few = members.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= k + 1).drop("_k")
-    slim = nodes.select("id", "v")
+    slim = nodes.select("id", F.col("embedding").alias("v"))
     asking = members.where(queries)
     found = search_graph(slim, build_graph(slim), asking.select(F.col("id").alias("q")).distinct())
     exact = nodes.select("id", "embedding")
     pairs = found.join(exact, "id").join(exact.withColumnsRenamed({"id": "q", "embedding": "other"}), "q")
-    product = F.aggregate(F.zip_with("embedding", "other", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    product = F.aggregate(F.zip_with("embedding", "other", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
     hits = pairs.select("q", "id", product.alias("score")).join(few, "id")
     each = asking.select(F.col("id").alias("q"), F.col("vec_id").alias("query_id")).join(hits, "q").where("query_id <> vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -54,6 +55,25 @@ def test_neighbours_match_brute_force(spark):
     assert nn_descent.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def _found_share(spark, v):
+    """Share of the true 20 nearest that are found for every twentieth vector."""
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(v)), "embedding": pa.array(list(v))}))
+    found = {(r.query_id, r.vec_id) for r in nn_descent.nearest(table, F.col("vec_id") % 20 == 0, 20).collect()}
+    asked = range(0, len(v), 20)
+    score = v[asked].astype(float) @ v.astype(float).T
+    score[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :20]
+    return np.mean([(q, i) in found for q, row in zip(asked, best.tolist()) for i in row])
+
+
+def test_neighbours_among_near_copies(spark):
+    rng = np.random.default_rng(5)
+    v = rng.standard_normal((1800, 16))
+    v[::3] = v[0] + 0.0003 * rng.standard_normal((600, 16))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    assert _found_share(spark, v.astype(np.float32)) >= 0.95
+
+
 @pytest.fixture(scope="module")
 def codec():
     return sentencepiece_codec.load_codec()
