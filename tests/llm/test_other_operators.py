@@ -74,6 +74,12 @@ def test_neighbours_among_near_copies(spark):
     assert _found_share(spark, v.astype(np.float32)) >= 0.95
 
 
+def test_a_large_vector_changes_no_other(spark):
+    v = np.random.default_rng(6).standard_normal((1200, 16)).astype(np.float32)
+    v[7] *= 1e7
+    assert _found_share(spark, v) >= 0.95
+
+
 @pytest.fixture(scope="module")
 def codec():
     return sentencepiece_codec.load_codec()
