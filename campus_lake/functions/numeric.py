@@ -57,6 +57,14 @@ def zero_if_null(col: str | Column) -> Column:
     return F.coalesce(_c(col), F.lit(0))
 
 
+def coerce_number(col: str | Column) -> Column:
+    """The number that a text holds, surrounding white space ignored; NULL for anything else, NaN and infinity included.
+
+    A plain cast also accepts a trailing `F` or `D`, so only digits, a point, signs and an exponent count."""
+    text = F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    number = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
 
 def stddev_parts(col: str | Column, name: str, scale: int = 2) -> list[Column]:
     """Aggregate expressions for an exact sample standard deviation: sums of units and squared units.

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +38,19 @@ def normalize_title(col: str | Column) -> Column:
 def join_words(*cols: str | Column) -> Column:
     """Join values with one space, skipping NULLs; all NULL gives the empty string."""
     return F.concat_ws(" ", *[_c(c) for c in cols])
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """Characters that canonical decomposition splits into a base and combining marks, and these bases."""
+    pairs = []
+    for c in map(chr, range(0xC0, sys.maxunicode + 1)):
+        base, *marks = unicodedata.normalize("NFD", c)
+        if marks and all(map(unicodedata.combining, marks)):
+            pairs.append((c, base))
+    return "".join(c for c, _ in pairs), "".join(b for _, b in pairs)
+
+
+def without_accents(col: str | Column) -> Column:
+    """Text without accents: `é` becomes `e`, and combining marks of their own go."""
+    return F.regexp_replace(F.translate(_c(col), *_accented()), r"\p{Mn}+", "")

@@ -19,6 +19,7 @@ from campus_lake.plans import followup as U
 from campus_lake.plans import forecast
 from campus_lake.plans import lookups as L
 from campus_lake.plans import marts as M
+from campus_lake.plans import people, planning
 from campus_lake.plans import quality as Q
 from campus_lake.plans import silver as S
 from campus_lake.plans import snapshots as SN
@@ -341,3 +342,33 @@ def room_occupancy(spark: SparkSession, raw_root: str, year: str = policy.DEFAUL
         S.clean_enrolments(raw["inscriptions"]),
         year,
     )
+
+
+def exam_slots(spark: SparkSession, raw_root: str, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR) -> DataFrame:
+    """An exam slot for every course, so that no student has two exams at once."""
+    return planning.exam_slots(S.clean_enrolments(_raw(spark, raw_root)["inscriptions"]), year)
+
+
+def absence_context(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each absence with the student's record as it was on that day."""
+    raw = _raw(spark, raw_root)
+    history = version_history(raw["etudiants"], "id")
+    return people.absence_context(S.clean_absences(raw["absences"]), history, run_times(raw["etudiants"]))
+
+
+def student_transcripts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every student's transcript with credits earned and the credit-weighted mean."""
+    raw = _raw(spark, raw_root)
+    return people.student_transcripts(S.clean_students(raw["etudiants"]), S.clean_grades(raw["notes"]), S.clean_courses(raw["cours"]))
+
+
+def course_bundles(
+    spark: SparkSession, raw_root: str, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR, min_students: int = 3
+) -> DataFrame:
+    """Groups of three or more courses that students often take together."""
+    return planning.course_bundles(S.clean_enrolments(_raw(spark, raw_root)["inscriptions"]), year, min_students)
+
+
+def anonymous_students(spark: SparkSession, raw_root: str, k: int = 5) -> DataFrame:
+    """Student records in which each shares department, year of study and birth range with at least k - 1 others."""
+    return people.anonymous_students(S.clean_students(_raw(spark, raw_root)["etudiants"]), k)

@@ -78,7 +78,7 @@ def raw_inputs(ctx: RunContext) -> str:
 def marts_are_current(ctx: RunContext) -> bool:
     """Whether every mart in the lake was built from the raw tables as they are now."""
     now = raw_inputs(ctx)
-    return all((ctx.lake.commit_record("gold", name) or {}).get("inputs") == now for name in MART_INPUTS)
+    return all(ctx.lake.inputs_of("gold", name) == now for name in MART_INPUTS)
 
 
 def refresh_gold(ctx: RunContext, silver_ready: bool = False, inputs: str | None = None) -> list[tuple[str, int]]:

@@ -26,9 +26,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def find_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:
-    """Child rows whose non-NULL foreign key has no parent (a left anti-join)."""
-    parents = parent.select(F.col(pk).alias("__pk")).distinct()
-    return child.where(F.col(fk).isNotNull()).join(parents, F.col(fk) == F.col("__pk"), "left_anti")
+    """Child rows whose non-NULL foreign key has no parent.
+
+    Only distinct key values are compared with the parents, so a key that most rows share is one row there. The orphan
+    rows are then fetched by the few keys that are left.
+    """
+    parents = parent.select(F.col(pk).alias("__key"))
+    keys = child.select(F.col(fk).alias("__key")).where("__key IS NOT NULL").distinct().join(parents, "__key", "left_anti")
+    return child.join(keys, F.col(fk) == F.col("__key"), "left_semi")
 
 
 def join_splitting_hot_keys(

@@ -207,15 +207,14 @@ def room_occupancy(
 ) -> DataFrame:
     """Sessions, scheduled hours and expected students per room and teaching week, against the room's seats.
 
-    Enrolments are counted per course and sessions per room, week and course before they meet, so a course that most
-    students take is one row.
+    Students are counted per course code and sessions per room, week and code before they meet, so a course that most
+    students take is one row. Courses can share a code; a student of several counts once.
     """
-    per_course = enrolments.where((F.col("annee_academique") == year) & F.col("etudiant_id").isNotNull())
     expected = (
-        per_course.groupBy(F.col("cours_id").alias("id"))
+        enrolments.where((F.col("annee_academique") == year) & F.col("etudiant_id").isNotNull())
+        .join(courses.select(F.col("id").alias("cours_id"), F.col("code").alias("__code")), "cours_id")
+        .groupBy("__code")
         .agg(F.count_distinct("etudiant_id").alias("__students"))
-        .join(courses.select("id", F.col("code").alias("__code")), "id")
-        .drop("id")
     )
     seats = rooms.groupBy(normalize_upper("nom").alias("__room")).agg(F.max_by("capacite", "id").alias("capacite"))
     timed = timed_sessions(timetable.withColumns({"semaine": F.lit(1), "jour": F.lit("")})).select(

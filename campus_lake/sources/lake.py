@@ -1,15 +1,14 @@
 """The lake: bronze snapshots, silver tables and gold marts under one root URI (any Hadoop file system).
 
-Every write of a table makes a new version in a folder of its own and then commits it with a small record, so a
-failed write leaves the table as it was, and a DataFrame read earlier keeps its files. The row count is taken from
-the write itself with an `Observation`, so no second pass over the data is needed. A table that is written is also
-the point where lineage is cut: readers start from the files, not from the plan that produced them.
+Every run writes its tables with Spark's own writer to new folders, and readers take the last one that Spark marked as
+complete. So a failed write leaves the table as it was, and a DataFrame read earlier keeps its files. The row count is
+taken from the write itself with an `Observation`, so no second pass over the data is needed. A table that is written is
+also the point where lineage is cut: readers start from the files, not from the plan that produced them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 import tempfile
@@ -145,99 +144,44 @@ def default_lake_root(spark: SparkSession, raw_root: str) -> str:
 
 
 class Lake:
-    """Versioned Parquet tables under `root`.
+    """Parquet tables under `root`, one folder per run that wrote them: <root>/<layer>/<name>/<time of writing>/.
 
-        <root>/<layer>/<name>/<version>/part-*.parquet     one version
-        <root>/<layer>/<name>/_commits/<number>.json       its commit record: the version's folder and row count
-
-    Commit numbers have no gaps and a record is never replaced, so of two writers only one gets a number, and the
-    newest is found with a few existence checks, however many there are.
+    One job at a time writes a table. Old runs stay until the store's own rules expire them.
     """
 
-    # Versions that this object wrote and keeps; older ones of its own are removed, those of other runs never.
-    KEPT_VERSIONS = 3
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: dict[str, list[str]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _record(self, layer: str, name: str, number: int) -> str:
-        return f"{self.path(layer, name)}/_commits/{number:010d}.json"
-
-    def version(self, layer: str, name: str) -> int:
-        """Number of the newest commit of a table; 0 when it was never written."""
-
-        def committed(number: int) -> bool:
-            return file_exists(self.spark, self._record(layer, name, number))
-
-        low, high = 0, 1
-        while committed(high):
-            low, high = high, 2 * high
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if committed(middle) else (low, middle)
-        return low
-
-    def commit_record(self, layer: str, name: str) -> dict | None:
-        """The newest commit record of a table, or None when it was never written."""
-        number = self.version(layer, name)
-        return json.loads(read_small_file(self.spark, self._record(layer, name, number))) if number else None
+    def runs(self, layer: str, name: str) -> list[str]:
+        """Folders of the complete runs of a table, oldest first."""
+        _, p, fs = _fs(self.spark, self.path(layer, name))
+        folders = sorted(f.getPath().toString() for f in fs.listStatus(p)) if fs.exists(p) else []
+        return [f for f in folders if file_exists(self.spark, f"{f}/_SUCCESS")]
 
     def exists(self, layer: str, name: str) -> bool:
-        return file_exists(self.spark, self._record(layer, name, 1))
+        return bool(self.runs(layer, name))
 
-    def write_table(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        at: datetime | None = None,
-        after: int | None = None,
-        inputs: str | None = None,
-    ) -> int:
-        """Make `df` the newest version of a table, stamped with the run's processing time; returns the rows written.
+    def inputs_of(self, layer: str, name: str) -> str | None:
+        """What the last run of a table was built from, if it said so."""
+        runs = self.runs(layer, name)
+        return read_small_file(self.spark, f"{runs[-1]}/_inputs") if runs else None
 
-        Any failure propagates and leaves the table as it was. With `after`, the commit must directly follow that
-        version, else FileExistsError tells that another writer came first. `inputs` is kept in the commit record.
-        """
+    def write_table(self, df: DataFrame, layer: str, name: str, at: datetime | None = None, inputs: str | None = None) -> int:
+        """Write `df` as a table's new run, stamped with the processing time; returns the rows written. Any failure
+        propagates and leaves the table as it was. `inputs` is kept beside the run, for `inputs_of`."""
         col = PROCESSED_AT.get(layer)
         if col is not None and at is not None:
             df = stamp(df, col, at)
-        version = uuid.uuid4().hex
-        folder = f"{self.path(layer, name)}/{version}"
+        folder = f"{self.path(layer, name)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
         obs = Observation(f"rows_{layer}_{name}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-        rows = int(obs.get["rows"])
-        record = json.dumps({"version": version, "rows": rows, "inputs": inputs})
-        number = (self.version(layer, name) if after is None else after) + 1
-        while True:
-            try:
-                write_small_file(self.spark, self._record(layer, name, number), record)
-                break
-            except FileExistsError:
-                if after is not None:
-                    remove_folder(self.spark, folder)
-                    raise
-                number += 1
-        mine = self._written.setdefault(self.path(layer, name), [])
-        mine.append(folder)
-        while len(mine) > self.KEPT_VERSIONS:
-            remove_folder(self.spark, mine.pop(0))
-        return rows
-
-    def update_table(self, build: Callable[[], DataFrame], layer: str, name: str, at: datetime | None = None) -> int:
-        """Write `build()` as the version that follows the one it was built from. When another writer commits in
-        between, it is built again, so that no update is lost."""
-        while True:
-            after = self.version(layer, name)
-            try:
-                return self.write_table(build(), layer, name, at, after=after)
-            except FileExistsError:
-                continue
+        if inputs is not None:
+            write_small_file(self.spark, f"{folder}/_inputs", inputs)
+        return int(obs.get["rows"])
 
     def write_tables(
         self,
@@ -263,11 +207,11 @@ class Lake:
         return list(zip(names, run_concurrently([one(n) for n in names], workers)))
 
     def read_table(self, layer: str, name: str, drop_stamp: bool = True) -> DataFrame:
-        """Scan the newest version of a table; raises when it was never written."""
-        record = self.commit_record(layer, name)
-        if record is None:
+        """Scan the last complete run of a table; raises when there is none."""
+        runs = self.runs(layer, name)
+        if not runs:
             raise FileNotFoundError(self.path(layer, name))
-        df = self.spark.read.parquet(f"{self.path(layer, name)}/{record['version']}")
+        df = self.spark.read.parquet(runs[-1])
         col = PROCESSED_AT.get(layer)
         return df.drop(col) if drop_stamp and col in df.columns else df
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from campus_lake.jobs.context import RunContext
 from campus_lake.operators.snapshots import run_times, snapshot_at
 from campus_lake.plans import marts as M
+from campus_lake.plans import people
 from campus_lake.plans import silver as S
 from campus_lake.schemas import SOURCE_OF, raw_schema
 from campus_lake.sources.bronze import MANIFEST_DDL, Bronze, snapshot_name
@@ -25,6 +26,7 @@ from campus_lake.sources.lake import Lake, file_exists, make_folder, run_time, w
 from campus_lake.streaming.merge import STATE, merge_rows, merged_rows
 
 RISK_MART, SATISFACTION_MART = "dm_etudiants_risque", "dm_satisfaction_cours"
+ALERTS = "alertes_absences"
 
 
 # --- what is published after a merge -----------------------------------------------------------------------
@@ -33,31 +35,30 @@ RISK_MART, SATISFACTION_MART = "dm_etudiants_risque", "dm_satisfaction_cours"
 def publish_silver(lake: Lake, table: str) -> None:
     """Write a silver table from the merged state of its raw table."""
     _, clean = S.SILVER_TABLES[table]
-    lake.update_table(lambda: clean(merged_rows(lake, table)), "silver", table, run_time())
+    lake.write_table(clean(merged_rows(lake, table)), "silver", table, run_time())
 
 
 def publish_satisfaction(lake: Lake) -> None:
     """Write the course satisfaction mart from the merged feedback."""
-    lake.update_table(
-        lambda: M.course_satisfaction(S.clean_feedback(merged_rows(lake, "feedbacks_cours"))),
-        "gold",
-        SATISFACTION_MART,
-        run_time(),
-    )
+    mart = M.course_satisfaction(S.clean_feedback(merged_rows(lake, "feedbacks_cours")))
+    lake.write_table(mart, "gold", SATISFACTION_MART, run_time())
 
 
 def publish_risk(lake: Lake, students: DataFrame | None = None) -> None:
     """Write the risk mart from the merged grades and absences and the clean students (default: the lake's)."""
+    risk = M.student_risk(
+        lake.read_table("silver", "etudiants") if students is None else students,
+        M.student_grade_stats(S.clean_grades(merged_rows(lake, "notes"))),
+        M.student_absence_stats(S.clean_absences(merged_rows(lake, "absences"))),
+        ordered=False,
+    )
+    lake.write_table(risk, "gold", RISK_MART, run_time())
 
-    def score() -> DataFrame:
-        return M.student_risk(
-            lake.read_table("silver", "etudiants") if students is None else students,
-            M.student_grade_stats(S.clean_grades(merged_rows(lake, "notes"))),
-            M.student_absence_stats(S.clean_absences(merged_rows(lake, "absences"))),
-            ordered=False,
-        )
 
-    lake.update_table(score, "gold", RISK_MART, run_time())
+def publish_alerts(lake: Lake, days: int = 30, threshold: int = 3) -> None:
+    """Write the absence alerts from the merged absences: new ones come, and those that no longer hold go."""
+    alerts = people.absence_alerts(S.clean_absences(merged_rows(lake, "absences")), days, threshold)
+    lake.write_table(alerts, "gold", ALERTS, run_time())
 
 
 # --- snapshot-by-snapshot upserts ------------------------------------------------------------------------
@@ -160,6 +161,14 @@ def start_satisfaction_stream(spark: SparkSession, lake_root: str, every: str |
     )
 
 
+def start_alert_stream(
+    spark: SparkSession, lake_root: str, days: int = 30, threshold: int = 3, every: str | None = "5 minutes"
+) -> StreamingQuery:
+    """Keep the absence alerts current from the absence snapshots landed in a lake."""
+    lake = Lake(spark, lake_root)
+    return start_stream(lake, "absence_alerts", "absences", lambda: publish_alerts(lake, days, threshold), every=every)
+
+
 def start_risk_streams(spark: SparkSession, lake_root: str, every: str | None = "5 minutes") -> list[StreamingQuery]:
     """Keep the risk mart current from the grade and absence snapshots landed in a lake, against its silver students."""
     lake = Lake(spark, lake_root)
@@ -217,3 +226,15 @@ def stream_student_risk(
         start_stream(ctx.lake, f"risk_{table}", table, None, snapshots_per_batch).awaitTermination()
     publish_risk(ctx.lake, S.clean_students(ctx.raw["etudiants"]))
     return ctx.lake.read_table("gold", RISK_MART).orderBy(F.col("score_risque").desc(), F.col("matricule").asc())
+
+
+def stream_absence_alerts(
+    spark: SparkSession, raw_root: str, lake_root: str | None = None, days: int = 30, threshold: int = 3
+) -> DataFrame:
+    """Students with `threshold` unjustified absences within `days` days, from the stream of landed absence snapshots."""
+    ctx = RunContext.create(spark, raw_root, lake_root)
+    land_all_runs(ctx, "absences")
+    start_alert_stream(spark, ctx.lake.root, days, threshold, None).awaitTermination()
+    # Alerts published earlier may have used another period or threshold.
+    publish_alerts(ctx.lake, days, threshold)
+    return ctx.lake.read_table("gold", ALERTS)

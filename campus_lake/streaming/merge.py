@@ -24,9 +24,7 @@ def newest_versions(rows: DataFrame, id_col: str) -> DataFrame:
 
 def merge_rows(lake: Lake, table: str, rows: DataFrame) -> None:
     """Merge rows of a raw table into its state."""
-    lake.update_table(
-        lambda: newest_versions(merged_rows(lake, table).unionByName(rows), identity_column(table)), STATE, table
-    )
+    lake.write_table(newest_versions(merged_rows(lake, table).unionByName(rows), identity_column(table)), STATE, table)
 
 
 def merged_rows(lake: Lake, table: str) -> DataFrame:

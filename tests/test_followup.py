@@ -68,6 +68,14 @@ def test_clashes_need_two_sessions_and_a_shared_student(spark):
     assert sorted(rows_of_spark(U.course_clashes(timetable, courses, enrolments))) == [(1, 2, 2, 1), (2, 5, 1, 1)]
 
 
+def test_rooms_whose_course_code_two_courses_share(spark):
+    timetable = spark.createDataFrame([(1, "R", "a", 1, "Lundi", "08:00", "10:00")], "id INT, salle STRING, cours_code STRING, semaine INT, jour STRING, heure_debut STRING, heure_fin STRING")
+    rooms = spark.createDataFrame([(1, "r ", 10)], "id INT, nom STRING, capacite BIGINT")
+    courses = spark.createDataFrame([(1, "A"), (2, "A")], "id INT, code STRING")
+    enrolments = spark.createDataFrame([(7, 1, "2024-2025"), (7, 2, "2024-2025"), (8, 2, "2024-2025")], "etudiant_id INT, cours_id INT, annee_academique STRING")
+    assert rows_of_spark(U.room_occupancy(timetable, rooms, courses, enrolments)) == [("R", 1, 1, 2.0, 10, 2, 20.0)]
+
+
 def test_predictions_beat_the_mean_and_cover_every_pair(spark):
     d = scale_dir("sf0.01")
     got = {r[:2]: r[2:] for r in rows_of_spark(J.predict_final_grades(spark, d))}

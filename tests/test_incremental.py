@@ -35,9 +35,9 @@ def test_upserts_equal_full_rebuild_and_rerun_is_noop(spark, scratch_dir):
     _same(J.upsert_students(spark, d, lake_root=scratch_dir), S.clean_students(raw["etudiants"]))
     _same(J.upsert_grades(spark, d, lake_root=scratch_dir), S.clean_grades(raw["notes"]))
     lake = Lake(spark, scratch_dir)
-    before = lake.version("state", "notes")
+    before = len(lake.runs("state", "notes"))
     _same(J.upsert_grades(spark, d, lake_root=scratch_dir), S.clean_grades(raw["notes"]))
-    assert lake.version("state", "notes") == before == len(run_times(raw["notes"]))
+    assert len(lake.runs("state", "notes")) == before == len(run_times(raw["notes"]))
 
 
 def test_upsert_in_reverse_order_and_partial_sets(spark, scratch_dir):
@@ -71,9 +71,9 @@ def test_streams_equal_full_rebuild_and_restart(spark, scratch_dir):
     _same(J.stream_student_risk(spark, d, lake_root=scratch_dir, snapshots_per_batch=1), expected)
     # A restart finds nothing new to read and leaves the result as it was.
     lake = Lake(spark, scratch_dir)
-    v = lake.version("state", "absences")
+    v = len(lake.runs("state", "absences"))
     _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir, snapshots_per_batch=1), S.clean_absences(raw["absences"]))
-    assert lake.version("state", "absences") == v
+    assert len(lake.runs("state", "absences")) == v
 
 
 def test_stream_accepts_older_snapshot_after_newer(spark, scratch_dir):
@@ -87,14 +87,15 @@ def test_stream_accepts_older_snapshot_after_newer(spark, scratch_dir):
     _same(J.stream_absences_silver(spark, d, lake_root=scratch_dir, snapshots_per_batch=1), S.clean_absences(raw["absences"]))
 
 
-def test_upsert_ignores_a_version_that_a_stopped_run_never_committed(spark, scratch_dir):
+def test_upsert_ignores_a_run_that_never_ended(spark, scratch_dir):
     d = scale_dir("odd")
     notes = RawTables(spark, d)["notes"]
     lake = Lake(spark, scratch_dir)
-    notes.where(F.col("extracted_at") == F.lit(run_times(notes)[-1])).write.parquet(f"{lake.path('state', 'notes')}/stopped")
+    notes.where(F.col("extracted_at") == F.lit(run_times(notes)[-1])).write.parquet(f"{lake.path('state', 'notes')}/20250101T000000000000")
+    os.remove(f"{lake.path('state', 'notes')}/20250101T000000000000/_SUCCESS")
     assert not lake.exists("state", "notes")
     _same(J.upsert_grades(spark, d, lake_root=scratch_dir), S.clean_grades(notes))
-    assert lake.version("state", "notes") == len(run_times(notes))
+    assert len(lake.runs("state", "notes")) == len(run_times(notes))
 
 
 def test_marts_build_on_upserted_silver(spark, scratch_dir):
@@ -179,14 +180,14 @@ def test_continuous_stream_restart_repeats_nothing(spark, scratch_dir):
     finally:
         query.stop()
     lake = Lake(spark, scratch_dir)
-    version = lake.version("state", "absences")
+    version = len(lake.runs("state", "absences"))
     # Started again from its checkpoint with nothing new landed: no batch, no new version.
     again = J.start_silver_stream(spark, scratch_dir, "absences", every="1 second")
     try:
         again.processAllAvailable()
     finally:
         again.stop()
-    assert lake.version("state", "absences") == version
+    assert len(lake.runs("state", "absences")) == version
     _same(Lake(spark, scratch_dir).read_table("silver", "absences"), S.clean_absences(absences))
 
 

@@ -47,26 +47,13 @@ def test_failed_write_keeps_the_table_and_earlier_results_keep_their_files(spark
     assert before.count() == 3 and lake.read_table("silver", "a").count() == 7
 
 
-def test_newest_version_and_own_old_versions(spark, scratch_dir):
+def test_readers_take_the_last_complete_run(spark, scratch_dir):
     lake = Lake(spark, scratch_dir)
-    assert lake.version("silver", "a") == 0 and not lake.exists("silver", "a")
-    for n in range(1, 7):
-        lake.write_table(spark.range(n), "silver", "a")
-        assert lake.version("silver", "a") == n and lake.read_table("silver", "a").count() == n
-    folders = [f for f in os.listdir(lake.path("silver", "a")) if f != "_commits"]
-    assert len(folders) == Lake.KEPT_VERSIONS
-
-
-def test_update_builds_again_when_another_writer_came_first(spark, scratch_dir):
-    lake, other = Lake(spark, scratch_dir), Lake(spark, scratch_dir)
-    lake.write_table(spark.range(1), "state", "n")
-    built = []
-
-    def one_more():
-        built.append(lake.read_table("state", "n").count())
-        if len(built) == 1:
-            other.write_table(spark.range(10), "state", "n")
-        return spark.range(built[-1] + 1)
-
-    lake.update_table(one_more, "state", "n")
-    assert built == [1, 10] and lake.read_table("state", "n").count() == 11
+    assert lake.runs("silver", "a") == [] and not lake.exists("silver", "a")
+    for n in range(1, 5):
+        lake.write_table(spark.range(n), "silver", "a", inputs=f"raw {n}")
+        assert len(lake.runs("silver", "a")) == n and lake.read_table("silver", "a").count() == n
+        assert lake.inputs_of("silver", "a") == f"raw {n}"
+    # A run that stopped before Spark marked it complete counts for nothing.
+    os.remove(lake.runs("silver", "a")[-1].removeprefix("file:") + "/_SUCCESS")
+    assert lake.read_table("silver", "a").count() == 3 and lake.inputs_of("silver", "a") == "raw 3"
