@@ -7,7 +7,7 @@ a few bytes per distinct piece of a block instead of a row per occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +25,24 @@ def unpack(b: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def document_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[list[int], list[bytes | None]]]:
-    """Gather rows of (`doc_id`, binary `text`) into groups of up to `most` bytes; a longer text is a group alone."""
-    ids, texts, held = [], [], 0
+def document_groups(
+    batches: Iterator[pa.RecordBatch], most: int, kind: Callable[[int], bool] = lambda _: False
+) -> Iterator[tuple[list[int], list[bytes | None]]]:
+    """Gather rows of (`doc_id`, binary `text`) into groups of one kind and up to `most` bytes; a longer text is a group
+    alone."""
+    groups: dict[bool, tuple[list[int], list[bytes | None]]] = {}
+    held = {False: 0, True: 0}
     for b in batches:
         for i, t in zip(b.column("doc_id").to_pylist(), b.column("text")):
-            text = t.as_py()
-            if ids and held + len(text or b"") > most:
-                yield ids, texts
-                ids, texts, held = [], [], 0
+            text, k = t.as_py(), kind(i)
+            if k in groups and held[k] + len(text or b"") > most:
+                yield groups.pop(k)
+                held[k] = 0
+            ids, texts = groups.setdefault(k, ([], []))
             ids.append(i)
             texts.append(text)
-            held += len(text or b"")
-    if ids:
-        yield ids, texts
+            held[k] += len(text or b"")
+    yield from groups.values()
 
 
 def ranges(keys: np.ndarray, buckets: int) -> list[tuple[int, slice]]:

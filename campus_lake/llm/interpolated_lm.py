@@ -6,7 +6,11 @@ expectation-maximisation on documents held out from the counts.
 
 The counts never gather in one place. Texts are read once into blocks of documents. Each block asks for the counts
 of its own distinct words and word pairs, dealt by hash to the tasks that add them up, and gets them back. So a word
-that fills a third of the corpus costs one entry per block. Words and pairs are told apart by 64-bit hashes.
+that fills a third of the corpus costs one entry per block. Documents that the weights are learned from have blocks of
+their own, and only these take part in that step.
+
+Words and pairs are told apart by hashes that are longer the larger the corpus: 20 bits more than its tokens need, so
+that about one in a million meets another's count.
 """
 
 from __future__ import annotations
@@ -30,12 +34,17 @@ FOLDS, TEST_FOLD, WEIGHT_FOLD = 7, 2, 3
 # Text per block: larger blocks repeat more words, so they ask for less, but take more memory in a task.
 BLOCK_BYTES = 12_000_000
 # Tokens whose counts one task adds up.
-BUCKET_TOKENS = 500_000
+BUCKET_TOKENS = 2_000_000
+SPARE_BITS = 20
 END = np.uint64(0xA0761D6478BD642F) & ~np.uint64(1)
 # Steps per power of two to which probability ratios are rounded when the weights are learned.
 RATIO_STEPS = 4
 
 
+def _fold(doc_id: int) -> int:
+    return crc32(str(doc_id).encode()) % FOLDS
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents: ids, sizes in tokens, hashes of the distinct words, and all tokens as numbers of these."""
 
@@ -47,25 +56,29 @@ def _blocks(docs: DataFrame) -> DataFrame:
         words = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number)) & ~np.uint64(1)
         words[0] = END
         sizes = np.fromiter(map(len, tokens), np.int32, len(tokens))
+        learned = sizes[[_fold(i) != TEST_FOLD for i in ids]].sum()
         packed = [[pack(a)] for a in (np.array(ids, np.int64), sizes, words, np.concatenate(tokens))]
-        row = [[uuid.uuid4().hex], [int(sizes.sum())], *packed]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in row], ["block", "size", "ids", "sizes", "words", "tokens"])
+        row = [[uuid.uuid4().hex], [_fold(ids[0]) == WEIGHT_FOLD], [int(sizes.sum())], [int(learned)], *packed]
+        names = ["block", "weighs", "size", "learned", "ids", "sizes", "words", "tokens"]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in row], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in document_groups(batches, BLOCK_BYTES):
+        for ids, texts in document_groups(batches, BLOCK_BYTES, lambda i: _fold(i) == WEIGHT_FOLD):
             yield block(ids, texts)
 
-    schema = "block string, size long, ids binary, sizes binary, words binary, tokens binary"
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
+    schema = "block string, weighs boolean, size long, learned long, ids binary, sizes binary, words binary, tokens binary"
+    known = docs.where("doc_id IS NOT NULL")
+    return known.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
 class _Block:
-    """A block's tokens with their folds, and the keys of its distinct words and pairs in ascending order."""
+    """A block's tokens with their folds, and the keys of its distinct words and pairs in ascending order. Keys are hashes
+    without their lowest `cut` bits; the next one tells words from pairs."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, cut: int):
         self.ids, self.sizes = unpack(row["ids"], "i8"), unpack(row["sizes"], "i4")
         words, self.tokens = unpack(row["words"], "u8"), unpack(row["tokens"], "i4").astype(np.int64)
-        self.fold = np.array([crc32(str(i).encode()) % FOLDS for i in self.ids.tolist()])
+        self.fold = np.array([_fold(i) for i in self.ids.tolist()])
         self.token_fold = np.repeat(self.fold, self.sizes)
         # Each text starts after the end of another.
         self.before = np.r_[0, self.tokens[:-1]]
@@ -73,7 +86,7 @@ class _Block:
         a, b = np.divmod(pair, len(words))
         mixed = (words[a] ^ (words[a] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[b]
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-        keys = np.r_[words, mixed | np.uint64(1)]  # words are even, pairs odd
+        keys = np.r_[words >> np.uint64(cut + 1) << np.uint64(1), mixed >> np.uint64(cut) | np.uint64(1)] << np.uint64(cut)
         self.n_words, self.order = len(words), np.argsort(keys)
         self.keys = keys[self.order]
 
@@ -84,55 +97,57 @@ class _Block:
         return np.r_[words, pairs][self.order].astype(np.int32)
 
 
-def _questions(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Per block and key range: the keys with their counts in all training texts and in the weight fold."""
+def _questions(blocks: DataFrame, buckets: int, cut: int) -> DataFrame:
+    """Per block and key range: the keys with their counts in all training texts, and in the weight fold where the block
+    is of it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r.as_py() for b in batches for r in b.to_struct_array()):
-            b = _Block(row)
-            train, held = b.counts(b.token_fold != TEST_FOLD), b.counts(b.token_fold == WEIGHT_FOLD)
+            b = _Block(row, cut)
+            train = b.counts(b.token_fold != TEST_FOLD)
             parts = ranges(b.keys, buckets)
-            steps = [pack(np.diff(b.keys[p], prepend=np.uint64(0))) for _, p in parts]
+            steps = [pack(np.diff(b.keys[p], prepend=np.uint64(0)) >> np.uint64(cut)) for _, p in parts]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([row["block"]] * len(parts)),
+                    pa.array([row["weighs"]] * len(parts)),
                     pa.array([k for k, _ in parts], pa.int32()),
                     pa.array(steps, pa.binary()),
                     pa.array([pack(train[p]) for _, p in parts], pa.binary()),
-                    pa.array([pack(held[p]) for _, p in parts], pa.binary()),
                 ],
-                ["block", "bucket", "keys", "train", "held"],
+                ["block", "weighs", "bucket", "keys", "train"],
             )
 
-    return blocks.mapInArrow(run, "block string, bucket int, keys binary, train binary, held binary")
+    return blocks.mapInArrow(run, "block string, weighs boolean, bucket int, keys binary, train binary")
 
 
 def _answers(questions: DataFrame) -> DataFrame:
-    """Add up each key range and answer every block with the totals of its keys; one row of each range also carries
-    its number of distinct training words."""
+    """Add up each key range and answer every block with the totals of its keys, and those of the weight fold where the
+    block is of it; one row of each range also carries its number of distinct training words."""
 
     def total(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         keys = [np.cumsum(unpack(r["keys"], "u8"), dtype=np.uint64) for r in rows]
         known, at = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = [
-            np.bincount(at, np.concatenate([unpack(r[c], "i4") for r in rows]), len(known)).astype(np.int64)
-            for c in ("train", "held")
-        ]
-        vocabulary = int(((known & np.uint64(1) == 0) & (sums[0] > 0)).sum())
+        n = np.concatenate([unpack(r["train"], "i4") for r in rows])
+        weighs = np.repeat([r["weighs"] for r in rows], list(map(len, keys)))
+        train = np.bincount(at, n, len(known)).astype(np.int64)
+        held = np.bincount(at[weighs], n[weighs], len(known)).astype(np.int64)
+        vocabulary = int(((known & np.uint64(1) == 0) & (train > 0)).sum())
         parts = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table(
             {
                 "block": table["block"],
+                "weighs": table["weighs"],
                 "bucket": table["bucket"],
-                "train": pa.array([pack(sums[0][p]) for p in parts], pa.binary()),
-                "held": pa.array([pack(sums[1][p]) for p in parts], pa.binary()),
+                "train": pa.array([pack(train[p]) for p in parts], pa.binary()),
+                "held": pa.array([pack(held[p]) if r["weighs"] else None for p, r in zip(parts, rows)], pa.binary()),
                 "words": pa.array([vocabulary] + [0] * (len(rows) - 1), pa.int64()),
             }
         )
 
     return questions.groupBy("bucket").applyInArrow(
-        total, "block string, bucket int, train binary, held binary, words long"
+        total, "block string, weighs boolean, bucket int, train binary, held binary, words long"
     )
 
 
@@ -150,15 +165,14 @@ def _band(context: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(context + 1.0)).astype(np.int64)
 
 
-def _ratios(blocks: DataFrame, answers: DataFrame, tokens: int, words: int) -> pd.DataFrame:
+def _ratios(blocks: DataFrame, answers: DataFrame, tokens: int, words: int, cut: int) -> pd.DataFrame:
     """Held-out tokens by context band and rounded log-ratios of both relative frequencies to the uniform share: a
     few thousand rows, whatever the corpus."""
 
     def tally(left: pa.Table, right: pa.Table) -> pa.Table:
-        b = _Block(left.to_pylist()[0])
-        mine = b.token_fold == WEIGHT_FOLD
+        b = _Block(left.to_pylist()[0], cut)
         all_, held = _frequencies(b, right, "train"), _frequencies(b, right, "held")
-        c, before, pair = (x[mine] - y[mine] for x, y in zip(all_, held))
+        c, before, pair = (x - y for x, y in zip(all_, held))
         with np.errstate(divide="ignore", invalid="ignore"):
             steps = [
                 np.where(x > 0, np.rint(np.log2(x / y * (words + 1)) * RATIO_STEPS), -999).astype(np.int64)
@@ -168,7 +182,7 @@ def _ratios(blocks: DataFrame, answers: DataFrame, tokens: int, words: int) -> p
         t = t.group_by(["band", "two", "one"]).aggregate([([], "count_all")])
         return t.rename_columns(["band", "two", "one", "n"])
 
-    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    both = blocks.where("weighs").groupBy("block").cogroup(answers.where("weighs").groupBy("block"))
     rows = both.applyInArrow(tally, "band long, two long, one long, n long")
     return rows.groupBy("band", "two", "one").agg(F.sum("n").alias("n")).toPandas()
 
@@ -193,20 +207,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Tokens are words with A-Z in lower case and one end per text. Documents of the test fold (by the id's CRC-32) are
     scored but not learned from. `base_score` uses add-one word frequencies; `score` is the mixture's base-10 log
-    probability. NULL and empty texts hold the end alone. Repeated rows count and are scored each. An empty table gives an
-    empty result.
+    probability. NULL and empty texts hold the end alone. Repeated rows count and are scored each. Rows without a doc_id
+    belong to no fold and are left out. An empty table gives an empty result.
     """
     shared_root(docs.sparkSession)  # makes sure a checkpoint directory is set
     blocks = _blocks(docs).checkpoint()
-    size = blocks.agg(F.sum("size")).first()[0] or 0
-    answers = _answers(_questions(blocks, 1 + size // BUCKET_TOKENS)).checkpoint()
+    sums = blocks.agg(F.sum("size"), F.sum("learned"), F.sum(F.expr("CASE WHEN weighs THEN size END"))).first()
+    size, tokens, held = (n or 0 for n in sums)
+    cut = max(0, 63 - SPARE_BITS - size.bit_length())
+    answers = _answers(_questions(blocks, 1 + size // BUCKET_TOKENS, cut)).checkpoint()
     words = answers.agg(F.sum("words")).first()[0] or 0
-    folds = blocks.select("ids", "sizes").mapInArrow(_fold_sizes, "train long, held long").agg(F.sum("train"), F.sum("held")).first()
-    tokens, held = folds[0] or 0, folds[1] or 0
-    weights = learn_weights(_ratios(blocks, answers, max(1, tokens - held), words))
+    weights = learn_weights(_ratios(blocks, answers, max(1, tokens - held), words, cut))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        b = _Block(left.to_pylist()[0])
+        b = _Block(left.to_pylist()[0], cut)
         c, before, pair = _frequencies(b, right, "train")
         band = _band(before)
         w = weights[band]
@@ -233,15 +247,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
     return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, schema)
 
 
-def _fold_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        for ids, sizes in zip(b.column("ids").to_pylist(), b.column("sizes").to_pylist()):
-            fold = np.array([crc32(str(i).encode()) % FOLDS for i in unpack(ids, "i8").tolist()])
-            n = unpack(sizes, "i4")
-            counts = [int(n[fold != TEST_FOLD].sum()), int(n[fold == WEIGHT_FOLD].sum())]
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in counts], ["train", "held"])
-
-
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model scores of every document."""
     return score_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))

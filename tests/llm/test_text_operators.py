@@ -152,7 +152,7 @@ def test_suffix_sort_orders_by_bytes():
     data = np.frombuffer(b"banana bandana " * 12, np.uint8)
     text = suffix_dedup.HashedText(data)
     starts = np.arange(len(data))
-    order = suffix_dedup.sorted_suffixes(text, starts, np.zeros(len(data), np.uint64))
+    order = suffix_dedup.sorted_suffixes(suffix_dedup.Suffixes(text, starts), np.zeros(len(data), np.uint64))
     suffixes = [text.data[s : s + 50].tobytes() for s in starts[order]]
     assert suffixes == sorted(suffixes)
 
