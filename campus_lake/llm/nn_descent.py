@@ -24,7 +24,7 @@ from campus_lake.sources.lake import shared_root
 WIDTH = 32  # neighbours kept for each vector
 BEAM = 160  # vectors a query keeps in view
 CELL, CELLINGS = 2000, 10  # vectors in a random cell, and how often all are dealt into cells
-ROUNDS = 6  # of introductions, at most
+SETTLED = 0.01  # share of new links in a round below which the graph is ready
 OFFERS = 8  # best new partners that one introduction offers a vector
 STRIP = 1024  # vectors compared with their whole cell at a time, which bounds the memory of a large cell
 
@@ -106,7 +106,8 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     if first["n"] < 2:
         return nodes.sparkSession.createDataFrame([], "a long, b long, near double")
     links = _top(_meet(_cells(nodes, first["size"], first["n"]), WIDTH).distinct(), "a", "b", WIDTH).checkpoint()
-    for _ in range(ROUNDS):
+    share = 1.0
+    while share >= SETTLED:
         # Popular vectors are known by many; a random WIDTH of those take part, as in the published method.
         w = Window.partitionBy("b").orderBy(F.xxhash64("a", "b"))
         back = links.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= WIDTH)
@@ -118,8 +119,6 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         better = _top(links.withColumn("new", F.lit(0)).union(fresh.withColumn("new", F.lit(1))), "a", "b", WIDTH).checkpoint()
         share = better.agg(F.avg("new")).first()[0]
         links = better.drop("new")
-        if share < 0.01:
-            break
     return links
 
 
@@ -147,14 +146,14 @@ def nearest(vectors: DataFrame, queries, k: int = 20) -> DataFrame:
     `queries`, the k nearest other rows found, by inner product, then smaller id.
 
     Vectors that are NULL, zero, or hold NULL or non-finite numbers take no part, nor do those whose length differs from
-    the most frequent one. Rows of equal vectors are all found; of one repeated row (same id and vector) one counts.
+    the most frequent one, and rows without an id. Rows of equal vectors are all found; of one repeated row (same id and vector) one counts.
     """
     spark = vectors.sparkSession
     shared_root(spark)  # makes sure a checkpoint directory is set
     e = F.col("embedding")
     sound = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(e, lambda x: x != 0)
     kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
-    rows = vectors.select("vec_id", e.cast(kind).alias("embedding")).where(sound)
+    rows = vectors.select("vec_id", e.cast(kind).alias("embedding")).where(sound & F.col("vec_id").isNotNull())
     common = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.where(F.size("embedding") == (common["n"] if common else 0)).dropDuplicates(["vec_id"])
 

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ SECRET_FORMAT = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{20,}|sk-\w{2
 # Words that name a secret when they stand right before it.
 SECRET_NAMES = "password passwd pwd passphrase secret token apikey api_key access_key private_key credential".split()
 NAMED = re.compile(rf"(?i)(?:{'|'.join(SECRET_NAMES)})\W{{0,5}}$")
+# Shorter values count as candidates right after such a word: any text after `=`, letters with digits after `:` or a space.
+SHORT = re.compile(
+    rf"(?i)(?:{'|'.join(SECRET_NAMES)})[\"']?(?:\s?=\s?[\"']?|(?:\s?:\s?|\s)[\"']?(?=[^\s\"',;]*[0-9])(?=[^\s\"',;]*[a-z]))([^\s\"',;<>=]{{4,}})"
+)
+ROOTS = ("pass", "pwd", "secret", "token", "key", "credential")
 ASSIGNED = re.compile(r"[=:]\s?[\"']?$")
 LABELERS = 4
 
@@ -76,6 +82,14 @@ def candidates(text: str, taken: list[Span]) -> list[tuple[int, int, str]]:
     """Code-like strings outside the `taken` spans as (start, end, traits): one letter per labeler (y, n, or - for no
     opinion), then the classifier's features."""
     out = []
+    low = text.lower()
+    if any(r in low for r in ROOTS):
+        for m in SHORT.finditer(text):
+            a, b = m.span(1)
+            if b - a < 12 and not any(x < b and a < y for _, x, y in taken):
+                # Their form says nothing.
+                assigned = "y" if ASSIGNED.search(text[max(0, a - 24) : a]) else "-"
+                out.append((a, b, f"-y{assigned}-00000"))
     for m in CODE.finditer(text):
         w = m[0]
         digits = sum("0" <= c <= "9" for c in w)
@@ -157,17 +171,22 @@ def train_classifier(traits: list[str], counts: list[int]) -> dict[str, float]:
     return dict(zip(traits, (1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))).tolist()))
 
 
+def _secret_traits(seen: DataFrame) -> list[str]:
+    """Votes and features of the candidates that count as secrets, learned from all of them. There are a few thousand
+    combinations at most, and only their tally reaches the driver."""
+    tally = seen.select(F.explode("candidates.traits").alias("t")).groupBy("t").count().orderBy("t").collect()
+    chance = train_classifier([r["t"] for r in tally], [r["count"] for r in tally])
+    return [t for t, p in chance.items() if p > 0.5]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(`doc_id`, `found`): the spans of each text as structs (kind, start, end), in code points, by kind, then start.
 
-    Candidates are tallied by votes and features, of which there are a few thousand combinations at most, and only
-    that tally reaches the driver. NULL and empty texts have no spans; repeated rows are scanned each.
+    NULL and empty texts have no spans; repeated rows are scanned each.
     """
     shared_root(docs.sparkSession)  # makes sure a checkpoint directory is set
     seen = scan(docs).checkpoint()
-    tally = seen.select(F.explode("candidates.traits").alias("t")).groupBy("t").count().orderBy("t").collect()
-    chance = train_classifier([r["t"] for r in tally], [r["count"] for r in tally])
-    secret = [t for t, p in chance.items() if p > 0.5]
+    secret = _secret_traits(seen)
     kept = F.filter("candidates", lambda c: c["traits"].isin(secret))
     more = F.transform(kept, lambda c: F.struct(F.lit("secret").alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
     return seen.select("doc_id", F.concat("base", more).alias("found"))
@@ -175,27 +194,30 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """`docs` with every span replaced by its kind in angle brackets, as in `<email>`; `n_chars`, where there is such a
-    column, is counted anew. Rows without personal data are unchanged, a NULL text included."""
-    found = find_personal_data(docs).where(F.size("found") > 0).dropDuplicates(["doc_id"])
+    column, is counted anew. Rows without personal data are unchanged, a NULL text included. Every row is redacted by its
+    own text, whatever its doc_id."""
+    secret = set(_secret_traits(scan(docs)))
 
     @F.pandas_udf("string")
-    def clean(texts, spans):
-        def one(text: str | None, found) -> str | None:
-            if text is None or found is None:
+    def clean(texts: pd.Series) -> pd.Series:
+        def one(text: str | None) -> str | None:
+            if not text:
                 return text
+            spans = base_spans(text)
+            spans += [("secret", a, b) for a, b, traits in candidates(text, spans) if traits in secret]
             out, at = [], 0
-            for s in sorted(found, key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= at:
-                    out += [text[at : s["start"]], f"<{s['kind']}>"]
-                at = max(at, s["end"])
+            for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+                if start >= at:
+                    out += [text[at:start], f"<{kind}>"]
+                at = max(at, end)
             return "".join([*out, text[at:]])
 
-        return texts.combine(spans, one)
+        return texts.map(one)
 
-    both = docs.join(found.select(F.col("doc_id").alias("_id"), "found"), F.col("doc_id") == F.col("_id"), "left")
-    new = both.withColumn("text", F.when(F.col("found").isNotNull(), clean("text", "found")).otherwise(F.col("text")))
+    new = docs.withColumns({"text": clean("text"), "_old": F.col("text")})
     if "n_chars" in docs.columns:
-        new = new.withColumn("n_chars", F.when(F.col("found").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        changed = ~F.col("text").eqNullSafe(F.col("_old"))
+        new = new.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return new.select(*docs.columns)
 
 

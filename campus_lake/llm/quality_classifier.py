@@ -24,7 +24,7 @@ from campus_lake.sources.lake import shared_root
 TRAINING_DOCS = 20_000
 # A word marks toxic documents if it lies in such a share of the labelled ones (and in 3 at least), this many times as
 # often as in others.
-TOXIC_SHARE, TOXIC_LIFT, TOXIC_WORDS = 0.02, 20.0, 1000
+TOXIC_SHARE, TOXIC_LIFT = 0.02, 20.0
 # Up to so many paths, their priors (some bytes each) are broadcast; beyond, they are joined by shuffle.
 BROADCAST_PATHS = 100_000
 
@@ -65,7 +65,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarr
 
 
 def toxic_words(labelled: DataFrame) -> list[str]:
-    """Words that mark toxic documents, from a bounded set of labelled ones (`text`, `toxic`)."""
+    """Words that mark toxic documents, from a bounded set of labelled ones (`text`, `toxic`). Each lies in a fiftieth of
+    the toxic ones, so there are at most 50 times as many as an average one holds."""
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\s\p{Punct}]+"))
     totals = labelled.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     toxic, rest = totals["t"] or 0, totals["n"] - (totals["t"] or 0)
@@ -73,7 +74,7 @@ def toxic_words(labelled: DataFrame) -> list[str]:
     counts = seen.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     lift = (F.col("t") / max(1, toxic)) / ((F.col("c") + 0.5) / max(1, rest))
     marked = counts.where((F.col("t") >= max(3, TOXIC_SHARE * toxic)) & (lift > TOXIC_LIFT)).orderBy(F.desc("t"), "word")
-    return [r["word"] for r in marked.limit(TOXIC_WORDS).collect()]
+    return [r["word"] for r in marked.collect()]
 
 
 def _evidence(docs: DataFrame, marks: list[str], host: str, path: str) -> DataFrame:

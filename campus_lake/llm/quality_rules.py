@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 
-# Very frequent function words of English, German, French and Spanish.
+# Very frequent function words of English, German, French and Spanish, and the codes of these languages.
 STOP_WORDS = (
     "the of and to in is that it for was with der die und das den des nicht le la les de et un une est "
     "que en el los las por con para"
 ).split()
+ANY_CASE = [v for w in STOP_WORDS for v in (w, w.capitalize(), w.upper())]
+LANGUAGES = ("en", "de", "fr", "es")
+# The first letter after the Latin ones.
+OTHER_SCRIPT = "\u0370"
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,7 @@ RATIOS = {
     "chars_per_word": _share("word_chars", "n_words"),
     "symbols_per_word": _share("n_symbols", "n_words"),
     "exclamations_per_word": _share("_shouts", "n_words"),
-    "stop_word_share": _share("_stops", "n_words"),
+    "stop_word_share": "CASE WHEN _known THEN " + _share("_stops", "n_words") + " END",
     "dup_line_share": _share("n_dup_lines", "_n_lines"),
     "repeat_pct": "100 * " + _share("n_repeat_words", "n_words"),
 }
@@ -106,12 +110,17 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs of anything but ASCII white space. A NULL or empty text has no words and counts of zero.
     Columns of `docs` that carry a measure's name are replaced.
+
+    `stop_word_share` is NULL, and no rule fails on it, where the stop words of a text's language aren't known: where
+    `lang` names another one or, without `lang`, most words start in another script than Latin.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     body = F.btrim(whole, F.lit(SPACES))
     lines = F.filter(F.split(whole, "\n", -1), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     d = docs.withColumn("_words", F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, "[ \\t-\\r]+")))
     d = d.withColumns({"_lines": lines, "_mask": F.expr("shiftleft(1L, length(bin(size(_words)))) - 1")})
+    language = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    named = F.lower(F.substring(language.cast("string"), 1, 2)).isin(*LANGUAGES)
     counts = {
         "n_words": F.size("_words"),
         "word_chars": F.length(F.array_join("_words", "")),
@@ -119,13 +128,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": _repeated_windows("_words", "_mask"),
         "_shouts": F.length(whole) - F.length(F.replace(whole, F.lit("!"), F.lit(""))),
-        "_stops": F.size(F.filter("_words", lambda x: x.isin(*STOP_WORDS))),
+        "_stops": F.size(F.filter("_words", lambda x: x.isin(*ANY_CASE))),
         "_n_lines": F.size("_lines"),
+        "_known": F.coalesce(named, 2 * F.size(F.filter("_words", lambda x: x >= OTHER_SCRIPT)) <= F.size("_words")),
     }
     # A generator of one row keeps later filters from being pushed below the measures, which would compute them twice.
-    measures = F.inline(F.array(F.struct(*[c.cast("long").alias(name) for name, c in counts.items()])))
+    measures = F.inline(F.array(F.struct(*[c.cast("boolean" if name == "_known" else "long").alias(name) for name, c in counts.items()])))
     kept = [c for c in docs.columns if c not in counts and c not in RATIOS]
-    return d.select(*kept, measures).withColumns({name: F.expr(e) for name, e in RATIOS.items()}).drop("_shouts", "_stops", "_n_lines")
+    return d.select(*kept, measures).withColumns({name: F.expr(e) for name, e in RATIOS.items()}).drop("_shouts", "_stops", "_n_lines", "_known")
 
 
 def failed(rules: tuple[Rule, ...]) -> Column:
@@ -148,5 +158,5 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[Rule, ..
 
 def document_quality(spark, sf_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return judge(docs).drop("text")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    return judge(docs).drop("text", "lang")
