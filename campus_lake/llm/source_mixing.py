@@ -51,7 +51,7 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None, epochs: f
     if weights is None:
         sizes = sizes.withColumn("_weight", F.pow(F.col("_size"), TEMPERATURE))
     else:
-        given = docs.sparkSession.createDataFrame(list(weights.items()), "_source string, _weight double")
+        given = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "_source string, _weight double")
         sizes = sizes.join(given, sizes["_source"].eqNullSafe(given["_source"]), "left").select(
             sizes["_source"], "_size", F.coalesce("_weight", F.lit(0.0)).alias("_weight")
         )

@@ -60,6 +60,28 @@ WORD_RULES = tuple(
 )
 
 
+def site_rule_table(rules: DataFrame) -> DataFrame:
+    """Site rules from a table of any size: `name` (`host/path`, as for `site_rule`) and `verdict`. Rows without a name are
+    left out; of repeated names the greatest verdict counts."""
+    split = F.split(F.lower("at"), TOKEN_BREAK)
+    whole = F.when(F.regexp_like("name", F.lit("[^A-Za-z0-9]$")), split).otherwise(F.slice(split, 1, F.size(split) - 1))
+    tokens = F.filter(whole, lambda t: t != "")
+    return (
+        rules.where("name IS NOT NULL")
+        .groupBy("name")
+        .agg(F.max("verdict").alias("verdict"))
+        .withColumn("at", F.when(F.contains("name", F.lit("/")), F.col("name")).otherwise(F.concat("name", F.lit("/"))))
+        .select(
+            "name",
+            "verdict",
+            F.concat(F.lit(r"^(?:[^/]*\.)?\Q"), "at", F.lit(r"\E")).alias("pattern"),
+            F.length("name").alias("rank"),
+            F.lit(True).alias("listed"),
+            F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit(""))).alias("tokens"),
+        )
+    )
+
+
 def host_of(url: Column) -> Column:
     """After the first `://` up to `/`, `?`, `#` or the end, with A-Z lower-cased; empty without `://` or for NULL."""
     return F.translate(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")), UPPER, LOWER)
@@ -75,22 +97,25 @@ def _tokens(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower(text), TOKEN_BREAK)))
 
 
-def _indexed(spark: SparkSession, rules: Iterable[UrlRule], seen: DataFrame) -> DataFrame:
+def _indexed(spark: SparkSession, rules: Iterable[UrlRule] | DataFrame, seen: DataFrame) -> DataFrame:
     """Rules with the token that fewest of the `seen` URL tokens equal."""
-    rows = [(r.name, r.verdict, r.pattern, r.rank, r.listed, list(r.tokens) or [""]) for r in rules]
-    table = spark.createDataFrame(rows, "name string, verdict string, pattern string, rank int, listed boolean, tokens array<string>")
+    table, small = rules, lambda df: df
+    if not isinstance(rules, DataFrame):
+        rows = [(r.name, r.verdict, r.pattern, r.rank, r.listed, list(r.tokens) or [""]) for r in rules]
+        table = spark.createDataFrame(rows, "name string, verdict string, pattern string, rank int, listed boolean, tokens array<string>")
+        small = F.broadcast
     table = table.select("*", F.explode("tokens").alias("token")).drop("tokens")
-    counts = seen.join(F.broadcast(table.select("token").distinct()), "token").groupBy("token").count()
+    counts = seen.join(small(table.select("token").distinct()), "token").groupBy("token").count()
     rare = table.join(counts, "token", "left").groupBy("name", "verdict", "pattern", "rank", "listed")
-    return rare.agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token"))
+    return small(rare.agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token")))
 
 
-def judge_urls(urls: DataFrame, rules: Iterable[UrlRule], url: str = "url") -> DataFrame:
+def judge_urls(urls: DataFrame, rules: Iterable[UrlRule] | DataFrame, url: str = "url") -> DataFrame:
     """Add `host`, `path`, `rule` (the winning site rule or NULL), `word_rule` (the word that decided where no
     site rule fits, or NULL) and `verdict` (`allow` where nothing fits).
 
-    Distinct URLs are judged once, however often they are repeated. The rule list comes from the caller as
-    plain objects, so its size is the caller's own and it may be broadcast. NULL, malformed and empty URLs
+    Distinct URLs are judged once, however often they are repeated. Rules given as plain objects fit the caller's memory
+    and are broadcast; a table of rules (see `site_rule_table`) may have any size and meets the URLs by token. NULL, malformed and empty URLs
     have empty host and path and are allowed. Columns of `urls` with these names are replaced.
     """
     spark = urls.sparkSession
@@ -98,7 +123,7 @@ def judge_urls(urls: DataFrame, rules: Iterable[UrlRule], url: str = "url") -> D
     u = known.select(F.col(url).alias("_url")).where(F.col("_url").isNotNull()).distinct()
     u = u.withColumn("_at", F.concat(host_of(F.col("_url")), path_of(F.col("_url"))))
     tokens = u.select("_url", "_at", F.explode(_tokens(F.col("_at"))).alias("token"))
-    fits = tokens.join(F.broadcast(_indexed(spark, rules, tokens)), "token").where(F.regexp_like("_at", F.col("pattern")))
+    fits = tokens.join(_indexed(spark, rules, tokens), "token").where(F.regexp_like("_at", F.col("pattern")))
     best = fits.groupBy("_url").agg(
         F.min_by(F.struct("name", "verdict", "listed"), F.struct(-F.col("rank"), "name")).alias("_won")
     )
