@@ -12,14 +12,13 @@ from campus_lake.jobs.context import RunContext
 from campus_lake.operators.dedupe import dedupe, snapshot_order
 from campus_lake.operators.history import snapshot_diff as diff_snapshots
 from campus_lake.operators.history import version_history
-from campus_lake.operators.relational import union_parts
 from campus_lake.operators.snapshots import current_state, latest_snapshot as newest_snapshot, newest_rows, run_times
 from campus_lake.plans import analytics as A
 from campus_lake.plans import followup as U
 from campus_lake.plans import forecast
 from campus_lake.plans import lookups as L
 from campus_lake.plans import marts as M
-from campus_lake.plans import people, planning
+from campus_lake.plans import insights, people, planning
 from campus_lake.plans import quality as Q
 from campus_lake.plans import silver as S
 from campus_lake.plans import snapshots as SN
@@ -273,30 +272,6 @@ def student_retention(spark: SparkSession, raw_root: str) -> DataFrame:
     return U.student_retention(S.clean_enrolments(_raw(spark, raw_root)["inscriptions"]))
 
 
-def risk_changes(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Students whose risk level changed, appeared or ended from one extraction run to the next."""
-    ctx = RunContext.create(spark, raw_root)
-    tables = {t: ctx.raw[t] for t in ("etudiants", "notes", "absences")}
-    times = {t: run_times(df) for t, df in tables.items()}
-
-    def scores(run: int) -> DataFrame:
-        def landed(t: str) -> DataFrame:
-            last = times[t][:run][-1:]
-            return tables[t].where(F.col("extracted_at") <= F.lit(last[0]).cast("timestamp_ntz")) if last else tables[t]
-
-        risk = M.student_risk(
-            S.clean_students(landed("etudiants")),
-            M.student_grade_stats(S.clean_grades(landed("notes"))),
-            M.student_absence_stats(S.clean_absences(landed("absences"))),
-            ordered=False,
-        )
-        return risk.select(F.lit(run).alias("run"), "matricule", "niveau_risque", "score_risque")
-
-    runs = range(1, max(1, *map(len, times.values())) + 1)
-    ctx.lake.write_table(union_parts([scores(r) for r in runs]), "gold_work", "risk_by_run")
-    return U.risk_changes(ctx.lake.read_table("gold_work", "risk_by_run"))
-
-
 def dropped_records(spark: SparkSession, raw_root: str) -> DataFrame:
     """Records deleted at the source, for every raw table."""
     raw = _raw(spark, raw_root)
@@ -317,8 +292,12 @@ def course_clashes(spark: SparkSession, raw_root: str, year: str = policy.DEFAUL
 
 def predict_final_grades(spark: SparkSession, raw_root: str, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR) -> DataFrame:
     """Expected final grade of every student and course of an academic year, to warn of likely failures."""
-    raw = _raw(spark, raw_root)
-    return forecast.predict_final_grades(S.clean_grades(raw["notes"]), S.clean_enrolments(raw["inscriptions"]), year)
+    ctx = RunContext.create(spark, raw_root)
+    # The learning steps read the grades several times: they are cleaned once.
+    columns = ["etudiant_id", "cours_id", "annee_academique", "note_finale"]
+    ctx.lake.write_table(S.clean_grades(ctx.raw["notes"]).select(*columns), "gold_work", "final_grades")
+    grades = ctx.lake.read_table("gold_work", "final_grades")
+    return forecast.predict_final_grades(grades, S.clean_enrolments(ctx.raw["inscriptions"]), year)
 
 
 def column_profile(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -372,3 +351,25 @@ def course_bundles(
 def anonymous_students(spark: SparkSession, raw_root: str, k: int = 5) -> DataFrame:
     """Student records in which each shares department, year of study and birth range with at least k - 1 others."""
     return people.anonymous_students(S.clean_students(_raw(spark, raw_root)["etudiants"]), k)
+
+
+def enrolment_cube(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Enrolments by department, level and academic year, with all subtotals."""
+    raw = _raw(spark, raw_root)
+    return insights.enrolment_cube(S.clean_enrolments(raw["inscriptions"]), S.clean_students(raw["etudiants"]))
+
+
+def dropout_curve(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The chance of still studying after each year, per department."""
+    raw = _raw(spark, raw_root)
+    return insights.dropout_curve(S.clean_enrolments(raw["inscriptions"]), S.clean_students(raw["etudiants"]))
+
+
+def course_influence(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Courses ranked by where their students go next."""
+    return insights.course_influence(S.clean_enrolments(_raw(spark, raw_root)["inscriptions"]))
+
+
+def absence_shifts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Weeks in which a course's absence level changed."""
+    return insights.absence_shifts(S.clean_absences(_raw(spark, raw_root)["absences"]))

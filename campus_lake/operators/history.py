@@ -39,15 +39,15 @@ def version_history(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Slowly changing history: one row per version of each id with its validity interval over the runs.
 
     Consecutive runs holding equal content form one version; a run without the id ends it. `valid_to` is
-    the run after the version's last run (NULL when that is the newest run). Windows are partitioned by id,
-    and each id has at most one row per run, so no task holds more than one id's run count.
+    the run after the version's last run (NULL when that is the newest run). Rows are dealt out by id once: copies
+    (equal id and run) are dropped and versions told apart within it, and no id has more rows than there are runs.
     """
     runs = df.select(SNAPSHOT).distinct()
     run_index = runs.select(
         F.col(SNAPSHOT).alias("__run"),
         F.row_number().over(Window.orderBy(SNAPSHOT)).alias("__idx"),
     )
-    rows = df.dropDuplicates()
+    rows = df.repartition(id_col).dropDuplicates([id_col, SNAPSHOT])
     indexed = rows.join(F.broadcast(run_index), rows[SNAPSHOT] == run_index["__run"], "inner")
     by_id = Window.partitionBy(id_col).orderBy("__idx")
     content = _content(df, id_col)
