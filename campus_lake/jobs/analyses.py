@@ -373,3 +373,15 @@ def course_influence(spark: SparkSession, raw_root: str) -> DataFrame:
 def absence_shifts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Weeks in which a course's absence level changed."""
     return insights.absence_shifts(S.clean_absences(_raw(spark, raw_root)["absences"]))
+
+
+def assign_rooms(spark: SparkSession, raw_root: str, year: str = policy.DEFAULT_SCHOLARSHIP_YEAR) -> DataFrame:
+    """A room with enough seats for every session of the current timetable, moving sessions only where needed."""
+    raw = _raw(spark, raw_root)
+    return planning.assign_rooms(
+        current_state(raw["emplois_du_temps"]),
+        current_state(raw["salles"]),
+        S.clean_courses(raw["cours"]),
+        S.clean_enrolments(raw["inscriptions"]),
+        year,
+    )

@@ -198,6 +198,16 @@ def event_attendance(events: DataFrame) -> DataFrame:
     )
 
 
+def students_per_code(courses: DataFrame, enrolments: DataFrame, year: str) -> DataFrame:
+    """(`__code`, `__students`): distinct students of one year enrolled in the clean courses of each code."""
+    return (
+        enrolments.where((F.col("annee_academique") == year) & F.col("etudiant_id").isNotNull())
+        .join(courses.select(F.col("id").alias("cours_id"), F.col("code").alias("__code")), "cours_id")
+        .groupBy("__code")
+        .agg(F.count_distinct("etudiant_id").alias("__students"))
+    )
+
+
 def room_occupancy(
     timetable: DataFrame,
     rooms: DataFrame,
@@ -210,12 +220,7 @@ def room_occupancy(
     Students are counted per course code and sessions per room, week and code before they meet, so a course that most
     students take is one row. Courses can share a code; a student of several counts once.
     """
-    expected = (
-        enrolments.where((F.col("annee_academique") == year) & F.col("etudiant_id").isNotNull())
-        .join(courses.select(F.col("id").alias("cours_id"), F.col("code").alias("__code")), "cours_id")
-        .groupBy("__code")
-        .agg(F.count_distinct("etudiant_id").alias("__students"))
-    )
+    expected = students_per_code(courses, enrolments, year)
     seats = rooms.groupBy(normalize_upper("nom").alias("__room")).agg(F.max_by("capacite", "id").alias("capacite"))
     timed = timed_sessions(timetable.withColumns({"semaine": F.lit(1), "jour": F.lit("")})).select(
         "id", (F.col("__end") - F.col("__start")).alias("__minutes")

@@ -80,3 +80,51 @@ def test_bundles_equal_full_enumeration(spark, seed, shared, least):
     assert {tuple(r["cours"]): r["nb_etudiants"] for r in got} == closed_by_enumeration(baskets, least, 3)
     assert all(r["nb_cours"] == len(r["cours"]) for r in got)
     assert len(got) == len({tuple(r["cours"]) for r in got})
+
+
+def check_rooms(rows, rooms):
+    def minutes(t):
+        return int(t[:2]) * 60 + int(t[3:])
+
+    timed = [r for r in rows if r["semaine"] is not None and r["jour"] is not None and all(t and len(t) == 5 and t[2] == ":" for t in (r["heure_debut"], r["heure_fin"]))]
+    timed = [r for r in timed if minutes(r["heure_debut"]) < minutes(r["heure_fin"])]
+    assert all(r["salle"] is None for r in rows if r not in timed)
+    days = defaultdict(list)
+    for r in timed:
+        days[r["semaine"], r["jour"]].append(r)
+    for day in days.values():
+        for r in day:
+            over = [o for o in day if o["id"] != r["id"] and minutes(o["heure_debut"]) < minutes(r["heure_fin"]) and minutes(r["heure_debut"]) < minutes(o["heure_fin"])]
+            taken = {o["salle"] for o in over}
+            fitting = {n for n, seats in rooms.items() if seats >= r["nb_attendus"]}
+            assert r["salle"] in fitting - taken if r["salle"] else fitting <= taken
+            if r["salle_actuelle"] in fitting - {o["salle_actuelle"] for o in over}:
+                assert r["salle"] == r["salle_actuelle"]
+
+
+def test_rooms_of_the_test_tables(spark):
+    d = scale_dir("odd")
+    found = duck(d).execute(
+        """SELECT upper(trim(nom)), arg_max_null(capacite, id), arg_max_null(disponible, id) FROM salles
+        WHERE extracted_at = (SELECT max(extracted_at) FROM salles) GROUP BY 1"""
+    ).fetchall()
+    rooms = {n: seats for n, seats, open_ in found if seats is not None and open_ is not False}
+    rows = J.assign_rooms(spark, d).collect()
+    assert len(rows) == len({r["id"] for r in rows}) > 0
+    check_rooms(rows, rooms)
+
+
+def test_crowded_day(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(120):
+        a = rng.randint(8, 17)
+        rows.append((i, rng.choice("ABC"), rng.choice(["r1", "R2 ", "r3", None, "x"]), 1, "Lundi", f"{a:02}:00", f"{a + rng.randint(0, 2):02}:30"))
+    rows += [(200, "A", "r1", None, "Lundi", "08:00", "09:00"), (201, "A", "r1", 1, "Lundi", "8h00", "09:00")]
+    timetable = spark.createDataFrame(rows, "id long, cours_code string, salle string, semaine long, jour string, heure_debut string, heure_fin string")
+    rooms = spark.createDataFrame([(1, "R1", 1, True), (2, "r2", 3, None), (3, "R3", 9, True), (4, "R4", 99, False), (5, "R5", None, True)], "id long, nom string, capacite long, disponible boolean")
+    courses = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "id long, code string")
+    enrolments = spark.createDataFrame([(s, c, "2024-2025") for c, n in ((1, 1), (2, 3), (3, 12)) for s in range(n)], SCHEMA)
+    got = planning.assign_rooms(timetable, rooms, courses, enrolments).collect()
+    assert len(got) == len(rows)
+    check_rooms(got, {"R1": 1, "R2": 3, "R3": 9})
