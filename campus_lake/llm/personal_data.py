@@ -9,7 +9,6 @@ the resulting probabilities train a logistic classifier that decides on every ca
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
