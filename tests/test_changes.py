@@ -71,4 +71,5 @@ def test_risk_and_mart_changes_equal_rebuilt_states(spark, scratch_dir):
 
 def test_history_deals_rows_out_by_id_once(spark):
     plan = plan_of(version_history(RawTables(spark, scale_dir("sf0.001"))["etudiants"]))
-    assert plan.split("\n\n")[0].count("Exchange hashpartitioning") + plan.count("Arguments: hashpartitioning(id") <= 2
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line and "hashpartitioning(extracted_at" not in line]
+    assert len(dealt) == 1 and "hashpartitioning(id#" in dealt[0]

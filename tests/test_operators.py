@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from campus_lake.operators.joins import join_splitting_hot_keys
+from campus_lake.operators.joins import find_orphans, join_splitting_hot_keys
 from campus_lake.operators.relational import (
     histogram,
     require_between,
@@ -15,6 +15,8 @@ from campus_lake.operators.relational import (
 )
 from pyspark.sql import functions as F
 
+from tests.compare import plan_of
+
 ROWS = [(1, "a", 10.0, True), (2, "", None, False), (3, None, 20.0, None), (4, "b", 0.0, False)]
 DDL = "id INT, s STRING, x DOUBLE, f BOOLEAN"
 
@@ -73,3 +75,14 @@ def test_hot_key_join_equals_a_plain_join(spark):
         got = sorted(tuple(r) for r in joined.select("fid", "k", "label").collect())
         want = sorted(tuple(r) for r in fact.join(dim, "k", how).select("fid", "k", "label").collect())
         assert got == want, how
+
+
+def test_orphans_are_looked_up_by_distinct_key(spark):
+    child = spark.createDataFrame([(i, [1, 2, None, 9][i % 4]) for i in range(40)], "id int, parent int")
+    parent = spark.createDataFrame([(1,), (2,), (2,)], "id int")
+    found = find_orphans(child, "parent", parent)
+    assert sorted(r["id"] for r in found.collect()) == list(range(3, 40, 4))
+    # What meets the parents is grouped by key first.
+    lines = plan_of(found).split("\n\n")[0].splitlines()
+    anti = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+    assert "HashAggregate" in " ".join(lines[anti : anti + 4])
