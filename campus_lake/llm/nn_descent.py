@@ -2,8 +2,12 @@
 
 The graph is a table of links (`a`, `b`, `near`), the best WIDTH found so far for each vector. It starts from exact
 neighbours within random cells. Each round introduces the neighbours of every vector, in both directions, to one
-another, and keeps the links that beat what they had. A query then walks the graph: it looks up the neighbours of the
-closest vectors it knows until those of all of them are known.
+another, and keeps the links that beat what they had. Neighbours that have met before are not compared again: a pair
+needs a link that is new. A query then walks the graph: it looks up the neighbours of the closest vectors it knows until
+those of all of them are known.
+
+Links and walks are worked out in homes, groups of vectors that lie close together. Their neighbours are mostly the
+same, so a vector travels once to each home that needs it, not once for every link.
 
 Equal vectors are one node of the graph. Links, walks and the final order all compare the vectors as they are given, in
 double precision: neighbours within a group of near copies differ by less than a rounded copy would keep.
@@ -24,6 +28,7 @@ from campus_lake.sources.lake import shared_root
 WIDTH = 32  # neighbours kept for each vector
 BEAM = 160  # vectors a query keeps in view
 CELL, CELLINGS = 2000, 10  # vectors in a random cell, and how often all are dealt into cells
+HOME = 500  # vectors in a home
 SETTLED = 0.01  # share of new links in a round below which the graph is ready
 OFFERS = 8  # best new partners that one introduction offers a vector
 STRIP = 1024  # vectors compared with their whole cell at a time, which bounds the memory of a large cell
@@ -39,11 +44,22 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
 
 
+def _best(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The WIDTH nearest distinct partners of each `a`."""
+    order = np.lexsort((b, a))
+    order = order[np.r_[True, (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)]] if len(a) else order
+    order = order[np.lexsort((-near[order], a[order]))]
+    first = np.flatnonzero(np.diff(a[order], prepend=-1))
+    place = np.arange(len(order)) - np.repeat(first, np.diff(np.r_[first, len(order)]))
+    order = order[place < WIDTH]
+    return a[order], b[order], near[order]
+
+
 def _introduce(limit: int):
-    """Pair up rows (`cell`, `id`, `v`, `worst`) that share a cell; rows arrive sorted by cell. Each vector is offered its
-    `limit` nearest partners in the cell, if nearer than its worst link."""
+    """Pair up rows (`cell`, `id`, `v`) that share a cell; rows arrive sorted by cell. Each vector is offered its `limit`
+    nearest partners in the cell."""
 
-    def offers(cell: np.ndarray, ids: np.ndarray, v: np.ndarray, worst: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def offers(cell: np.ndarray, ids: np.ndarray, v: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = []
         cuts = np.flatnonzero(cell[1:] != cell[:-1]) + 1
         for s, e in zip(np.r_[0, cuts], np.r_[cuts, len(cell)]):
@@ -56,7 +72,7 @@ def _introduce(limit: int):
                 near[ids[at:to, None] == ids[None, s:e]] = -np.inf
                 best = np.argpartition(-near, n - 1, axis=1)[:, :n]
                 value = np.take_along_axis(near, best, 1)
-                row, col = np.nonzero(value > worst[at:to, None])
+                row, col = np.nonzero(value > -np.inf)
                 found.append((ids[at:to][row], ids[s:e][best[row, col]], value[row, col]))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "near"])
@@ -66,7 +82,7 @@ def _introduce(limit: int):
         for b in batches:
             if not b.num_rows:
                 continue
-            cols = [b["cell"].to_numpy(), b["id"].to_numpy(), _matrix(b["v"]), b["worst"].to_numpy()]
+            cols = [b["cell"].to_numpy(), b["id"].to_numpy(), _matrix(b["v"])]
             kept = cols if kept is None else [np.concatenate(c) for c in zip(kept, cols)]
             end = int(np.searchsorted(kept[0], kept[0][-1]))
             yield from offers(*[c[:end] for c in kept]) if end else ()
@@ -77,27 +93,64 @@ def _introduce(limit: int):
     return run
 
 
-def _meet(members: DataFrame, limit: int) -> DataFrame:
-    return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_introduce(limit), "a long, b long, near double")
-
-
-def _cells(nodes: DataFrame, size: int, count: int) -> DataFrame:
-    """Deal all vectors into random cells, CELLINGS times: by the side of random planes on which they lie, and by hash
-    where more than CELL remain together."""
-    bits = int(max(0, np.ceil(np.log2(max(1, count) / CELL))))
-    planes = np.random.default_rng(0).standard_normal((size, CELLINGS * bits))
+def _cells(nodes: DataFrame, size: int, count: int, most: int, times: int = 1) -> DataFrame:
+    """Deal `count` vectors into random cells of about `most`, a number of times: by the side of random planes on which
+    they lie, and by hash where many more remain together. Returns (`cell`, `id`, `v`)."""
+    bits = int(max(0, np.ceil(np.log2(max(1, count) / most))))
+    planes = np.random.default_rng(0).standard_normal((size, times * bits))
 
     def side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             v = _matrix(b["v"])
-            sides = (v @ planes > 0).reshape(len(v), CELLINGS, bits)
-            keys = sides @ (1 << np.arange(bits, dtype=np.int64)) * CELLINGS + np.arange(CELLINGS)
+            sides = (v @ planes > 0).reshape(len(v), times, bits)
+            keys = sides @ (1 << np.arange(bits, dtype=np.int64)) * times + np.arange(times)
             yield pa.RecordBatch.from_arrays([b["id"], b["v"], pa.array(list(keys), pa.list_(pa.int64()))], ["id", "v", "keys"])
 
     dealt = nodes.mapInArrow(side, f"id long, v {nodes.schema['v'].dataType.simpleString()}, keys array<long>").select("id", "v", F.explode("keys").alias("key"))
-    sizes = dealt.groupBy("key").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts"))
+    sizes = dealt.groupBy("key").agg(F.ceil(F.count("*") / (2 * most)).alias("parts"))
     part = F.pmod(F.xxhash64("id", "key"), F.col("parts"))
-    return dealt.join(sizes, "key").select(F.xxhash64("key", part).alias("cell"), "id", "v", F.lit(float("-inf")).alias("worst"))
+    return dealt.join(sizes, "key").select(F.xxhash64("key", part).alias("cell"), "id", "v")
+
+
+def _meet(vectors: pa.Table, members: pa.Table) -> pa.Table:
+    """Introduce the members of each cell of a home to one another, unless both were there before. Each is offered its
+    OFFERS nearest partners in the cell, if nearer than its worst link."""
+    ids, v, worst = vectors["id"].to_numpy(), _matrix(vectors["v"].combine_chunks()), vectors["worst"].to_numpy()
+    by_id = np.argsort(ids)
+    at = by_id[np.searchsorted(ids, members["id"].to_numpy(), sorter=by_id)]
+    cell, fresh = members["cell"].to_numpy(), members["fresh"].to_numpy()
+    # Two vectors that know each other share both their cells twice; one such row is enough.
+    order = np.lexsort((~fresh, at, cell))
+    order = order[np.r_[True, (np.diff(cell[order]) != 0) | (np.diff(at[order]) != 0)]]
+    at, fresh = at[order], fresh[order]
+    first = np.flatnonzero(np.r_[True, np.diff(cell[order]) != 0])
+    sizes = np.diff(np.r_[first, len(at)])
+    wide = int(sizes.max())
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for some in np.array_split(np.arange(len(first)), 1 + len(first) * wide * max(wide, v.shape[1]) // 2_000_000):
+        if wide < 2 or not len(some):
+            continue
+        seat = np.arange(wide)
+        taken = seat < sizes[some, None]
+        row = np.where(taken, first[some, None] + seat, 0)
+        who, new = at[row], fresh[row] & taken
+        near = v[who] @ v[who].transpose(0, 2, 1)
+        apart = taken[:, :, None] & taken[:, None] & (new[:, :, None] | new[:, None]) & (seat[:, None] != seat)
+        near[~apart] = -np.inf
+        n = min(OFFERS, wide - 1)
+        best = np.argpartition(-near, n - 1, axis=2)[:, :, :n]
+        value = np.take_along_axis(near, best, 2)
+        i, j, k = np.nonzero(value > worst[who][:, :, None])
+        found.append((who[i, j], who[i, best[i, j, k]], value[i, j, k]))
+    a, b, near = _best(*map(np.concatenate, zip(*found)))
+    return pa.table({"a": ids[a], "b": ids[b], "near": near})
+
+
+def _merge(links: DataFrame) -> DataFrame:
+    """The WIDTH nearest links of each vector, one for each partner. `known` links are from an earlier round, and those
+    that took part in one have `met` the neighbours of that time."""
+    once = links.repartition("a").groupBy("a", "b").agg(F.max("near").alias("near"), F.max("met").alias("met"), F.max("known").alias("known"))
+    return _top(once, "a", "b", WIDTH).checkpoint()
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
@@ -105,40 +158,53 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     first = nodes.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("size")).first()
     if first["n"] < 2:
         return nodes.sparkSession.createDataFrame([], "a long, b long, near double")
-    links = _top(_meet(_cells(nodes, first["size"], first["n"]), WIDTH).distinct(), "a", "b", WIDTH).checkpoint()
-    share = 1.0
+    new = {"met": F.lit(False), "known": F.lit(False)}
+    cells = _cells(nodes, first["size"], first["n"], CELL, CELLINGS).repartition("cell").sortWithinPartitions("cell")
+    links = _merge(cells.mapInArrow(_introduce(WIDTH), "a long, b long, near double").withColumns(new))
+    homes = _cells(nodes, first["size"], first["n"], HOME).select(F.col("id").alias("cell"), F.col("cell").alias("home")).checkpoint()
+    share, turn = 1.0, 0
     while share >= SETTLED:
-        # Popular vectors are known by many; a random WIDTH of those take part, as in the published method.
-        w = Window.partitionBy("b").orderBy(F.xxhash64("a", "b"))
-        back = links.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= WIDTH)
-        members = links.select(F.col("a").alias("cell"), F.col("b").alias("id")).union(back.select("b", "a")).distinct()
+        # Popular vectors are known by many; a random WIDTH of their new links and of the others take part in a round.
+        w = Window.partitionBy("b", "met").orderBy(F.xxhash64("a", "b", F.lit(turn)))
+        links = links.withColumn("chosen", F.row_number().over(w) <= WIDTH)
+        chosen = links.where("chosen").withColumn("fresh", ~F.col("met"))
+        members = chosen.selectExpr("a AS cell", "b AS id", "fresh").union(chosen.select("b", "a", "fresh"))
+        live = F.max("fresh").over(Window.partitionBy("cell"))
+        members = members.withColumn("live", live).where("live").join(homes, "cell").select("home", "cell", "id", "fresh")
         worst = links.groupBy(F.col("a").alias("id")).agg(F.when(F.count("*") >= WIDTH, F.min("near")).alias("worst"))
         known = nodes.join(worst, "id", "left").select("id", "v", F.coalesce("worst", F.lit(float("-inf"))).alias("worst"))
-        offers = _meet(members.join(known, "id"), OFFERS)
-        fresh = offers.distinct().join(links.select("a", "b"), ["a", "b"], "left_anti")
-        better = _top(links.withColumn("new", F.lit(0)).union(fresh.withColumn("new", F.lit(1))), "a", "b", WIDTH).checkpoint()
-        share = better.agg(F.avg("new")).first()[0]
-        links = better.drop("new")
-    return links
+        vectors = members.select("home", "id").distinct().toDF("home", "id").join(known, "id")
+        offers = vectors.groupBy("home").cogroup(members.groupBy("home")).applyInArrow(_meet, "a long, b long, near double")
+        old = links.select("a", "b", "near", (F.col("met") | F.col("chosen")).alias("met"), F.lit(True).alias("known"))
+        links = _merge(old.union(offers.withColumns(new)))
+        share, turn = links.agg(F.avg((~F.col("known")).cast("int"))).first()[0], turn + 1
+    return links.select("a", "b", "near")
 
 
-def _nearness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        near = np.einsum("ij,ij->i", _matrix(b["qv"]), _matrix(b["v"])) if b.num_rows else np.empty(0)
-        yield pa.RecordBatch.from_arrays([b["q"], b["id"], pa.array(near)], ["q", "id", "near"])
+def _nearness(vectors: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Inner products of the pairs (`q`, `id`) of a home."""
+    ids, v = vectors["id"].to_numpy(), _matrix(vectors["v"].combine_chunks())
+    by_id = np.argsort(ids)
+    a, b = (by_id[np.searchsorted(ids, pairs[c].to_numpy(), sorter=by_id)] for c in ("q", "id"))
+    strips = np.array_split(np.arange(len(a)), 1 + len(a) // 10_000)
+    near = np.concatenate([np.einsum("ij,ij->i", v[a[s]], v[b[s]]) for s in strips])
+    return pa.table({"q": pairs["q"], "id": pairs["id"], "near": near})
 
 
 def search_graph(nodes: DataFrame, links: DataFrame, queries: DataFrame) -> DataFrame:
     """(`q`, `id`, `near`): the nodes nearest to each query node (`q`, one of `nodes`), up to BEAM, by greedy search."""
-    asked = queries.join(nodes.withColumnsRenamed({"id": "q", "v": "qv"}), "q").checkpoint()
-    view = asked.select("q", F.col("q").alias("id"), F.lit(float("inf")).alias("near"), F.lit(False).alias("done")).checkpoint()
+    asked = nodes.join(queries.withColumnRenamed("q", "id"), "id")
+    first = asked.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("size")).first()
+    homes = _cells(asked, first["size"] or 1, first["n"], HOME).select(F.col("cell").alias("home"), F.col("id").alias("q"))
+    view = homes.select("home", "q", F.col("q").alias("id"), F.lit(float("inf")).alias("near"), F.lit(False).alias("done")).checkpoint()
     while not (open_ := view.where("NOT done")).isEmpty():
-        ahead = open_.join(links.select(F.col("a").alias("id"), "b"), "id").select("q", F.col("b").alias("id")).distinct()
-        ahead = ahead.join(view.select("q", "id"), ["q", "id"], "left_anti")
-        scored = ahead.join(nodes, "id").join(asked, "q").select("q", "id", "qv", "v").mapInArrow(_nearness, "q long, id long, near double")
-        both = view.withColumn("done", F.lit(True)).union(scored.withColumn("done", F.lit(False)))
-        view = _top(both, "q", "id", BEAM).checkpoint()
-    return view.drop("done")
+        ahead = open_.join(links.select(F.col("a").alias("id"), "b"), "id").select("home", "q", F.col("b").alias("id")).distinct()
+        ahead = ahead.join(view.select("q", "id"), ["q", "id"], "left_anti").select("home", "q", "id")
+        vectors = ahead.select("home", "id").union(ahead.select("home", "q")).distinct().toDF("home", "id").join(nodes, "id")
+        scored = vectors.groupBy("home").cogroup(ahead.groupBy("home")).applyInArrow(_nearness, "q long, id long, near double")
+        scored = scored.join(homes, "q").select("home", "q", "id", "near", F.lit(False).alias("done"))
+        view = _top(view.withColumn("done", F.lit(True)).union(scored), "q", "id", BEAM).checkpoint()
+    return view.select("q", "id", "near")
 
 
 def nearest(vectors: DataFrame, queries, k: int = 20) -> DataFrame:
@@ -166,6 +232,12 @@ def nearest(vectors: DataFrame, queries, k: int = 20) -> DataFrame:
     slim = nodes.select("id", F.col("embedding").alias("v"))
     asking = members.where(queries)
     found = search_graph(slim, build_graph(slim), asking.select(F.col("id").alias("q")).distinct())
+    # The last digits of a product depend on the order of its terms, so the final scores are worked out in one order, for
+    # all that can be among the k nearest.
+    place = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("near")))
+    least = F.min(F.when(F.col("place") <= k + 1, F.col("near"))).over(Window.partitionBy("q"))
+    found = found.withColumn("place", place).withColumn("least", least)
+    found = found.where(F.col("near") >= F.col("least") - 1e-9 * F.abs("least")).select("q", "id")
     exact = nodes.select("id", "embedding")
     pairs = found.join(exact, "id").join(exact.withColumnsRenamed({"id": "q", "embedding": "other"}), "q")
     product = F.aggregate(F.zip_with("embedding", "other", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)

@@ -74,6 +74,13 @@ def test_neighbours_among_near_copies(spark):
     assert _found_share(spark, v.astype(np.float32)) >= 0.95
 
 
+def test_the_graph_finds_neighbours_across_cells(spark, monkeypatch):
+    for name, value in (("CELL", 60), ("CELLINGS", 2), ("HOME", 100)):
+        monkeypatch.setattr(nn_descent, name, value)
+    v = np.random.default_rng(8).standard_normal((3000, 16)).astype(np.float32)
+    assert _found_share(spark, v) >= 0.95
+
+
 def test_a_large_vector_changes_no_other(spark):
     v = np.random.default_rng(6).standard_normal((1200, 16)).astype(np.float32)
     v[7] *= 1e7
