@@ -75,7 +75,7 @@ def test_neighbours_among_near_copies(spark):
 
 
 def test_the_graph_finds_neighbours_across_cells(spark, monkeypatch):
-    for name, value in (("CELL", 60), ("CELLINGS", 2), ("HOME", 100)):
+    for name, value in (("CELL", 60), ("CELLINGS", 2)):
         monkeypatch.setattr(nn_descent, name, value)
     v = np.random.default_rng(8).standard_normal((3000, 16)).astype(np.float32)
     assert _found_share(spark, v) >= 0.95
