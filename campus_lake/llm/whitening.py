@@ -76,7 +76,8 @@ def principal_components(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _whole(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the vectors of `size` finite entries, and these entries as whole numbers."""
+    """Places of the vectors of `size` finite entries, and these entries as whole numbers. Entries beyond 2^30 count as
+    that, so that sums over millions of them stay within 64 bits."""
     at = np.flatnonzero(pc.list_value_length(vectors).fill_null(-1).to_numpy(zero_copy_only=False) == size)
     entries = vectors.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
     finite = np.isfinite(entries).all(1)
@@ -96,7 +97,8 @@ class Whitening:
     explained: np.ndarray
 
     def apply(self, vectors: DataFrame, key: str = "vec_id", column: str = "embedding") -> DataFrame:
-        """Each usable vector's key, `deviation` (sum over entries of (n * x - sum)^2, exact) and `whitened`."""
+        """Each usable vector's key, `deviation` (sum over entries of (n * x - sum)^2, exact; NULL beyond 38 digits)
+        and `whitened`."""
         n, size = self.n, len(self.sums)
         mean = self.sums / max(1, n)
         middle = np.rint(mean).astype(np.int64)
@@ -106,15 +108,18 @@ class Whitening:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
                 at, x = _whole(b.column(1), size)
-                # n * x - sum = n * y - rest with small y, so that no product leaves 64 bits before the last step.
+                # n * x - sum = n * y - rest with small y, so that products mostly stay within 64 bits before the last step.
                 y = x - middle
+                far = int(np.abs(y).max(initial=0))
+                if size * far * max(far, n) >= 1 << 63:
+                    y = y.astype(object)
                 squares, cross, fixed = (y * y).sum(1).tolist(), (y * rest).sum(1).tolist(), sum(r * r for r in rest.tolist())
                 deviation = [n * n * a - 2 * n * c + fixed for a, c in zip(squares, cross)]
                 projected = ((x - mean) @ scaled).ravel()
                 starts = np.arange(len(x) + 1, dtype=np.int32) * scaled.shape[1]
                 columns = [
                     b.column(0).take(pa.array(at)),
-                    pa.array(deviation, pa.decimal128(38, 0)),
+                    pa.array([d if d < 10**38 else None for d in deviation], pa.decimal128(38, 0)),
                     pa.ListArray.from_arrays(pa.array(starts), pa.array(projected)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, [key, "deviation", "whitened"])

@@ -68,3 +68,11 @@ def test_deviation_beyond_64_bits_is_exact(spark):
     model = fit_whitening(frame)
     row = model.apply(frame).where("vec_id = 0").first()
     assert int(row["deviation"]) == (3000 * 100_000 - int(model.sums[0])) ** 2 > 2**63
+
+
+def test_deviation_of_a_huge_entry(spark):
+    frame = spark.createDataFrame([(i, [2.0**29 if i == 7 else float(i), 1.0], "") for i in range(100)], SCHEMA)
+    model = fit_whitening(frame)
+    got = {r["vec_id"]: int(r["deviation"]) for r in model.apply(frame).collect()}
+    x = [1024 * (2**29 if i == 7 else i) + 100_000 for i in range(100)]
+    assert got == {i: (100 * a - sum(x)) ** 2 for i, a in enumerate(x)}
