@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from campus_lake.llm import nn_descent, sentencepiece_codec, url_filters
+from campus_lake.sources.lake import shared_root
 
 
 def test_urls(spark):
@@ -81,6 +82,16 @@ def test_the_graph_finds_neighbours_across_cells(spark, monkeypatch):
     assert _found_share(spark, v) >= 0.95
 
 
+def test_turns_find_neighbours_and_leave_only_the_result(spark, monkeypatch):
+    for name, value in (("CELL", 200), ("SENT", 40_000), ("ASKED", 500)):
+        monkeypatch.setattr(nn_descent, name, value)
+    root = shared_root(spark)
+    before = {path for path, _, files in os.walk(root) if files}
+    v = np.random.default_rng(9).standard_normal((1500, 16)).astype(np.float32)
+    assert _found_share(spark, v) >= 0.95
+    assert len({path for path, _, files in os.walk(root) if files} - before) == 1
+
+
 def test_a_large_vector_changes_no_other(spark):
     v = np.random.default_rng(6).standard_normal((1200, 16)).astype(np.float32)
     v[7] *= 1e7
