@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
 import json
+import os
 from collections import Counter
 
 from campus_lake.jobs import ingestion as I
@@ -32,6 +35,14 @@ def test_relational_and_document_round_trip(spark, scratch_dir):
         assert Counter(rows_of_spark(back)) == Counter(rows_of_spark(state)), t
 
 
+def test_landed_files_are_smaller_than_their_records(spark, scratch_dir):
+    d = scale_dir("sf0.01")
+    I.land_relational_snapshot(spark, d, lake_root=scratch_dir)
+    files = glob.glob(f"{scratch_dir}/bronze/postgresql/notes/*/part-*")
+    records = sum(len(gzip.open(f).read()) if f.endswith(".gz") else os.path.getsize(f) for f in files)
+    assert 0 < 4 * sum(map(os.path.getsize, files)) < records
+
+
 def test_rerun_lands_nothing_new(spark, scratch_dir):
     d = scale_dir("odd")
     first = sorted(rows_of_spark(I.ingestion_run(spark, d, lake_root=scratch_dir)))

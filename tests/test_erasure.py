@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 
 from campus_lake.jobs.erasure import ERASE_STUDENTS_SQL, erase_students
@@ -25,7 +26,9 @@ def test_erased_rows_are_in_no_file_and_a_second_run_erases_nothing(spark, scrat
     kept = {r[0] for r in con.execute("SELECT matricule FROM etudiants WHERE extracted_at = (SELECT max(extracted_at) FROM etudiants)").fetchall()}
     names = [m.encode() for (m,) in gone if m not in kept]
     files = [f for f in glob.glob(f"{new}/bronze/**/*", recursive=True) if os.path.isfile(f)]
-    assert names and not any(n in open(f, "rb").read() for f in files for n in names)
+    texts = [(gzip.open if f.endswith(".gz") else open)(f, "rb").read() for f in files]
+    assert names and not any(n in text for text in texts for n in names)
+    assert any(m.encode() in text for text in texts for m in kept)
 
     bronze = Bronze(Lake(spark, new))
     left = {r["dataset"]: r["n"] for r in bronze.manifest().groupBy("dataset").agg({"row_count": "sum"}).toDF("dataset", "n").collect()}
