@@ -94,11 +94,12 @@ def course_influence(enrolments: DataFrame, damping: float = 0.85, precision: fl
     count = max(1, courses.count())
     ranks, moved = courses.withColumn("score", F.lit(1.0 / count)), 1.0
     while moved > precision:
-        passed = ranks.join(steps, F.col("cours_id") == F.col("a")).groupBy(F.col("b").alias("cours_id"))
+        passed = ranks.select("cours_id", "score").join(steps, F.col("cours_id") == F.col("a")).groupBy(F.col("b").alias("cours_id"))
         passed = passed.agg(F.sum(F.col("score") * F.col("share")).alias("passed"))
         stuck = ranks.where("NOT leads").agg(F.sum("score")).first()[0] or 0.0
         score = (1 - damping + damping * stuck) / count + damping * F.coalesce("passed", F.lit(0.0))
-        both = ranks.withColumnRenamed("score", "was").join(passed, "cours_id", "left")
+        # Both sides hold one row per course: merged, they don't pass through the driver as a broadcast would.
+        both = ranks.withColumnRenamed("score", "was").join(passed.hint("merge"), "cours_id", "left")
         both = both.select("cours_id", "leads", "was", score.alias("score")).checkpoint()
         moved = both.agg(F.sum(F.abs(F.col("score") - F.col("was")))).first()[0] or 0.0
         ranks = both.drop("was")
