@@ -53,7 +53,8 @@ def greedy_colours(nodes: DataFrame, links: DataFrame) -> DataFrame:
             F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block"),
         )
         new = dealt.groupBy("block").applyInPandas(smallest_colours, "node long, colour long").checkpoint()
-        moved = new.join(colours.withColumnRenamed("colour", "was"), "node").where("colour <> was")
+        # Both sides hold one row per node: merged, they don't pass through the driver as a broadcast would.
+        moved = new.join(colours.withColumnRenamed("colour", "was").hint("merge"), "node").where("colour <> was")
         if blocks == 1 or moved.isEmpty():
             return new.join(ranked, "node")
         colours = new
