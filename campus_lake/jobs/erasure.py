@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from campus_lake.jobs.silver import refresh_silver
 from campus_lake.operators.snapshots import newest_rows, run_times, snapshot_at
 from campus_lake.schemas import SOURCE_OF
 from campus_lake.sources.bronze import Bronze
-from campus_lake.sources.lake import run_concurrently
+from campus_lake.sources.lake import Lake, remove_folder, run_concurrently
 
 # How the rows of a table name a student: by id, registration number or email.
 PERSONAL = {
@@ -42,6 +43,21 @@ def erased_keys(students: DataFrame) -> dict[str, DataFrame]:
     return {"id": only_erased(F.col("id")), "matricule": only_erased(normalize_lower("matricule")), "email": only_erased(normalize_lower("email"))}
 
 
+def written_keys(lake: Lake, students: DataFrame) -> dict[str, DataFrame]:
+    """The erased keys, written to a lake first: so they are known to be few, and are sent to the rows of the other tables
+    instead of shuffling these."""
+    keys = erased_keys(students)
+    lake.write_tables(keys, "erased_keys")
+    return {kind: lake.read_table("erased_keys", kind) for kind in keys}
+
+
+def rows_left(rows: DataFrame, table: str, keys: dict[str, DataFrame]) -> DataFrame:
+    """The rows of a personal table that name no erased student."""
+    kind, column = PERSONAL[table]
+    key = F.col(column) if kind == "id" else normalize_lower(column)
+    return rows.withColumn("__key", key).join(keys[kind], F.col("__key") == F.col("key"), "left_anti").drop("__key")
+
+
 def erase_students(
     spark: SparkSession, raw_root: str | None, lake_root: str | None = None, new_root: str | None = None
 ) -> DataFrame:
@@ -56,22 +72,23 @@ def erase_students(
     new_root = new_root or f"{ctx.lake.root}/erased/{ctx.raw.digest([*PERSONAL, *OTHER])[:16]}"
     new = RunContext.create(spark, None, new_root, ctx.at)
     bronze = Bronze(new.lake)
-    keys = erased_keys(ctx.raw["etudiants"])
+    # The keys name erased students, so they are kept outside the new lake, and only for this run.
+    kept = Lake(spark, f"{ctx.lake.root}/work/{uuid.uuid4().hex}")
     counts = []
 
     def erase(table: str) -> None:
         rows = ctx.raw[table]
-        left = rows
-        if table in PERSONAL:
-            kind, column = PERSONAL[table]
-            key = F.col(column) if kind == "id" else normalize_lower(column)
-            left = rows.withColumn("__key", key).join(keys[kind], F.col("__key") == F.col("key"), "left_anti").drop("__key")
+        left = rows_left(rows, table, keys) if table in PERSONAL else rows
         landed = [bronze.land(snapshot_at(left, at).drop("extracted_at"), SOURCE_OF[table], table, at).first()["row_count"] for at in run_times(rows)]
         if table in PERSONAL:
             before, after = rows.count(), sum(landed)
             counts.append((table, before, before - after, after))
 
-    run_concurrently([partial(erase, t) for t in [*PERSONAL, *OTHER]])
+    try:
+        keys = written_keys(kept, ctx.raw["etudiants"])
+        run_concurrently([partial(erase, t) for t in [*PERSONAL, *OTHER]])
+    finally:
+        remove_folder(spark, kept.root)
     refresh_silver(new)
     refresh_gold(new, silver_ready=True)
     return spark.createDataFrame(sorted(counts), "table_name string, nb_lignes bigint, nb_effacees bigint, nb_restantes bigint")

@@ -6,11 +6,12 @@ import glob
 import gzip
 import os
 
-from campus_lake.jobs.erasure import ERASE_STUDENTS_SQL, erase_students
+from campus_lake.jobs.erasure import ERASE_STUDENTS_SQL, PERSONAL, erase_students, rows_left, written_keys
 from campus_lake.schemas import SOURCE_OF, raw_schema
 from campus_lake.sources.bronze import Bronze
 from campus_lake.sources.lake import Lake
-from tests.compare import assert_same, duck, rows_of_spark
+from campus_lake.sources.raw import RawTables
+from tests.compare import assert_same, duck, plan_of, rows_of_spark
 from tests.conftest import scale_dir
 
 
@@ -37,4 +38,12 @@ def test_erased_rows_are_in_no_file_and_a_second_run_erases_nothing(spark, scrat
 
     again = rows_of_spark(erase_students(spark, None, new, f"{scratch_dir}/again"))
     assert again == [(t, n, 0, n) for t, _, _, n in counts]
+    # Nor do the keys of erased students stay behind in the old lake.
+    assert not os.listdir(f"{scratch_dir}/old/work")
 
+
+def test_rows_are_not_shuffled_to_find_the_erased_ones(spark, scratch_dir):
+    raw = RawTables(spark, scale_dir("sf0.01"))
+    keys = written_keys(Lake(spark, scratch_dir), raw["etudiants"])
+    for table in PERSONAL:
+        assert "hashpartitioning(" not in plan_of(rows_left(raw[table], table, keys)), table
