@@ -4,43 +4,61 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus_lake.jobs.context import RunContext
 from campus_lake.jobs.gold import GOLD_INPUTS, MART_INPUTS, build_marts
+from campus_lake.jobs.silver import ended_rows
 from campus_lake.operators.joins import join_null_safe
 from campus_lake.operators.snapshots import run_times, snapshot_at
 from campus_lake.plans import followup, marts as M
 from campus_lake.plans import silver as S
 from campus_lake.sources.lake import Lake, remove_folder, run_concurrently
-from campus_lake.streaming.merge import merge_rows, merged_rows
 
 # What tells the rows of a mart apart; `id` in the others.
 MART_KEYS = {
     "dm_etudiants_risque": ["matricule"],
     "dm_satisfaction_cours": ["cours_code", "cours_intitule", "annee_academique"],
 }
+# Silver tables that several marts read, with the columns that they use.
+SHARED = {
+    "etudiants": ["id", "matricule", "nom_complet", "email", "annee_etude", "niveau", "statut", "moyenne_generale", "departement_id", "est_boursier_potentiel"],
+    "notes": ["etudiant_id", "cours_id", "note_finale", "est_admis"],
+    "absences": ["etudiant_matricule", "justifiee"],
+    "cours": ["id", "code", "intitule", "credits", "heures_total", "semestre", "departement_id"],
+}
 ADDED, CHANGED, REMOVED = "ajoutee", "modifiee", "retiree"
 
 
 def silver_by_run(ctx: RunContext, silver: list[str]) -> Iterator[tuple[int, str, dict[str, DataFrame]]]:
     """For each extraction run: its number from 1, the snapshot times it covers, and the silver tables as they are then.
 
-    Every run merges its own snapshots into the state of the run before, so a run costs as much as the tables are large,
-    however many runs came before. A table with fewer runs stays as it is in the last ones. The tables are readable until
-    the next run is asked for.
+    A table's state is its newest snapshot and the rows of records that ended before it. These are carried on from run to
+    run, so a run costs as much as the tables are large, however many runs came before. A table with fewer runs stays as
+    it is in the last ones. The tables are readable until the next run is asked for.
     """
     source = {t: S.SILVER_TABLES[t][0] for t in silver}
+    state = {raw: ctx.raw[raw].where(F.lit(False)) for raw in source.values()}
+
+    def follow(raw: str, run: int, at: datetime) -> None:
+        rows = snapshot_at(ctx.raw[raw], at)
+        if run > 1:
+            work.write_table(ended_rows(work, raw, state[raw].unionByName(rows), at), "carried", raw)
+            rows = rows.unionByName(work.read_table("carried", raw))
+        state[raw] = rows
+
     times = {raw: run_times(ctx.raw[raw]) for raw in source.values()}
     work = Lake(ctx.spark, f"{ctx.lake.root}/work/{uuid.uuid4().hex}")
     try:
         for run in range(1, max(1, *map(len, times.values())) + 1):
             new = {raw: at[run - 1] for raw, at in times.items() if run <= len(at)}
-            run_concurrently([lambda raw=raw, at=at: merge_rows(work, raw, snapshot_at(ctx.raw[raw], at)) for raw, at in new.items()])
+            run_concurrently([partial(follow, raw, run, at) for raw, at in new.items()])
             seen = ";".join(f"{raw}:{','.join(map(str, at[:run]))}" for raw, at in times.items())
-            yield run, seen, {t: S.SILVER_TABLES[t][1](merged_rows(work, raw)) for t, raw in source.items()}
+            yield run, seen, {t: S.SILVER_TABLES[t][1](state[raw], current=True) for t, raw in source.items()}
     finally:
         remove_folder(ctx.spark, work.root)
 
@@ -90,6 +108,8 @@ def mart_changes(spark: SparkSession, raw_root: str | None, lake_root: str | Non
         counts.append((run, mart, added, changed, removed, after.count() - added - changed))
 
     for run, seen, silver in silver_by_run(ctx, GOLD_INPUTS):
+        kept.write_tables({t: silver[t].select(columns) for t, columns in SHARED.items()}, "shared")
+        silver |= {t: kept.read_table("shared", t) for t in SHARED}
         built = build_marts(ctx, silver, share_stats=False)
         run_concurrently([lambda m=m: publish(m, run, seen, built[m]) for m in MART_INPUTS])
     remove_folder(spark, kept.root)

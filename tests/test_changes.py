@@ -69,6 +69,12 @@ def test_risk_and_mart_changes_equal_rebuilt_states(spark, scratch_dir):
     assert {m: lake.runs("mart_changes", f"{m}/00002") for m in MART_INPUTS} == published
 
 
+def test_a_run_shuffles_each_row_once(spark, scratch_dir):
+    ctx = RunContext.create(spark, scale_dir("sf0.01"), scratch_dir)
+    shuffles = [plan_of(silver["notes"]).count("hashpartitioning(") for _, _, silver in C.silver_by_run(ctx, ["notes"])]
+    assert shuffles == [1, 1, 1]
+
+
 def test_history_deals_rows_out_by_id_once(spark):
     plan = plan_of(version_history(RawTables(spark, scale_dir("sf0.001"))["etudiants"]))
     dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line and "hashpartitioning(extracted_at" not in line]
