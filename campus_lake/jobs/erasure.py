@@ -65,7 +65,7 @@ def erase_students(
     deleted at the source: every snapshot anew, with its manifest row, then silver and marts from these. Returns the rows
     of each personal table before, erased and left.
 
-    No file of the new lake ever held an erased row. The old lake and raw tables are not touched: remove them once the new
+    No file of the new lake ever held an erased row. The tables of the old lake and the raw tables are not touched: remove them once the new
     one is in use. A run that stopped is completed by the next one, which lands only what is missing.
     """
     ctx = RunContext.create(spark, raw_root, lake_root)
